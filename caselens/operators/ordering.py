@@ -1,15 +1,19 @@
 """Numbering rows in a global order without pulling them into one task.
 
 A report needs ``line_no`` 1..N in report order. A window with no partition
-key would move every row to a single task; instead the rows are range-sorted
-across tasks, the sorted result is checkpointed (so the partitioning is fixed
-and recomputation cannot reshuffle it), each partition's size is counted, and
-the running total of those sizes -- one row per partition, a bounded table --
-is broadcast back as the partition's offset.
+key would move every row to a single task (and a window per report would move
+a whole report to one task); instead the rows are range-sorted across tasks,
+the sorted result is checkpointed (so the partitioning is fixed and
+recomputation cannot reshuffle it), each partition's size is counted per
+group, and the running total of those sizes -- one row per partition and
+group, a table bounded by partitions x groups -- is broadcast back as the
+offset.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,20 +22,39 @@ from caselens.sources.tables import shared_dir
 LINE_NO = "line_no"
 
 
-def number_rows(df: DataFrame, order: list[Column]) -> DataFrame:
-    """``df`` plus ``line_no`` (int, from 1) following ``order``; ties keep an arbitrary but fixed order."""
+# Offset tables have one row per (partition, group); broadcast them while they
+# stay below this many rows, otherwise let the planner pick the join.
+BROADCAST_ROWS = 1_000_000
+
+
+def _small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def number_rows(df: DataFrame, order: list[Column], groups: Sequence[str] = ()) -> DataFrame:
+    """``df`` plus ``line_no`` (int, from 1 within each group) following ``order``.
+
+    Rows with equal ``order`` keep an arbitrary but fixed order.
+    """
     shared_dir(df.sparkSession)
+    group_cols = [F.col(g) for g in groups]
     sorted_df = (
-        df.orderBy(*order)
+        df.orderBy(*group_cols, *order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    sizes = sorted_df.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", *groups, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    # Row position within its partition, then within its group in that partition.
     within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    numbered = sorted_df.join(F.broadcast(offsets), "_pid")
+    staged = sorted_df
+    if groups:
+        starts = sorted_df.groupBy("_pid", *groups).agg(F.min("_mid").alias("_first"))
+        staged = sorted_df.join(_small(starts), ["_pid", *groups])
+        within = F.col("_mid") - F.col("_first")
+    numbered = staged.join(_small(offsets), ["_pid", *groups])
     return numbered.select(
         *[F.col(c) for c in df.columns], (F.col("_offset") + within + 1).cast("int").alias(LINE_NO)
     )

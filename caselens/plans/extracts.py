@@ -84,10 +84,21 @@ def _deliver(spark: SparkSession, name: str, lines: DataFrame, out_dir: str | No
     return frozen
 
 
+def _records(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    v = F.col("_parsed")
+    return parsed.select(
+        *keep,
+        "is_corrupt",
+        field_long(v, RECORD_ID_FIELD).alias(RECORD_ID_FIELD),
+        *[field_text(v, name).alias(name) for name in RECORD_FIELDS],
+    )
+
+
 def schema_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The merged extract schema as a text tree: ``line_no, line``."""
-    inferred = schema.infer_schema(spark, _lines(spark, tables_dir))
-    return _deliver(spark, "schema_report", reports.schema_report(spark, inferred), out_dir)
+    parsed = extract.parsed_lines(_lines(spark, tables_dir).select(extract.LINE_TEXT))
+    shapes = reports.grouped_shapes(parsed) or {(): (None, False)}
+    return _deliver(spark, "schema_report", reports.schema_report(spark, shapes), out_dir)
 
 
 def record_count_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -125,40 +136,31 @@ def mean_duration_report(spark: SparkSession, tables_dir: str, out_dir: str | No
     return _deliver(spark, "mean_duration_report", reports.mean_report(records), out_dir).select("line")
 
 
-def report_set(spark: SparkSession, lines: DataFrame, n: int, out_dir: str) -> DataFrame:
-    """The six reports over ``lines``, published under ``out_dir``; returns all lines.
+def report_set(spark: SparkSession, lines: DataFrame, out_dir: str, n: int | None = None,
+               groups: tuple[str, ...] = (), keys: DataFrame | None = None, group_types: str = "") -> DataFrame:
+    """The six reports over ``lines`` (per set when ``groups`` is given), published under ``out_dir``.
 
     The input is read once: the parsed lines are persisted, the schema is
     inferred from them, and every analysis reads the persisted copy. The
-    stacked report lines are checkpointed, each report is published from that
-    copy, and the parsed lines are released.
+    stacked report lines are checkpointed and written by a single job, then
+    the parsed lines are released. Returns the stacked lines.
     """
-    parsed = extract.parsed_lines(lines.select(extract.LINE_TEXT)).select("is_corrupt", "_parsed")
+    parsed = extract.parsed_lines(lines.select(*groups, extract.LINE_TEXT)).select(*groups, "is_corrupt", "_parsed")
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        shape = parsed.agg(
-            F.schema_of_variant_agg("_parsed").alias("shape"), F.max(F.col("is_corrupt").cast("int")).alias("bad")
-        ).first()
-        inferred = schema.schema_from_shape(spark, shape["shape"], shape["bad"] == 1)
-        v = F.col("_parsed")
-        records = parsed.select(
-            "is_corrupt",
-            field_long(v, RECORD_ID_FIELD).alias(RECORD_ID_FIELD),
-            *[field_text(v, name).alias(name) for name in RECORD_FIELDS],
-        )
-        stacked = reports.stack_reports(reports.all_reports(spark, records, inferred, n)).checkpoint(eager=True)
+        stacked = reports.all_reports(
+            spark, parsed, _records(parsed, groups), n, groups, keys, group_types
+        ).checkpoint(eager=True)
     finally:
         parsed.unpersist()
-    version = reports.new_version()
-    for name in reports.REPORTS:
-        reports.publish_lines(stacked.where(F.col("report") == name), f"{out_dir.rstrip('/')}/{name}", version)
+    reports.publish_reports(stacked, out_dir, (*groups, "report"))
     return stacked
 
 
 def full_report(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, out_dir: str | None = None) -> DataFrame:
     """All six reports over the whole extract: ``report, line_no, line``."""
     top_n = max(parse_top_n(n), 0)
-    return report_set(spark, _lines(spark, tables_dir), top_n, out_dir or job_dir(spark, "full_report"))
+    return report_set(spark, _lines(spark, tables_dir), out_dir or job_dir(spark, "full_report"), top_n)
 
 
 # --------------------------------------------------------------- run requests
@@ -218,28 +220,26 @@ def run_requests_batch(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Serve every run request: validate it, then write six reports for each good one.
 
     A run is ``bad_top_n`` when its N is not a 32-bit integer, ``no_input``
-    when its pattern matches no extract file, else ``done``; only done runs
-    write reports, each under ``<out_dir>/run_<run_id>``. Runs are served one
-    after another from one persisted parse of the extract, and a failure of one
-    run is recorded as ``failed`` without changing the others.
+    when its pattern matches no extract file, else ``done``. Validation is
+    finished before anything is written. All done runs are then reported
+    together: each extract line is tagged with the done runs whose pattern
+    matches its file, and every analysis groups by run as well, so the whole
+    batch costs one parse of the extract and one write job, writing each run's
+    reports under ``<out_dir>/version=<stamp>/run_id=<id>/report=<name>``.
+    Rejected runs write nothing, and a run's reports depend only on its own
+    files and N.
     """
     base = out_dir or job_dir(spark, "run_requests_batch")
     status = run_requests_status(spark, tables_dir).checkpoint(eager=True)
-    lines = _lines(spark, tables_dir)
-    done = status.where(F.col("status") == "done").select("run_id", "top_n").collect()
+    keys = status.where(F.col("status") == "done").select("run_id", "top_n")
+    if keys.isEmpty():
+        return status
     runs = read_table(spark, tables_dir, RUN_REQUESTS).select("run_id", _glob_to_like(F.col("input_glob")).alias("_like"))
-    failed = []
-    for row in done:
-        like = runs.where(F.col("run_id") == row["run_id"]).select("_like")
-        subset = lines.join(F.broadcast(like), F.expr("file_name LIKE _like ESCAPE '\\\\'"), "left_semi")
-        try:
-            report_set(spark, subset, max(row["top_n"], 0), f"{base.rstrip('/')}/run_{row['run_id']}")
-        except Exception:
-            failed.append(row["run_id"])
-    if failed:
-        status = status.withColumn(
-            "status", F.when(F.col("run_id").isin(failed), F.lit("failed")).otherwise(F.col("status"))
-        )
+    patterns = runs.join(keys.select("run_id"), "run_id")
+    files = _lines(spark, tables_dir).select("file_name").distinct()
+    run_files = files.join(F.broadcast(patterns), F.expr("file_name LIKE _like ESCAPE '\\\\'")).select("file_name", "run_id")
+    tagged = _lines(spark, tables_dir).join(run_files, "file_name")
+    report_set(spark, tagged, base, None, ("run_id",), keys, "run_id bigint")
     return status
 
 

@@ -1,6 +1,7 @@
-"""The six text reports and how they are written.
+"""The six text reports, for one record set or for many at once.
 
-Each report is a DataFrame of ``line_no, line``:
+Each report is a DataFrame of ``line_no, line`` (plus the group columns when
+several record sets are reported together):
 
 ========  =====================================================
 report    lines
@@ -13,116 +14,182 @@ words     ``[count]<TAB>word`` for every word, most frequent first
 mean      ``<truncated mean> [<exact mean, 6 decimals>]`` or ``null [null]``
 ========  =====================================================
 
+Several record sets (say, the runs of a request batch) are reported by one
+set of grouped aggregates rather than one pipeline per set: every analysis
+groups by the set key as well, and line numbers are assigned per set by a
+distributed numbering (:mod:`caselens.operators.ordering`).
+
 Writing never deletes earlier output: each write publishes a new version
-folder ``<report folder>/version=<stamp>`` (UTF-8 text, every line
-newline-terminated, part files in line order), and readers take the newest
-version. A rerun therefore leaves the same reports as the current version.
+folder ``<out>/version=<stamp>`` holding one folder per report (and per set),
+UTF-8 text with every line newline-terminated and part files in line order.
+All reports of a version are written by a single Spark job.
 """
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caselens.operators.durations import mean_duration
+from caselens.operators.durations import DAYS, mean_from_days
 from caselens.operators.ordering import LINE_NO, number_rows
-from caselens.operators.profile import COUNT, distinct_values, record_count, top_values, value_counts
-from caselens.operators.words import WORD, word_counts
-from caselens.sources.schema import schema_report_frame
+from caselens.operators.profile import COUNT, non_empty, record_count, top_values
+from caselens.operators.words import WORD, word_tokens
+from caselens.functions.dates import days_between, is_present
+from caselens.sources.schema import schema_from_shape, tree_lines
 
 REPORTS = ("schema", "count", "officers", "agents", "words", "mean")
 
 OFFICER = "CASEOFFICER"
 AGENT = "AGENT"
 TEXT = "CASETEXT"
+START = "PUBLICCONSULTATIONSTARTDATE"
+END = "PUBLICCONSULTATIONENDDATE"
 
-# Report line layouts: count and name for the agents and words reports.
+# Report line layout for the agents and words reports: count, a tab, the name.
 COUNTED_LINE = "[%d]\t%s"
 
 
-def count_report(records: DataFrame) -> DataFrame:
-    """One line: the number of records in decimal digits."""
-    return record_count(records).select(F.lit(1).alias(LINE_NO), F.col(COUNT).cast("string").alias("line"))
+def count_report(records: DataFrame, groups: Sequence[str] = (), keys: DataFrame | None = None) -> DataFrame:
+    """One line per set: the number of records in decimal digits."""
+    if not groups:
+        counts = record_count(records)
+    else:
+        counts = keys.join(records.groupBy(*groups).agg(F.count(F.lit(1)).alias(COUNT)), list(groups), "left")
+    return counts.select(
+        *groups, F.lit(1).alias(LINE_NO), F.coalesce(F.col(COUNT), F.lit(0)).cast("string").alias("line")
+    )
 
 
-def officer_report(records: DataFrame) -> DataFrame:
+def officer_report(records: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """One line per distinct case officer, in code-point order."""
-    values = distinct_values(records, OFFICER, ordered=False)
-    return number_rows(values, [F.col(OFFICER).asc()]).select(LINE_NO, F.col(OFFICER).alias("line"))
+    values = non_empty(records.select(*groups, OFFICER), OFFICER).distinct()
+    numbered = number_rows(values, [F.col(OFFICER).asc()], groups)
+    return numbered.select(*groups, LINE_NO, F.col(OFFICER).alias("line"))
 
 
-def top_agents_report(records: DataFrame, n: int) -> DataFrame:
-    """``[count]<TAB>agent`` lines for the top ``n`` agents, ranked from 1.
+def top_agents_report(records: DataFrame, n: int | None, groups: Sequence[str] = (),
+                      keys: DataFrame | None = None) -> DataFrame:
+    """``[count]<TAB>agent`` lines for the top agents, ranked from 1.
 
-    At most ``n`` rows reach the numbering step (the top-N already sits in a
-    single partition), so a plain window numbers them.
+    With one record set, at most ``n`` rows reach the numbering step (the
+    top-N already sits in a single partition), so a plain window numbers them.
+    With several sets, ``keys`` carries each set's ``top_n`` and the ranking
+    is a distributed numbering per set followed by a cut.
     """
-    top = top_values(records, AGENT, n)
-    rank = Window.orderBy(F.col(COUNT).desc(), F.col(AGENT).asc())
-    return top.select(
-        F.row_number().over(rank).cast("int").alias(LINE_NO),
-        F.format_string(COUNTED_LINE, F.col(COUNT), F.col(AGENT)).alias("line"),
+    if not groups:
+        top = top_values(records, AGENT, n)
+        rank = Window.orderBy(F.col(COUNT).desc(), F.col(AGENT).asc())
+        return top.select(
+            F.row_number().over(rank).cast("int").alias(LINE_NO),
+            F.format_string(COUNTED_LINE, F.col(COUNT), F.col(AGENT)).alias("line"),
+        )
+    counts = non_empty(records.select(*groups, AGENT), AGENT).groupBy(*groups, AGENT).agg(
+        F.count(F.lit(1)).alias(COUNT)
+    )
+    numbered = number_rows(counts, [F.col(COUNT).desc(), F.col(AGENT).asc()], groups)
+    cut = numbered.join(F.broadcast(keys.select(*groups, "top_n")), list(groups))
+    return cut.where(F.col(LINE_NO) <= F.greatest(F.col("top_n"), F.lit(0))).select(
+        *groups, LINE_NO, F.format_string(COUNTED_LINE, F.col(COUNT), F.col(AGENT)).alias("line")
     )
 
 
-def word_count_report(records: DataFrame) -> DataFrame:
+def word_count_report(records: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """``[count]<TAB>word`` for every word, by count descending then word."""
-    counts = word_counts(records, TEXT, ordered=False)
-    numbered = number_rows(counts, [F.col(COUNT).desc(), F.col(WORD).asc()])
-    return numbered.select(LINE_NO, F.format_string(COUNTED_LINE, F.col(COUNT), F.col(WORD)).alias("line"))
+    counts = word_tokens(records, TEXT, keep=groups).groupBy(*groups, WORD).agg(F.count(F.lit(1)).alias(COUNT))
+    numbered = number_rows(counts, [F.col(COUNT).desc(), F.col(WORD).asc()], groups)
+    return numbered.select(*groups, LINE_NO, F.format_string(COUNTED_LINE, F.col(COUNT), F.col(WORD)).alias("line"))
 
 
-def mean_line(mean: DataFrame) -> DataFrame:
-    """The mean report line from a :func:`mean_duration` row.
+def mean_line(mean: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """The mean report line from :func:`mean_from_days` rows.
 
     The exact mean is the decimal quotient total/n rounded half away from
     zero to six places (decimal arithmetic, not a double), so the printed
     digits are exact.
     """
     exact = F.col("total_days").cast("decimal(38,0)") / F.col(COUNT).cast("decimal(38,0)")
-    text = F.format_string(
-        "%d [%s]", F.col("mean_days_int"), F.round(exact, 6).cast("decimal(38,6)").cast("string")
-    )
+    text = F.format_string("%d [%s]", F.col("mean_days_int"), exact.cast("decimal(38,6)").cast("string"))
     return mean.select(
-        F.lit(1).alias(LINE_NO), F.when(F.col(COUNT) > 0, text).otherwise(F.lit("null [null]")).alias("line")
+        *groups,
+        F.lit(1).alias(LINE_NO),
+        F.when(F.coalesce(F.col(COUNT), F.lit(0)) > 0, text).otherwise(F.lit("null [null]")).alias("line"),
     )
 
 
-def mean_report(records: DataFrame) -> DataFrame:
-    """One line: truncated and exact mean consultation length."""
-    return mean_line(mean_duration(records))
-
+def mean_report(records: DataFrame, groups: Sequence[str] = (), keys: DataFrame | None = None) -> DataFrame:
+    """One line per set: truncated and exact mean consultation length."""
+    present = records.where(is_present(START) & is_present(END))
+    days = present.select(*groups, days_between(START, END).alias(DAYS)).where(F.col(DAYS).isNotNull())
+    means = mean_from_days(days, groups)
+    if groups:
+        means = keys.select(*groups).join(means, list(groups), "left")
+    return mean_line(means, groups)
 
-def schema_report(spark: SparkSession, schema) -> DataFrame:
-    """The schema tree, one line per row."""
-    return schema_report_frame(spark, schema)
 
+def schema_report(spark: SparkSession, shapes: dict[tuple, tuple[str | None, bool]],
+                  groups: Sequence[str] = (), group_types: str = "") -> DataFrame:
+    """The schema tree of each set, from its merged variant shape.
 
-def all_reports(spark: SparkSession, records: DataFrame, schema, n: int) -> dict[str, DataFrame]:
-    """The six reports over one record set, by report name."""
-    return {
-        "schema": schema_report(spark, schema),
-        "count": count_report(records),
-        "officers": officer_report(records),
-        "agents": top_agents_report(records, n),
-        "words": word_count_report(records),
-        "mean": mean_report(records),
+    ``shapes`` maps a set key (a tuple of group values; ``()`` for one set) to
+    ``(shape, any_corrupt)``. Only schemas -- bounded by the number of field
+    paths per set -- are handled on the driver.
+    """
+    rows = []
+    for key, (shape, bad) in shapes.items():
+        for i, line in enumerate(tree_lines(schema_from_shape(spark, shape, bad))):
+            rows.append((*key, i + 1, line))
+    ddl = ", ".join(filter(None, [group_types, "line_no int, line string"]))
+    return spark.createDataFrame(rows, ddl)
+
+
+def grouped_shapes(parsed: DataFrame, groups: Sequence[str] = ()) -> dict[tuple, tuple[str | None, bool]]:
+    """Merged variant shape and corrupt flag per set (one small row per set)."""
+    rows = parsed.groupBy(*groups).agg(
+        F.schema_of_variant_agg("_parsed").alias("shape"), F.max(F.col("is_corrupt").cast("int")).alias("bad")
+    ).collect()
+    return {tuple(r[g] for g in groups): (r["shape"], r["bad"] == 1) for r in rows}
+
+
+def all_reports(spark: SparkSession, parsed: DataFrame, records: DataFrame, n: int | None,
+                groups: Sequence[str] = (), keys: DataFrame | None = None, group_types: str = "") -> DataFrame:
+    """The six reports over ``records`` as ``*groups, report, line_no, line``.
+
+    ``parsed`` holds the parsed lines (``_parsed`` variant, ``is_corrupt``
+    and the group columns) for schema inference. With one set, ``keys`` is
+    not needed; with several it lists every set (and its ``top_n``), so that
+    empty sets still get their count and mean lines.
+    """
+    shapes = grouped_shapes(parsed, groups)
+    if not groups and not shapes:
+        shapes = {(): (None, False)}
+    if groups:
+        known = {tuple(r[g] for g in groups) for r in keys.select(*groups).collect()}
+        for key in known - set(shapes):
+            shapes[key] = (None, False)
+    parts = {
+        "schema": schema_report(spark, shapes, groups, group_types),
+        "count": count_report(records, groups, keys),
+        "officers": officer_report(records, groups),
+        "agents": top_agents_report(records, n, groups, keys),
+        "words": word_count_report(records, groups),
+        "mean": mean_report(records, groups, keys),
     }
-
-
-def agent_counts_frame(records: DataFrame) -> DataFrame:
-    """Every agent with its count (not just the top ones)."""
-    return value_counts(records, AGENT)
+    frames = [
+        df.select(*groups, F.lit(name).alias("report"), F.col(LINE_NO).cast("int"), "line")
+        for name, df in parts.items()
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 # ---------------------------------------------------------------- writing
 
-_VERSION = re.compile(r"version=([0-9]{20}-[0-9a-f]{8})")
-
 
 def new_version() -> str:
     """A version stamp that sorts by creation time."""
@@ -139,26 +206,15 @@ def publish_lines(lines: DataFrame, folder: str, version: str | None = None) ->
     return target
 
 
-def current_version(spark: SparkSession, folder: str) -> str | None:
-    """The newest version folder written under ``folder``, or None."""
-    try:
-        files = spark.read.text(folder).inputFiles()
-    except Exception:
-        return None
-    stamps = sorted({m.group(1) for f in files if (m := _VERSION.search(f))})
-    return f"{folder.rstrip('/')}/version={stamps[-1]}" if stamps else None
-
+def publish_reports(stacked: DataFrame, folder: str, by: Sequence[str] = ("report",)) -> str:
+    """Write every report of ``stacked`` in one job, one folder per ``by`` value.
 
-def publish_reports(reports: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write every report into ``out_dir/<report>`` under one shared version stamp."""
-    version = new_version()
-    return {name: publish_lines(df, f"{out_dir.rstrip('/')}/{name}", version) for name, df in reports.items()}
-
-
-def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
-    """All reports as one ``report, line_no, line`` DataFrame."""
-    frames = [df.select(F.lit(name).alias("report"), F.col(LINE_NO).cast("int"), "line") for name, df in reports.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    Rows are range-partitioned on ``(*by, line_no)`` and sorted within tasks,
+    so each report folder's part files, read in name order, give its lines in
+    order. Returns the new version folder.
+    """
+    target = f"{folder.rstrip('/')}/version={new_version()}"
+    keys = [F.col(c) for c in by]
+    ordered = stacked.repartitionByRange(*keys, F.col(LINE_NO)).sortWithinPartitions(*keys, F.col(LINE_NO))
+    ordered.select(*by, "line").write.mode("errorifexists").partitionBy(*by).text(target)
+    return target
