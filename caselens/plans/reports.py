@@ -209,12 +209,26 @@ def publish_lines(lines: DataFrame, folder: str, version: str | None = None) ->
 def publish_reports(stacked: DataFrame, folder: str, by: Sequence[str] = ("report",)) -> str:
     """Write every report of ``stacked`` in one job, one folder per ``by`` value.
 
-    Rows are range-partitioned on ``(*by, line_no)`` and sorted within tasks,
-    so each report folder's part files, read in name order, give its lines in
-    order. Returns the new version folder.
+    Text goes to ``<folder>/text/version=<stamp>/<by>=<value>/...``: rows are
+    range-partitioned on ``(*by, line_no)`` and sorted within tasks, so each
+    report folder's part files, read in name order, give its lines in order.
+    The same lines, with their numbers, go to ``<folder>/table/version=<stamp>``
+    as Parquet for readers that want rows. Returns the version stamp.
     """
-    target = f"{folder.rstrip('/')}/version={new_version()}"
+    version = new_version()
+    root = folder.rstrip("/")
     keys = [F.col(c) for c in by]
     ordered = stacked.repartitionByRange(*keys, F.col(LINE_NO)).sortWithinPartitions(*keys, F.col(LINE_NO))
-    ordered.select(*by, "line").write.mode("errorifexists").partitionBy(*by).text(target)
-    return target
+    ordered.select(*by, "line").write.mode("errorifexists").partitionBy(*by).text(f"{root}/text/version={version}")
+    stacked.write.mode("errorifexists").parquet(f"{root}/table/version={version}")
+    return version
+
+
+def current_reports(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest report lines published under ``folder``, or None."""
+    try:
+        files = spark.read.parquet(f"{folder.rstrip('/')}/table").inputFiles()
+    except Exception:
+        return None
+    stamps = sorted({f.split("version=")[1].split("/")[0] for f in files if "version=" in f})
+    return spark.read.parquet(f"{folder.rstrip('/')}/table/version={stamps[-1]}") if stamps else None
