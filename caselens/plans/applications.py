@@ -11,6 +11,8 @@ otherwise; values compare as exact strings.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,9 +115,30 @@ def mean_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return durations.mean_duration(_apps(spark, tables_dir))
 
 
-def strict_mean_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """:func:`mean_duration`, failing if any present date text is malformed."""
-    return durations.strict_mean_duration(_apps(spark, tables_dir))
+class MalformedDateError(ValueError):
+    """A present consultation date text is not a valid day/month/year date."""
+
+
+def strict_mean_duration(spark: SparkSession, tables_dir: str, raise_on_error: bool = False) -> DataFrame:
+    """:func:`mean_duration`, refusing to answer if any present date text is malformed.
+
+    The check and the mean are one pass; the first malformed text stops it.
+    The job then logs an error naming the text and returns no rows (or, with
+    ``raise_on_error``, raises :class:`MalformedDateError`). The one-row
+    result is computed eagerly so that the refusal happens here, not later.
+    """
+    result = durations.strict_mean_duration(_apps(spark, tables_dir))
+    try:
+        rows = result.collect()
+    except Exception as exc:
+        if "malformed consultation date text" not in str(exc):
+            raise
+        message = str(exc).split("SQLSTATE")[0].strip()
+        if raise_on_error:
+            raise MalformedDateError(message) from exc
+        logging.getLogger(__name__).error("strict_mean_duration refused to answer: %s", message)
+        return spark.createDataFrame([], result.schema)
+    return spark.createDataFrame(rows, result.schema)
 
 
 def mean_duration_by_officer(spark: SparkSession, tables_dir: str) -> DataFrame:
