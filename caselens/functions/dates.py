@@ -44,9 +44,13 @@ def iso_date_text(c: Column | str) -> Column:
 
 
 def is_present(c: Column | str) -> Column:
-    """True when a text is neither null nor the empty string (null-safe)."""
+    """True when a text is neither null nor the empty string (never null).
+
+    Written as ``IS NOT NULL AND <> ''`` so that, used as a filter, both
+    parts are pushed into the Parquet scan.
+    """
     text = _col(c)
-    return F.coalesce(text != "", F.lit(False))
+    return text.isNotNull() & (text != "")
 
 
 def is_invalid_date_text(c: Column | str) -> Column:

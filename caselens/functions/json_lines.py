@@ -55,36 +55,47 @@ def parse_variant(line: Column | str) -> Column:
     return F.try_parse_json(_col(line))
 
 
-def _single_balanced_group(brackets: Column) -> Column:
-    """True when a string of brackets/braces closes its first group at its end."""
-    walk = F.aggregate(
-        F.split(brackets, ""),
-        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("closes")),
-        lambda acc, ch: F.struct(
-            (acc["depth"] + F.when(ch.isin("{", "["), 1).otherwise(-1)).alias("depth"),
-            (
-                acc["closes"]
-                + F.when(acc["depth"] + F.when(ch.isin("{", "["), 1).otherwise(-1) == 0, 1).otherwise(0)
-            ).alias("closes"),
-        ),
-    )
-    return (walk["depth"] == 0) & (walk["closes"] == 1)
+def mask_strings(line: Column | str) -> Column:
+    """The text with every JSON string literal replaced by ``""``."""
+    return F.regexp_replace(_col(line), _STRING_LITERAL, '""')
+
+
+def _closes_once_at_end(masked: Column) -> Column:
+    """True when the brackets and braces of ``masked`` form one group closing at the end.
+
+    One pass over the bracket characters with an integer state: 0 before the
+    first bracket, depth + 1 while the first group is open, 1 once it has
+    closed, -1 (final) for a bracket after the close or a stray closer.
+    """
+    brackets = F.split(F.regexp_replace(masked, r"[^{}\[\]]", ""), "")
+
+    def step(state: Column, ch: Column) -> Column:
+        opens = ch.isin("{", "[")
+        return (
+            F.when(state < 0, state)
+            .when(state == 1, F.lit(-1))
+            .when(state == 0, F.when(opens, F.lit(2)).otherwise(F.lit(-1)))
+            .otherwise(state + F.when(opens, 1).otherwise(-1))
+        )
+
+    return F.aggregate(brackets, F.lit(0), step) == 1
 
 
-def is_json_object(line: Column | str, parsed: Column | None = None) -> Column:
+def is_json_object(line: Column | str, parsed: Column | None = None, masked: Column | None = None) -> Column:
     """True when the text is exactly one JSON object, white space aside.
 
-    ``parsed`` may pass an already computed :func:`parse_variant` of the line.
+    ``parsed`` and ``masked`` may pass already computed :func:`parse_variant`
+    and :func:`mask_strings` columns of the line. The bracket walk runs last,
+    only for lines that passed the cheaper tests.
     """
     text = _col(line)
     v = parse_variant(text) if parsed is None else parsed
-    masked = F.regexp_replace(text, _STRING_LITERAL, '""')
-    brackets = F.regexp_replace(masked, r"[^{}\[\]]", "")
+    m = mask_strings(text) if masked is None else masked
     return F.coalesce(
         v.isNotNull()
         & text.rlike(r"\A" + _JSON_WS + r"*\{")
-        & masked.rlike(r"\}" + _JSON_WS + r"*\z")
-        & _single_balanced_group(brackets),
+        & m.rlike(r"\}" + _JSON_WS + r"*\z")
+        & _closes_once_at_end(m),
         F.lit(False),
     )
 

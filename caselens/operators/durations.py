@@ -80,8 +80,14 @@ def mean_from_days(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def mean_duration(df: DataFrame, start: str = START, end: str = END) -> DataFrame:
-    """One row: total_days, n, mean_days_int and mean_days over records with a duration."""
-    return mean_from_days(duration_days(df, start, end))
+    """One row: total_days, n, mean_days_int and mean_days over records with a duration.
+
+    Rows without a duration carry a null ``days``, which ``sum`` and ``count``
+    skip, so the dates are parsed once per row and no second filter is needed.
+    """
+    require_string_columns(df, start, end)
+    present = df.where(is_present(start) & is_present(end))
+    return mean_from_days(present.select(days_between(start, end).alias(DAYS)))
 
 
 def mean_duration_by(df: DataFrame, by: Sequence[str | Column], start: str = START, end: str = END) -> DataFrame:
@@ -94,9 +100,10 @@ def mean_duration_by(df: DataFrame, by: Sequence[str | Column], start: str = STA
     exprs = [F.col(b) if isinstance(b, str) else b for b in by]
     require_string_columns(df, start, end)
     present = df.where(is_present(start) & is_present(end))
-    staged = present.select(*exprs, days_between(start, end).alias(DAYS)).where(F.col(DAYS).isNotNull())
+    staged = present.select(*exprs, days_between(start, end).alias(DAYS))
     keys = [n if n is not None else staged.columns[i] for i, n in enumerate(names)]
-    return mean_from_days(staged, keys)
+    # Groups whose rows all lack a duration have n = 0; they are not part of the result.
+    return mean_from_days(staged, keys).where(F.col(COUNT) > 0)
 
 
 def strict_mean_duration(df: DataFrame, start: str = START, end: str = END) -> DataFrame:

@@ -123,7 +123,7 @@ def mean_line(mean: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 def mean_report(records: DataFrame, groups: Sequence[str] = (), keys: DataFrame | None = None) -> DataFrame:
     """One line per set: truncated and exact mean consultation length."""
     present = records.where(is_present(START) & is_present(END))
-    days = present.select(*groups, days_between(START, END).alias(DAYS)).where(F.col(DAYS).isNotNull())
+    days = present.select(*groups, days_between(START, END).alias(DAYS))
     means = mean_from_days(days, groups)
     if groups:
         means = keys.select(*groups).join(means, list(groups), "left")

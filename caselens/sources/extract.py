@@ -21,6 +21,7 @@ from caselens.functions.json_lines import (
     field_long,
     field_text,
     is_json_object,
+    mask_strings,
     parse_variant,
 )
 from caselens.functions.text import is_blank
@@ -36,13 +37,19 @@ def parsed_lines(lines: DataFrame, text: str = LINE_TEXT) -> DataFrame:
     """Non-blank lines with their parsed variant and corrupt flag.
 
     Keeps every input column and adds ``_parsed`` (the variant, null for a
-    corrupt line) and ``is_corrupt``. The variant is computed once and reused
-    by the validity check and every field lookup.
+    corrupt line) and ``is_corrupt``. The variant, the string-masked text and
+    the validity flag are each computed once, in their own projection, and
+    reused by every later column.
     """
-    staged = lines.where(~is_blank(F.col(text))).withColumn(_PARSED, parse_variant(F.col(text)))
-    valid = is_json_object(F.col(text), F.col(_PARSED))
-    return staged.withColumn("is_corrupt", ~valid).withColumn(
-        _PARSED, F.when(valid, F.col(_PARSED))
+    cols = lines.columns
+    staged = lines.where(~is_blank(F.col(text))).select(
+        *cols, parse_variant(F.col(text)).alias(_PARSED), mask_strings(F.col(text)).alias("_masked")
+    )
+    checked = staged.select(
+        *cols, _PARSED, is_json_object(F.col(text), F.col(_PARSED), F.col("_masked")).alias("_valid")
+    )
+    return checked.select(
+        *cols, F.when(F.col("_valid"), F.col(_PARSED)).alias(_PARSED), (~F.col("_valid")).alias("is_corrupt")
     )
 
 
