@@ -19,6 +19,11 @@ WORD_DELIMITERS = "[ ,.:;?]"
 # whole token; ``$`` would also match before a trailing line break.
 WORD_SHAPE = r"\A[a-z]+\z"
 
+# The words of a lower-cased text in one pass: a maximal run of a-z that
+# starts after a delimiter (or at the start) and ends before one (or at the
+# end). Equivalent to splitting at the delimiters and keeping all-a-z tokens.
+WORD_RUN = r"(?<![^ ,.:;?])[a-z]++(?![^ ,.:;?])"
+
 # White space for "blank" texts: Java's Unicode-aware \s, i.e. any Unicode
 # white space character.
 BLANK_SHAPE = r"(?U)\A\s*\z"
@@ -33,6 +38,15 @@ def raw_tokens(c: Column | str) -> Column:
     return F.split(F.lower(_col(c)), WORD_DELIMITERS, -1)
 
 
+def words_of(c: Column | str) -> Column:
+    """Array of the words of a text, in order and with repeats; null text gives null.
+
+    One regular-expression pass over the lower-cased text; tokens that are
+    not words never become array elements.
+    """
+    return F.regexp_extract_all(F.lower(_col(c)), F.lit(WORD_RUN), F.lit(0))
+
+
 def is_word(c: Column | str) -> Column:
     """True when a token is made wholly of the letters a-z."""
     return _col(c).rlike(WORD_SHAPE)

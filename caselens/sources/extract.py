@@ -25,6 +25,7 @@ from caselens.functions.json_lines import (
     parse_variant,
 )
 from caselens.functions.text import is_blank
+from caselens.sources.tables import spread
 
 LINE_KEYS = ("file_name", "line_no")
 LINE_TEXT = "line_text"
@@ -42,7 +43,7 @@ def parsed_lines(lines: DataFrame, text: str = LINE_TEXT) -> DataFrame:
     reused by every later column.
     """
     cols = lines.columns
-    staged = lines.where(~is_blank(F.col(text))).select(
+    staged = spread(lines).where(~is_blank(F.col(text))).select(
         *cols, parse_variant(F.col(text)).alias(_PARSED), mask_strings(F.col(text)).alias("_masked")
     )
     checked = staged.select(

@@ -51,3 +51,18 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     """
     base = os.path.join(shared_dir(spark), "caselens", job)
     return os.path.join(base, uuid.uuid4().hex) if fresh else base
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Make sure CPU-heavy per-row work can use every core.
+
+    A small input can arrive as fewer splits than the cluster has task slots
+    (one Parquet row group is one split). Then the rows are redistributed
+    round-robin over ``defaultParallelism`` partitions before the heavy
+    projection; a large input already has more splits than slots and passes
+    through unchanged, without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)

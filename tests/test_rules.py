@@ -239,3 +239,23 @@ def test_schema_adds_corrupt_record_and_handles_empty_input(spark):
     assert [p for p, _ in schema.field_paths(schema.infer_schema(spark, df))] == ["_corrupt_record", "a"]
     empty = spark.createDataFrame([], "line_text string")
     assert schema.tree_lines(schema.infer_schema(spark, empty)) == ["root"]
+
+
+def test_one_pass_words_equal_split_and_filter(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from caselens.functions.text import is_word, raw_tokens, words_of
+
+    alphabet = st.sampled_from(list("abcXYZ ,.:;?\t\n-'0é") + ["İ", "K"])
+    texts = st.lists(st.text(alphabet, max_size=40) | st.none(), min_size=1, max_size=30)
+
+    @settings(max_examples=15, deadline=None)
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "t string")
+        one_pass = df.select(F.coalesce(words_of("t"), F.array()).alias("w")).collect()
+        split = df.select(F.coalesce(F.filter(raw_tokens("t"), lambda w: is_word(w)), F.array()).alias("w")).collect()
+        assert [r["w"] for r in one_pass] == [r["w"] for r in split]
+
+    check()
