@@ -22,15 +22,11 @@ from caselens.sources.tables import shared_dir
 LINE_NO = "line_no"
 
 
-# Offset tables have one row per (partition, group); broadcast them while they
-# stay below this many rows, otherwise let the planner pick the join.
+# The offset table has one row per (partition, group); it is broadcast while it
+# stays below this many rows, otherwise the planner picks the join.
 BROADCAST_ROWS = 1_000_000
 
 
-def _small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def number_rows(df: DataFrame, order: list[Column], groups: Sequence[str] = ()) -> DataFrame:
     """``df`` plus ``line_no`` (int, from 1 within each group) following ``order``.
 
@@ -44,17 +40,17 @@ def number_rows(df: DataFrame, order: list[Column], groups: Sequence[str] = ())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    sizes = sorted_df.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_size"))
+    # Per partition and group: its size and its first row id. After a range
+    # sort a group spans consecutive partitions, so the running size total
+    # over earlier partitions of the same group is the group-local offset.
+    bounds = sorted_df.groupBy("_pid", *groups).agg(
+        F.count(F.lit(1)).alias("_size"), F.min("_mid").alias("_first")
+    )
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", *groups, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    # Row position within its partition, then within its group in that partition.
-    within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    staged = sorted_df
-    if groups:
-        starts = sorted_df.groupBy("_pid", *groups).agg(F.min("_mid").alias("_first"))
-        staged = sorted_df.join(_small(starts), ["_pid", *groups])
-        within = F.col("_mid") - F.col("_first")
-    numbered = staged.join(_small(offsets), ["_pid", *groups])
-    return numbered.select(
-        *[F.col(c) for c in df.columns], (F.col("_offset") + within + 1).cast("int").alias(LINE_NO)
+    offsets = bounds.select(
+        "_pid", *groups, "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
+    bounded = not groups or bounds.count() <= BROADCAST_ROWS
+    numbered = sorted_df.join(F.broadcast(offsets) if bounded else offsets, ["_pid", *groups])
+    line_no = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
+    return numbered.select(*[F.col(c) for c in df.columns], line_no.cast("int").alias(LINE_NO))

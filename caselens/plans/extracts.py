@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caselens.functions.json_lines import RECORD_FIELDS, RECORD_ID_FIELD, field_long, field_text
@@ -136,23 +136,29 @@ def mean_duration_report(spark: SparkSession, tables_dir: str, out_dir: str | No
     return _deliver(spark, "mean_duration_report", reports.mean_report(records), out_dir).select("line")
 
 
-def report_set(spark: SparkSession, lines: DataFrame, out_dir: str, n: int | None = None,
-               groups: tuple[str, ...] = (), keys: DataFrame | None = None, group_types: str = "") -> DataFrame:
-    """The six reports over ``lines`` (per set when ``groups`` is given), published under ``out_dir``.
+def compute_reports(spark: SparkSession, lines: DataFrame, n: int | None = None, groups: tuple[str, ...] = (),
+                    keys: DataFrame | None = None, group_types: str = "") -> DataFrame:
+    """The six reports over ``lines`` (per set when ``groups`` is given), checkpointed.
 
     The input is read once: the parsed lines are persisted, the schema is
     inferred from them, and every analysis reads the persisted copy. The
-    stacked report lines are checkpointed and written by a single job, then
-    the parsed lines are released. Returns the stacked lines.
+    stacked report lines are checkpointed before the parsed lines are
+    released.
     """
     parsed = extract.parsed_lines(lines.select(*groups, extract.LINE_TEXT)).select(*groups, "is_corrupt", "_parsed")
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stacked = reports.all_reports(
+        return reports.all_reports(
             spark, parsed, _records(parsed, groups), n, groups, keys, group_types
         ).checkpoint(eager=True)
     finally:
         parsed.unpersist()
+
+
+def report_set(spark: SparkSession, lines: DataFrame, out_dir: str, n: int | None = None,
+               groups: tuple[str, ...] = (), keys: DataFrame | None = None, group_types: str = "") -> DataFrame:
+    """:func:`compute_reports`, then one write job publishing them under ``out_dir``."""
+    stacked = compute_reports(spark, lines, n, groups, keys, group_types)
     reports.publish_reports(stacked, out_dir, (*groups, "report"))
     return stacked
 
@@ -221,28 +227,68 @@ def run_requests_batch(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     A run is ``bad_top_n`` when its N is not a 32-bit integer, ``no_input``
     when its pattern matches no extract file, else ``done``. Validation is
-    finished before anything is written. All done runs are then reported
-    together: each extract line is tagged with the done runs whose pattern
-    matches its file, and every analysis groups by run as well, so the whole
-    batch costs one parse of the extract and one write job, writing each run's
-    reports under ``<out_dir>/version=<stamp>/run_id=<id>/report=<name>``.
-    Rejected runs write nothing, and a run's reports depend only on its own
-    files and N.
+    finished before anything is written.
+
+    Done runs that read the same set of files share one computation: runs are
+    grouped by an order-independent signature of their file set (file count
+    and two sums of 64-bit and 32-bit file-name hashes), the grouping is
+    verified exactly with an anti-join (any mismatch falls back to one set
+    per run), and every analysis groups by file set. The top-agents ranking
+    of a set is kept to the largest N of its runs and cut per run. The whole
+    batch costs one parse of each line per file set and one write job, which
+    writes each run's reports under
+    ``<out_dir>/text/version=<stamp>/run_id=<id>/report=<name>``. Rejected
+    runs write nothing; a run's reports depend only on its own files and N.
     """
     base = out_dir or job_dir(spark, "run_requests_batch")
     status = run_requests_status(spark, tables_dir).checkpoint(eager=True)
-    keys = status.where(F.col("status") == "done").select("run_id", "top_n")
-    if keys.isEmpty():
+    done = status.where(F.col("status") == "done").select("run_id", "top_n")
+    if done.isEmpty():
         return status
     runs = read_table(spark, tables_dir, RUN_REQUESTS).select("run_id", _glob_to_like(F.col("input_glob")).alias("_like"))
-    patterns = runs.join(keys.select("run_id"), "run_id")
-    files = _lines(spark, tables_dir).select("file_name").distinct()
-    run_files = files.join(F.broadcast(patterns), F.expr("file_name LIKE _like ESCAPE '\\\\'")).select("file_name", "run_id")
-    tagged = _lines(spark, tables_dir).join(run_files, "file_name")
-    report_set(spark, tagged, base, None, ("run_id",), keys, "run_id bigint")
+    patterns = runs.join(done.select("run_id"), "run_id")
+    lines = _lines(spark, tables_dir)
+    files = lines.select("file_name").distinct()
+    run_files = files.join(F.broadcast(patterns), F.expr("file_name LIKE _like ESCAPE '\\\\'")).select("run_id", "file_name")
+    run_files = run_files.checkpoint(eager=True)
+    run_sets = _file_sets(run_files).join(done, "run_id").checkpoint(eager=True)
+    set_files = run_files.join(run_sets.select("run_id", "set_id"), "run_id").select("set_id", "file_name").distinct()
+    keys = run_sets.groupBy("set_id").agg(F.max(F.greatest(F.col("top_n"), F.lit(0))).alias("top_n"))
+    tagged = lines.join(set_files, "file_name")
+    per_set = compute_reports(spark, tagged, None, ("set_id",), keys, "set_id bigint")
+    per_run = per_set.join(F.broadcast(run_sets.select("set_id", "run_id", "top_n")), "set_id").where(
+        (F.col("report") != "agents") | (F.col("line_no") <= F.greatest(F.col("top_n"), F.lit(0)))
+    ).select("run_id", "report", "line_no", "line")
+    reports.publish_reports(per_run, base, ("run_id", "report"))
     return status
 
 
+def _file_sets(run_files: DataFrame) -> DataFrame:
+    """``run_id, set_id``: runs reading exactly the same files share a set id.
+
+    Runs are first grouped by a signature of their file set; the grouping is
+    then checked exactly (every file of every run must be a file of its set's
+    first run and the counts must agree). If the check fails, every run keeps
+    a set of its own.
+    """
+    signature = run_files.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("_files"),
+        F.sum(F.xxhash64("file_name").cast("decimal(38,0)")).alias("_h64"),
+        F.sum(F.hash("file_name").cast("decimal(38,0)")).alias("_h32"),
+    )
+    sets = signature.select(
+        "run_id", "_files", F.min("run_id").over(Window.partitionBy("_files", "_h64", "_h32")).alias("set_id")
+    )
+    first = run_files.join(sets.where(F.col("run_id") == F.col("set_id")).select("run_id"), "run_id").select(
+        F.col("run_id").alias("set_id"), "file_name"
+    )
+    members = run_files.join(sets.select("run_id", "set_id"), "run_id")
+    strays = members.join(first, ["set_id", "file_name"], "left_anti")
+    if strays.isEmpty():
+        return sets.select("run_id", "set_id")
+    return sets.select("run_id", F.col("run_id").alias("set_id"))
+
+
 # ------------------------------------------------------------------- upsert
 
 
