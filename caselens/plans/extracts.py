@@ -155,6 +155,18 @@ def compute_reports(spark: SparkSession, lines: DataFrame, n: int | None = None,
         parsed.unpersist()
 
 
+def written_officer_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the officer report as text and read the written lines back: ``line``.
+
+    Shows the text sink end to end: what a downstream reader of the report
+    folder gets is exactly the report's lines.
+    """
+    records = extract.extract_records(_lines(spark, tables_dir))
+    lines = reports.officer_report(records).checkpoint(eager=True)
+    folder = reports.publish_lines(lines, out_dir or job_dir(spark, "written_officer_report"))
+    return spark.read.text(folder).select(F.col("value").alias("line"))
+
+
 def report_set(spark: SparkSession, lines: DataFrame, out_dir: str, n: int | None = None,
                groups: tuple[str, ...] = (), keys: DataFrame | None = None, group_types: str = "") -> DataFrame:
     """:func:`compute_reports`, then one write job publishing them under ``out_dir``."""
@@ -325,6 +337,7 @@ OFFICER_REPORT_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY CASEOFFICER) AS INTEGER) AS line_no, CASEOFFICER AS line "
     f"FROM (SELECT DISTINCT CASEOFFICER FROM {_RECORDS} WHERE CASEOFFICER <> '') ORDER BY line_no"
 )
+WRITTEN_OFFICER_REPORT_SQL = f"SELECT DISTINCT CASEOFFICER AS line FROM {_RECORDS} WHERE CASEOFFICER <> ''"
 TOP_AGENTS_REPORT_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY n DESC, AGENT) AS INTEGER) AS line_no, "
     "'[' || n || ']' || chr(9) || AGENT AS line FROM (SELECT AGENT, count(*) AS n FROM "

@@ -116,3 +116,28 @@ def test_quantiles_within_rank_error(spark, sf_small):
     for value, p in ((got["median_days"], 0.5), (got["p90_days"], 0.9)):
         lo, hi = days.index(value), n - 1 - days[::-1].index(value)
         assert lo <= p * n + 0.01 * n and hi >= p * n - 0.01 * n
+
+
+def test_incremental_upsert_equals_batch_and_survives_replays(spark, sf_small, tmp_path):
+    from caselens.operators import versions
+    from caselens.streaming import upsert
+
+    lines = spark.read.parquet(os.path.join(sf_small, "application_lines.parquet"))
+    # The extract arrives file by file, newest files first.
+    source = tmp_path / "arrivals"
+    names = sorted((r[0] for r in lines.select("file_name").distinct().collect()), reverse=True)
+    for i, name in enumerate(names):
+        lines.where(lines.file_name == name).write.parquet(str(source / f"part{i:03d}"))
+    stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 2).parquet(str(source / "*"))
+    table, quarantine, ck = str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "ck")
+    upsert.upsert_lines(stream, table, quarantine, ck)
+    from caselens.plans.tables import current_table
+
+    got = current_table(spark, table)
+    want = versions.upsert_records(None, versions.extract_candidates(lines))
+    assert _rows(got) == _rows(want)
+    assert _rows(upsert.quarantined_lines(spark, quarantine)) == _rows(extracts.corrupt_json_lines(spark, sf_small))
+    # Replaying every file again (a lost checkpoint) leaves the same table.
+    stream = spark.readStream.schema(lines.schema).parquet(str(source / "*"))
+    upsert.upsert_lines(stream, table, str(tmp_path / "q2"), str(tmp_path / "ck2"))
+    assert _rows(current_table(spark, table)) == _rows(want)
