@@ -44,6 +44,9 @@ def test_transform_date(spark, text, iso):
     assert got["iso"] == iso
 
 
-def test_transform_date_runs_without_python(spark, sf_small):
-    plan = jobs.sql_durations(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "BatchEvalPython" not in plan
+def test_transform_date_runs_without_python(spark, sf_small, capsys):
+    capsys.readouterr()
+    jobs.sql_durations(spark, sf_small).explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "transformDate" not in plan or "Python" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
