@@ -93,6 +93,9 @@ def mean_duration(df: DataFrame, start: str = START, end: str = END) -> DataFram
 def mean_duration_by(df: DataFrame, by: Sequence[str | Column], start: str = START, end: str = END) -> DataFrame:
     """The mean duration per group; groups without a duration are absent.
 
+    Columns: the group columns, ``n``, ``total_days``, ``mean_days_int`` and
+    ``mean_days``.
+
     ``by`` may hold column names or named column expressions computed from the
     input rows (for example the start year).
     """
@@ -103,7 +106,8 @@ def mean_duration_by(df: DataFrame, by: Sequence[str | Column], start: str = STA
     staged = present.select(*exprs, days_between(start, end).alias(DAYS))
     keys = [n if n is not None else staged.columns[i] for i, n in enumerate(names)]
     # Groups whose rows all lack a duration have n = 0; they are not part of the result.
-    return mean_from_days(staged, keys).where(F.col(COUNT) > 0)
+    means = mean_from_days(staged, keys).where(F.col(COUNT) > 0)
+    return means.select(*keys, COUNT, "total_days", "mean_days_int", "mean_days")
 
 
 def strict_mean_duration(df: DataFrame, start: str = START, end: str = END) -> DataFrame:

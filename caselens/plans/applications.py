@@ -288,12 +288,17 @@ DURATION_HISTOGRAM_SQL = (
     f"SELECT days, count(*) AS n FROM ({DURATION_DAYS_SQL}) GROUP BY days ORDER BY days"
 )
 MEAN_DURATION_SQL = f"SELECT {_MEAN_COLUMNS} FROM ({DURATION_DAYS_SQL})"
+_GROUP_MEAN_COLUMNS = (
+    "count(days) AS n, CAST(sum(days) AS BIGINT) AS total_days, "
+    "CAST(trunc(sum(days) / count(days)) AS BIGINT) AS mean_days_int, "
+    "CAST(sum(days) AS DOUBLE) / count(days) AS mean_days"
+)
 MEAN_DURATION_BY_OFFICER_SQL = (
-    f"SELECT CASEOFFICER, {_MEAN_COLUMNS} FROM (SELECT CASEOFFICER, {_DAYS} AS days FROM applications "
+    f"SELECT CASEOFFICER, {_GROUP_MEAN_COLUMNS} FROM (SELECT CASEOFFICER, {_DAYS} AS days FROM applications "
     f"WHERE CASEOFFICER <> '') WHERE days IS NOT NULL GROUP BY CASEOFFICER"
 )
 MEAN_DURATION_BY_YEAR_SQL = (
-    f"SELECT CAST(year({_START_DATE}) AS INTEGER) AS start_year, {_MEAN_COLUMNS} FROM "
+    f"SELECT CAST(year({_START_DATE}) AS INTEGER) AS start_year, {_GROUP_MEAN_COLUMNS} FROM "
     f"(SELECT *, {_DAYS} AS days FROM applications) WHERE days IS NOT NULL GROUP BY 1"
 )
 INVALID_CONSULTATION_DATES_SQL = (
