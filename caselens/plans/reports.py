@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from caselens.operators.durations import DAYS, mean_from_days
 from caselens.operators.ordering import LINE_NO, number_rows
-from caselens.operators.profile import COUNT, non_empty, record_count, top_values
+from caselens.operators.profile import COUNT, non_empty, record_count, value_counts
 from caselens.operators.words import WORD, word_tokens
 from caselens.functions.dates import days_between, is_present
 from caselens.sources.schema import schema_from_shape, tree_lines
@@ -53,6 +53,28 @@ END = "PUBLICCONSULTATIONENDDATE"
 COUNTED_LINE = "[%d]\t%s"
 
 
+def officer_lines(officers: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Report lines from distinct officer values (column ``CASEOFFICER``)."""
+    numbered = number_rows(officers.select(*groups, OFFICER), [F.col(OFFICER).asc()], groups)
+    return numbered.select(*groups, LINE_NO, F.col(OFFICER).alias("line"))
+
+
+def top_agent_lines(counts: DataFrame, n: int) -> DataFrame:
+    """Report lines for the top ``n`` of per-agent counts (``AGENT, n``)."""
+    top = counts.orderBy(F.col(COUNT).desc(), F.col(AGENT).asc()).limit(max(int(n), 0))
+    rank = Window.orderBy(F.col(COUNT).desc(), F.col(AGENT).asc())
+    return top.select(
+        F.row_number().over(rank).cast("int").alias(LINE_NO),
+        F.format_string(COUNTED_LINE, F.col(COUNT), F.col(AGENT)).alias("line"),
+    )
+
+
+def word_lines(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Report lines from per-word counts (``word, n``), most frequent first."""
+    numbered = number_rows(counts, [F.col(COUNT).desc(), F.col(WORD).asc()], groups)
+    return numbered.select(*groups, LINE_NO, F.format_string(COUNTED_LINE, F.col(COUNT), F.col(WORD)).alias("line"))
+
+
 def count_report(records: DataFrame, groups: Sequence[str] = (), keys: DataFrame | None = None) -> DataFrame:
     """One line per set: the number of records in decimal digits."""
     if not groups:
@@ -66,9 +88,7 @@ def count_report(records: DataFrame, groups: Sequence[str] = (), keys: DataFrame
 
 def officer_report(records: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """One line per distinct case officer, in code-point order."""
-    values = non_empty(records.select(*groups, OFFICER), OFFICER).distinct()
-    numbered = number_rows(values, [F.col(OFFICER).asc()], groups)
-    return numbered.select(*groups, LINE_NO, F.col(OFFICER).alias("line"))
+    return officer_lines(non_empty(records.select(*groups, OFFICER), OFFICER).distinct(), groups)
 
 
 def top_agents_report(records: DataFrame, n: int | None, groups: Sequence[str] = (),
@@ -81,12 +101,7 @@ def top_agents_report(records: DataFrame, n: int | None, groups: Sequence[str] =
     is a distributed numbering per set followed by a cut.
     """
     if not groups:
-        top = top_values(records, AGENT, n)
-        rank = Window.orderBy(F.col(COUNT).desc(), F.col(AGENT).asc())
-        return top.select(
-            F.row_number().over(rank).cast("int").alias(LINE_NO),
-            F.format_string(COUNTED_LINE, F.col(COUNT), F.col(AGENT)).alias("line"),
-        )
+        return top_agent_lines(value_counts(records, AGENT, ordered=False), n)
     counts = non_empty(records.select(*groups, AGENT), AGENT).groupBy(*groups, AGENT).agg(
         F.count(F.lit(1)).alias(COUNT)
     )
@@ -100,8 +115,7 @@ def top_agents_report(records: DataFrame, n: int | None, groups: Sequence[str] =
 def word_count_report(records: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """``[count]<TAB>word`` for every word, by count descending then word."""
     counts = word_tokens(records, TEXT, keep=groups).groupBy(*groups, WORD).agg(F.count(F.lit(1)).alias(COUNT))
-    numbered = number_rows(counts, [F.col(COUNT).desc(), F.col(WORD).asc()], groups)
-    return numbered.select(*groups, LINE_NO, F.format_string(COUNTED_LINE, F.col(COUNT), F.col(WORD)).alias("line"))
+    return word_lines(counts, groups)
 
 
 def mean_line(mean: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

@@ -63,6 +63,7 @@ def test_restart_neither_loses_nor_double_counts(spark, sf_small, tmp_path):
     (running.streaming_word_counts, applications.word_counts),
     (running.streaming_mean_duration, applications.mean_duration),
     (ingest.streaming_json_ingest, extracts.json_scan),
+    (ingest.streaming_full_report, extracts.full_report),
 ])
 def test_streaming_jobs_equal_batch_jobs(spark, sf_small, job, batch):
     assert _rows(job(spark, sf_small)) == _rows(batch(spark, sf_small))
@@ -141,3 +142,18 @@ def test_incremental_upsert_equals_batch_and_survives_replays(spark, sf_small, t
     stream = spark.readStream.schema(lines.schema).parquet(str(source / "*"))
     upsert.upsert_lines(stream, table, str(tmp_path / "q2"), str(tmp_path / "ck2"))
     assert _rows(current_table(spark, table)) == _rows(want)
+
+
+def test_live_reports_over_several_batches_equal_the_full_report(spark, sf_small, tmp_path):
+    lines = spark.read.parquet(os.path.join(sf_small, "application_lines.parquet"))
+    source = tmp_path / "arrivals"
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    for i, name in enumerate(names):
+        lines.where(lines.file_name == name).write.parquet(str(source / f"part{i:03d}"))
+    stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 3).parquet(str(source / "*"))
+    out = str(tmp_path / "reports")
+    ingest.keep_reports_current(stream, out, str(tmp_path / "ck"))
+    got = ingest.current_report_lines(spark, out)
+    assert _rows(got) == _rows(extracts.full_report(spark, sf_small, out_dir=str(tmp_path / "batch")))
+    versions = [d for d in os.listdir(os.path.join(out, "words", "table")) if d.startswith("version=")]
+    assert len(versions) == 3
