@@ -139,8 +139,13 @@ def invalid_date_texts(df: DataFrame, cols: Sequence[str], keep: Sequence[str] =
     """
     require_string_columns(df, *cols)
     entries = F.array(*[F.struct(F.lit(c).alias("date_column"), F.col(c).alias("date_text")) for c in cols])
-    bad = F.filter(entries, lambda e: is_invalid_date_text(e["date_text"]))
-    return df.select(*keep, F.explode(bad).alias("_bad")).select(*keep, "_bad.date_column", "_bad.date_text")
+    # Only rows with at least one present text can contribute; that test is
+    # pushed into the scan. explode + filter then stay in generated code.
+    present = F.lit(False)
+    for c in cols:
+        present = present | is_present(c)
+    exploded = df.where(present).select(*keep, F.explode(entries).alias("_e"))
+    return exploded.where(is_invalid_date_text(F.col("_e.date_text"))).select(*keep, "_e.date_column", "_e.date_text")
 
 
 def duration_quantiles(df: DataFrame, probabilities: Sequence[float], accuracy: int = 10000,

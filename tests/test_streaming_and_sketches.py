@@ -157,3 +157,9 @@ def test_live_reports_over_several_batches_equal_the_full_report(spark, sf_small
     assert _rows(got) == _rows(extracts.full_report(spark, sf_small, out_dir=str(tmp_path / "batch")))
     versions = [d for d in os.listdir(os.path.join(out, "words", "table")) if d.startswith("version=")]
     assert len(versions) == 3
+
+
+def test_tables_stored_as_folders_stream_too(spark, sf_small, tmp_path):
+    apps = spark.read.parquet(os.path.join(sf_small, "applications.parquet"))
+    apps.repartition(3).write.parquet(str(tmp_path / "applications.parquet"))
+    assert running.streaming_record_count(spark, str(tmp_path)).first()["n"] == apps.count()
