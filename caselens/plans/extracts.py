@@ -136,45 +136,36 @@ def mean_duration_report(spark: SparkSession, tables_dir: str, out_dir: str | No
     return _deliver(spark, "mean_duration_report", reports.mean_report(records), out_dir).select("line")
 
 
-def compute_reports(spark: SparkSession, lines: DataFrame, n: int | None = None, groups: tuple[str, ...] = (),
-                    keys: DataFrame | None = None, group_types: str = "") -> DataFrame:
-    """The six reports over ``lines`` (per set when ``groups`` is given), checkpointed.
-
-    The input is read once: the parsed lines are persisted, the schema is
-    inferred from them, and every analysis reads the persisted copy. The
-    stacked report lines are checkpointed before the parsed lines are
-    released.
+def report_set(spark: SparkSession, lines: DataFrame, out_dir: str, n: int | None = None,
+               groups: tuple[str, ...] = (), keys: DataFrame | None = None, group_types: str = "",
+               tags: DataFrame | None = None, expand=None) -> DataFrame:
+    """The six reports over ``lines`` (per set when ``groups`` is given), published under ``out_dir``.
+
+    The input is read and parsed once: the parsed lines are persisted -- when
+    ``tags`` (``file_name`` plus the group columns) assigns lines to sets, the
+    join happens after parsing, so a line in several sets is parsed once --
+    the schema is inferred from them, and every analysis reads the persisted
+    copy. ``expand`` may turn the stacked lines into the published rows (for
+    example one copy per run of a set). One job writes the lines as a Parquet
+    table and the text reports are written from that table; the written table
+    is returned.
     """
-    parsed = extract.parsed_lines(lines.select(*groups, extract.LINE_TEXT)).select(*groups, "is_corrupt", "_parsed")
+    cols = [extract.LINE_TEXT] if tags is not None else [*groups, extract.LINE_TEXT]
+    if tags is not None:
+        cols = ["file_name", *cols]
+    parsed = extract.parsed_lines(lines.select(*cols)).select(*cols[:-1], "is_corrupt", "_parsed")
+    if tags is not None:
+        parsed = parsed.join(tags, "file_name").select(*groups, "is_corrupt", "_parsed")
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return reports.all_reports(
-            spark, parsed, _records(parsed, groups), n, groups, keys, group_types
-        ).checkpoint(eager=True)
+        stacked = reports.all_reports(spark, parsed, _records(parsed, groups), n, groups, keys, group_types)
+        published = expand(stacked) if expand is not None else stacked
+        by = [c for c in published.columns if c not in ("line_no", "line")]
+        return reports.publish_reports(published, out_dir, by)
     finally:
         parsed.unpersist()
 
 
-def written_officer_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the officer report as text and read the written lines back: ``line``.
-
-    Shows the text sink end to end: what a downstream reader of the report
-    folder gets is exactly the report's lines.
-    """
-    records = extract.extract_records(_lines(spark, tables_dir))
-    lines = reports.officer_report(records).checkpoint(eager=True)
-    folder = reports.publish_lines(lines, out_dir or job_dir(spark, "written_officer_report"))
-    return spark.read.text(folder).select(F.col("value").alias("line"))
-
-
-def report_set(spark: SparkSession, lines: DataFrame, out_dir: str, n: int | None = None,
-               groups: tuple[str, ...] = (), keys: DataFrame | None = None, group_types: str = "") -> DataFrame:
-    """:func:`compute_reports`, then one write job publishing them under ``out_dir``."""
-    stacked = compute_reports(spark, lines, n, groups, keys, group_types)
-    reports.publish_reports(stacked, out_dir, (*groups, "report"))
-    return stacked
-
-
 def full_report(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, out_dir: str | None = None) -> DataFrame:
     """All six reports over the whole extract: ``report, line_no, line``."""
     top_n = max(parse_top_n(n), 0)
@@ -264,14 +255,16 @@ def run_requests_batch(spark: SparkSession, tables_dir: str, out_dir: str | None
     run_files = files.join(F.broadcast(patterns), F.expr("file_name LIKE _like ESCAPE '\\\\'")).select("run_id", "file_name")
     run_files = run_files.checkpoint(eager=True)
     run_sets = _file_sets(run_files).join(done, "run_id").checkpoint(eager=True)
-    set_files = run_files.join(run_sets.select("run_id", "set_id"), "run_id").select("set_id", "file_name").distinct()
+    set_files = run_files.join(run_sets.select("run_id", "set_id"), "run_id").select("file_name", "set_id").distinct()
     keys = run_sets.groupBy("set_id").agg(F.max(F.greatest(F.col("top_n"), F.lit(0))).alias("top_n"))
-    tagged = lines.join(set_files, "file_name")
-    per_set = compute_reports(spark, tagged, None, ("set_id",), keys, "set_id bigint")
-    per_run = per_set.join(F.broadcast(run_sets.select("set_id", "run_id", "top_n")), "set_id").where(
-        (F.col("report") != "agents") | (F.col("line_no") <= F.greatest(F.col("top_n"), F.lit(0)))
-    ).select("run_id", "report", "line_no", "line")
-    reports.publish_reports(per_run, base, ("run_id", "report"))
+    owners = F.broadcast(run_sets.select("set_id", "run_id", "top_n"))
+
+    def per_run(per_set: DataFrame) -> DataFrame:
+        joined = per_set.join(owners, "set_id")
+        keep = (F.col("report") != "agents") | (F.col("line_no") <= F.greatest(F.col("top_n"), F.lit(0)))
+        return joined.where(keep).select("run_id", "report", "line_no", "line")
+
+    report_set(spark, lines, base, None, ("set_id",), keys, "set_id bigint", tags=set_files, expand=per_run)
     return status
 
 

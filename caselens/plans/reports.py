@@ -220,22 +220,25 @@ def publish_lines(lines: DataFrame, folder: str, version: str | None = None) ->
     return target
 
 
-def publish_reports(stacked: DataFrame, folder: str, by: Sequence[str] = ("report",)) -> str:
-    """Write every report of ``stacked`` in one job, one folder per ``by`` value.
+def publish_reports(stacked: DataFrame, folder: str, by: Sequence[str] = ("report",)) -> DataFrame:
+    """Publish report lines as a new version: a Parquet table, then text per ``by`` value.
 
-    Text goes to ``<folder>/text/version=<stamp>/<by>=<value>/...``: rows are
+    The lines are computed once, by the job writing
+    ``<folder>/table/version=<stamp>`` (Parquet, line numbers included). The
+    text reports are then written from that table to
+    ``<folder>/text/version=<stamp>/<by>=<value>/...``: rows are
     range-partitioned on ``(*by, line_no)`` and sorted within tasks, so each
     report folder's part files, read in name order, give its lines in order.
-    The same lines, with their numbers, go to ``<folder>/table/version=<stamp>``
-    as Parquet for readers that want rows. Returns the version stamp.
+    Returns the written table.
     """
     version = new_version()
     root = folder.rstrip("/")
+    stacked.write.mode("errorifexists").parquet(f"{root}/table/version={version}")
+    table = stacked.sparkSession.read.parquet(f"{root}/table/version={version}")
     keys = [F.col(c) for c in by]
-    ordered = stacked.repartitionByRange(*keys, F.col(LINE_NO)).sortWithinPartitions(*keys, F.col(LINE_NO))
+    ordered = table.repartitionByRange(*keys, F.col(LINE_NO)).sortWithinPartitions(*keys, F.col(LINE_NO))
     ordered.select(*by, "line").write.mode("errorifexists").partitionBy(*by).text(f"{root}/text/version={version}")
-    stacked.write.mode("errorifexists").parquet(f"{root}/table/version={version}")
-    return version
+    return table
 
 
 def current_reports(spark: SparkSession, folder: str) -> DataFrame | None:
