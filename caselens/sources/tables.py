@@ -27,9 +27,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that write reports or cut lineage put their files under it. When the
-    session names none (a local session), a fresh local folder is set as the
-    checkpoint folder, so the rest of the run uses it consistently.
+    Jobs that write reports or cut lineage put their files under it. A local
+    session that names none gets a fresh local folder, set as its checkpoint
+    folder so the rest of the run uses it consistently; a cluster session that
+    names none is an error, since a machine-local folder would not be shared.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -39,6 +40,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(
+            "set spark.checkpoint.dir to a folder on shared storage: jobs write reports, "
+            "checkpoints and streaming state there, and every executor must reach it"
+        )
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="caselens-checkpoints-"))
     return spark.sparkContext.getCheckpointDir()
 
