@@ -186,9 +186,8 @@ def full_report(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, ou
 
 # --------------------------------------------------------------- run requests
 
-# Most run requests broadcast to the file listing in one go; more are served
-# in chunks of this many, each chunk broadcast on its own.
-RUN_CHUNK = 10_000
+# Request tables up to this many rows are broadcast to the file listing.
+RUN_BROADCAST_ROWS = 100_000
 
 
 def _glob_to_like(glob: F.Column) -> F.Column:
@@ -197,12 +196,38 @@ def _glob_to_like(glob: F.Column) -> F.Column:
     return F.regexp_replace(escaped, r"\*", "%")
 
 
+def match_files(files: DataFrame, requests: DataFrame) -> DataFrame:
+    """Pairs of request and file where the request's glob matches the file name.
+
+    ``files`` has ``file_name`` (plus any columns, kept); ``requests`` has
+    ``run_id`` and ``input_glob``. No nested-loop join: every glob's literal
+    text before its first ``*`` is a prefix every match must start with, so
+    each file is keyed by its prefixes of the lengths those globs have (a
+    handful of lengths, at most one per distinct glob and never longer than
+    a file name), joined on (length, prefix), and only those candidates are
+    tested with LIKE.
+    """
+    globs = requests.select(
+        "run_id",
+        _glob_to_like(F.col("input_glob")).alias("_like"),
+        F.regexp_extract(F.col("input_glob"), r"^([^*]*)", 1).alias("_prefix"),
+    ).withColumn("_plen", F.length("_prefix"))
+    lengths = sorted(r[0] for r in globs.select("_plen").distinct().collect())
+    if not lengths:
+        return files.select(F.lit(None).cast("bigint").alias("run_id"), *files.columns).where(F.lit(False))
+    keyed = files.select(*files.columns, F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_plen"))
+    keyed = keyed.withColumn("_prefix", F.substring("file_name", 1, F.col("_plen")))
+    side = globs if globs.count() > RUN_BROADCAST_ROWS else F.broadcast(globs)
+    pairs = keyed.join(side, ["_plen", "_prefix"])
+    return pairs.where(F.expr("file_name LIKE _like ESCAPE '\\\\'")).select("run_id", *files.columns)
+
+
 def run_requests_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation and input size of every requested run.
 
     Columns: run_id, status (``bad_top_n``, ``no_input`` or ``done``), top_n,
     n_files, n_records. Files are summarised first (one row per file), then
-    matched against the broadcast request patterns.
+    matched against the request patterns (:func:`match_files`).
     """
     runs = read_table(spark, tables_dir, RUN_REQUESTS)
     lines = _lines(spark, tables_dir)
@@ -212,19 +237,10 @@ def run_requests_status(spark: SparkSession, tables_dir: str) -> DataFrame:
         "run_id",
         F.when(accepted, F.col("top_n").try_cast("int")).alias("top_n"),
         (accepted & F.col("top_n").try_cast("int").isNotNull()).alias("_accepted"),
-        _glob_to_like(F.col("input_glob")).alias("_like"),
     )
-    n_runs = checked.count()
-    parts = []
-    for lo in range(0, max(n_runs, 1), RUN_CHUNK):
-        chunk = checked.where(F.col("run_id").isNotNull()).orderBy("run_id").offset(lo).limit(RUN_CHUNK)
-        matched = files.join(F.broadcast(chunk.select("run_id", "_like")), F.expr("file_name LIKE _like ESCAPE '\\\\'"))
-        parts.append(matched.groupBy("run_id").agg(
-            F.count(F.lit(1)).cast("int").alias("n_files"), F.sum("_records").cast("long").alias("_records")
-        ))
-    per_run = parts[0]
-    for p in parts[1:]:
-        per_run = per_run.unionByName(p)
+    per_run = match_files(files, runs.select("run_id", "input_glob")).groupBy("run_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_files"), F.sum("_records").cast("long").alias("_records")
+    )
     joined = checked.join(per_run, "run_id", "left")
     n_files = F.coalesce(F.col("n_files"), F.lit(0))
     status = F.when(~F.col("_accepted"), "bad_top_n").when(n_files == 0, "no_input").otherwise("done")
@@ -260,11 +276,10 @@ def run_requests_batch(spark: SparkSession, tables_dir: str, out_dir: str | None
     done = status.where(F.col("status") == "done").select("run_id", "top_n")
     if done.isEmpty():
         return status
-    runs = read_table(spark, tables_dir, RUN_REQUESTS).select("run_id", _glob_to_like(F.col("input_glob")).alias("_like"))
-    patterns = runs.join(done.select("run_id"), "run_id")
+    requests = read_table(spark, tables_dir, RUN_REQUESTS).join(done.select("run_id"), "run_id")
     lines = _lines(spark, tables_dir)
     files = lines.select("file_name").distinct()
-    run_files = files.join(F.broadcast(patterns), F.expr("file_name LIKE _like ESCAPE '\\\\'")).select("run_id", "file_name")
+    run_files = match_files(files, requests.select("run_id", "input_glob"))
     run_files = run_files.checkpoint(eager=True)
     run_sets = _file_sets(run_files).join(done, "run_id").checkpoint(eager=True)
     set_files = run_files.join(run_sets.select("run_id", "set_id"), "run_id").select("file_name", "set_id").distinct()

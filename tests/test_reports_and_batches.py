@@ -136,3 +136,18 @@ def test_json_scan_keeps_one_row_per_non_blank_line(spark, sf_small):
     blank = lines.where(F.col("line_text").rlike(r"(?U)\A\s*\z")).count()
     assert scanned.count() == lines.count() - blank
     assert scanned.select("file_name", "line_no").distinct().count() == scanned.count()
+
+
+def test_glob_matching_equals_like_on_every_pair(spark):
+    # Made-up file names and patterns, including LIKE's own special characters.
+    names = ["planning_extract_20150101_00000.json", "planning_extract_20160101_00001.json", "a%b_c.json",
+             "axb_c.json", "x.json", "planning_extract_2015.json.bak"]
+    globs = ["planning_extract_2015*.json", "*.json", "a%b_*", "*", "planning_extract_*_00001.json", "nothing*",
+             "x.json", ""]
+    files = spark.createDataFrame([(n,) for n in names], "file_name string")
+    requests = spark.createDataFrame(list(enumerate(globs)), "run_id bigint, input_glob string")
+    got = sorted(tuple(r) for r in extracts.match_files(files, requests).collect())
+    import fnmatch
+
+    want = sorted((i, n) for i, g in enumerate(globs) for n in names if fnmatch.fnmatchcase(n, g.replace("[", "[[]")))
+    assert got == want
