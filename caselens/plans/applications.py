@@ -217,6 +217,55 @@ def latest_application_versions(spark: SparkSession, tables_dir: str, out_dir: s
     return publish_table(current, out_dir or job_dir(spark, "latest_application_versions"))
 
 
+# Decisions that grant permission, as the records spell them.
+APPROVALS = ("Approved", "Approved with Conditions")
+# The status of a decided application.
+DECIDED = "Decided"
+
+
+def decision_outcomes_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes per application type over the current version of every record.
+
+    Columns: APPLICATIONTYPE, n (current records), n_decided, n_approved,
+    n_refused and approval_rate (approved over decided; null when nothing is
+    decided). Re-delivered records count once, in their latest state.
+    """
+    current = versions.latest_versions(
+        _apps(spark, tables_dir).select("record_id", "loaded_at", "APPLICATIONTYPE", "STATUS", "DECISION")
+    )
+    decided = F.col("STATUS") == DECIDED
+    out = current.groupBy("APPLICATIONTYPE").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(decided).alias("n_decided"),
+        F.count_if(decided & F.col("DECISION").isin(*APPROVALS)).alias("n_approved"),
+        F.count_if(decided & (F.col("DECISION") == "Refused")).alias("n_refused"),
+    )
+    rate = F.when(F.col("n_decided") > 0, F.col("n_approved").cast("double") / F.col("n_decided").cast("double"))
+    return out.select("*", rate.alias("approval_rate")).orderBy("APPLICATIONTYPE")
+
+
+def received_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications per year received, over the current version of every record.
+
+    Columns: received_year (from a valid day/month/year RECEIVEDDATE; null
+    for records without one), n, n_decided and mean_days (mean consultation
+    length of the year's records that have one).
+    """
+    current = versions.latest_versions(
+        _apps(spark, tables_dir).select("record_id", "loaded_at", "RECEIVEDDATE", "STATUS", START, END)
+    )
+    staged = current.select(
+        F.year(dmy_date("RECEIVEDDATE")).cast("int").alias("received_year"),
+        (F.col("STATUS") == DECIDED).alias("_decided"),
+        durations.days_between(START, END).alias("_days"),
+    )
+    return staged.groupBy("received_year").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("_decided").alias("n_decided"),
+        F.avg("_days").alias("mean_days"),
+    ).orderBy("received_year")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what each job above returns, over a view
 # ``applications`` of the same table. Tests compare the jobs with these.
@@ -322,3 +371,21 @@ LATEST_APPLICATION_VERSIONS_SQL = (
     "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) "
     "AS rn FROM applications) WHERE rn = 1"
 )
+_CURRENT = (
+    "(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) AS rn "
+    "FROM applications) WHERE rn = 1)"
+)
+DECISION_OUTCOMES_BY_TYPE_SQL = (
+    "SELECT APPLICATIONTYPE, count(*) AS n, count(*) FILTER (STATUS = 'Decided') AS n_decided, "
+    "count(*) FILTER (STATUS = 'Decided' AND DECISION IN ('Approved', 'Approved with Conditions')) AS n_approved, "
+    "count(*) FILTER (STATUS = 'Decided' AND DECISION = 'Refused') AS n_refused, "
+    "CASE WHEN count(*) FILTER (STATUS = 'Decided') > 0 THEN "
+    "CAST(count(*) FILTER (STATUS = 'Decided' AND DECISION IN ('Approved', 'Approved with Conditions')) AS DOUBLE) "
+    "/ count(*) FILTER (STATUS = 'Decided') END AS approval_rate "
+    f"FROM {_CURRENT} GROUP BY APPLICATIONTYPE ORDER BY APPLICATIONTYPE"
+)
+RECEIVED_BY_YEAR_SQL = (
+    f"SELECT CAST(year({_duckdb_date('RECEIVEDDATE')}) AS INTEGER) AS received_year, count(*) AS n, "
+    f"count(*) FILTER (STATUS = 'Decided') AS n_decided, avg({_DAYS}) AS mean_days "
+    f"FROM {_CURRENT} GROUP BY 1 ORDER BY 1"
+)

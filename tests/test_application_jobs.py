@@ -31,6 +31,8 @@ CASES = [
     (jobs.duplicate_rows, jobs.DUPLICATE_ROWS_SQL, False),
     (jobs.field_fill_profile, jobs.FIELD_FILL_PROFILE_SQL, False),
     (jobs.latest_application_versions, jobs.LATEST_APPLICATION_VERSIONS_SQL, False),
+    (jobs.decision_outcomes_by_type, jobs.DECISION_OUTCOMES_BY_TYPE_SQL, True),
+    (jobs.received_by_year, jobs.RECEIVED_BY_YEAR_SQL, False),
 ]
 
 
