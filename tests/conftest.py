@@ -47,15 +47,26 @@ def sf_small() -> str:
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf_small):
+def duck_views(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf_small, t)}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf_small):
+    return duck_views(sf_small)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request):
+    """A tables folder and DuckDB views over it: the regular and the odd tables."""
+    folder = data_dir(request.param)
+    return folder, duck_views(folder)
+
+
 def _norm(v):
     if isinstance(v, float):
         return round(v, 9) if not math.isnan(v) else "nan"

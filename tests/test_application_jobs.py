@@ -37,5 +37,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, duck, sf_small, job, sql, ordered):
-    assert_same_rows(spark_rows(job(spark, sf_small)), duck_rows(duck, sql), ordered)
+def test_job_matches_reference_sql(spark, tables, job, sql, ordered):
+    folder, duck = tables
+    assert_same_rows(spark_rows(job(spark, folder)), duck_rows(duck, sql), ordered)
