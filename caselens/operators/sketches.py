@@ -1,8 +1,9 @@
 """Bounded-memory estimates: distinct counts and heavy hitters.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``): each task
-  keeps a fixed-size register array, merged in one final step. Repeated rows
-  cannot change the estimate.
+* Distinct counts use HyperLogLog sketches (``hll_sketch_agg``): each task
+  keeps a fixed-size sketch (2^14 registers by default, about 0.8% relative
+  standard error), merged in one final step. Repeated rows cannot change the
+  estimate, and stored sketches can be merged later (``hll_union_agg``).
 * Heavy hitters use Misra-Gries summaries: every task keeps at most
   ``capacity`` counters over its own rows (vectorised with pandas inside
   ``mapInPandas``) and emits them; the summaries are then added up by a
@@ -24,17 +25,21 @@ from caselens.operators.profile import COUNT, non_empty
 from caselens.operators.words import WORD, word_tokens
 
 
-def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:
-    """One row: the estimated number of distinct non-missing values of ``col``.
+# log2 of the number of HyperLogLog registers: 14 gives about 0.8% relative
+# standard error, so a 5% bound holds with a wide margin.
+HLL_LG_K = 14
 
-    ``rsd`` is the relative standard deviation of the estimate.
-    """
-    return non_empty(df.select(col), col).agg(F.approx_count_distinct(col, rsd).cast("double").alias("_n"))
+
+def approx_distinct(df: DataFrame, col: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """One row: the estimated number of distinct non-missing values of ``col``."""
+    sketch = F.hll_sketch_agg(F.col(col), lg_k)
+    return non_empty(df.select(col), col).agg(F.hll_sketch_estimate(sketch).cast("double").alias("_n"))
 
 
-def approx_distinct_words(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_words(df: DataFrame, col: str, lg_k: int = HLL_LG_K) -> DataFrame:
     """One row: the estimated vocabulary size of the words of ``col``."""
-    return word_tokens(df, col).agg(F.approx_count_distinct(WORD, rsd).cast("double").alias("_n"))
+    sketch = F.hll_sketch_agg(F.col(WORD), lg_k)
+    return word_tokens(df, col).agg(F.hll_sketch_estimate(sketch).cast("double").alias("_n"))
 
 
 def capacity_for(relative_error: float) -> int:

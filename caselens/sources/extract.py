@@ -84,7 +84,7 @@ def count_lines_by_file(lines: DataFrame, text: str = LINE_TEXT) -> DataFrame:
     per file it saw.
     """
     blank = is_blank(F.col(text))
-    flagged = lines.select(
+    flagged = spread(lines).select(
         "file_name",
         blank.alias("_blank"),
         F.when(~blank, ~is_json_object(F.col(text))).alias("_corrupt"),
