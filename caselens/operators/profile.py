@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caselens.functions.dates import is_present
-from caselens.functions.text import BLANK_SHAPE
+from caselens.functions.text import BLANK_SHAPE, is_blank_not_empty
 
 COUNT = "n"
 
@@ -84,10 +84,6 @@ def top_values(df: DataFrame, col: str, n: int) -> DataFrame:
     return value_counts(df, col).limit(max(int(n), 0))
 
 
-def _is_blank_value(c: Column) -> Column:
-    return (c != "") & c.rlike(BLANK_SHAPE)
-
-
 def field_fill_profile(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per field: nulls, empty strings, white-space-only texts and other values.
 
@@ -102,7 +98,7 @@ def field_fill_profile(df: DataFrame, fields: Sequence[str]) -> DataFrame:
         aggs += [
             F.count_if(c.isNull()).alias(f"_null{i}"),
             F.count_if(c == "").alias(f"_empty{i}"),
-            F.count_if(_is_blank_value(c)).alias(f"_blank{i}"),
+            F.count_if(is_blank_not_empty(c)).alias(f"_blank{i}"),
             F.count_if(is_present(c) & ~c.rlike(BLANK_SHAPE)).alias(f"_value{i}"),
         ]
     wide = df.select(*fields).agg(*aggs)

@@ -50,3 +50,17 @@ def test_transform_date_runs_without_python(spark, sf_small, capsys):
     plan = capsys.readouterr().out
     assert "transformDate" not in plan or "Python" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_column_function_equals_sql_function(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from caselens.functions.dates import iso_date_text
+
+    apps = spark.read.parquet(f"{sf_small}/applications.parquet")
+    jobs.register_functions(spark)
+    both = apps.select(
+        iso_date_text("PUBLICCONSULTATIONSTARTDATE").alias("a"),
+        F.expr("transformDate(PUBLICCONSULTATIONSTARTDATE)").alias("b"),
+    )
+    assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
