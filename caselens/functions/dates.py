@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 # Shape of a day/month/year text: day and month of one or two digits, a
 # four-digit year, nothing before or after. ``\z`` (not ``$``) so that a
-# trailing line break does not slip through.
-DMY_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+# trailing line break does not slip through. Year 0000 is excluded: the civil
+# calendar has no year 0 (and Python clients cannot hold such a date).
+DMY_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 # Parse pattern; single letters accept both padded and unpadded day and month.
 DMY_PATTERN = "d/M/yyyy"
@@ -28,6 +29,14 @@ DMY_SHAPE_DUCKDB = "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
 DMY_PATTERN_DUCKDB = "%d/%m/%Y"
 
 
+def duckdb_dmy_date(col: str) -> str:
+    """The same rule as DuckDB SQL, for the reference SQL that tests compare with."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, '{DMY_SHAPE_DUCKDB}') AND NOT ends_with({col}, '/0000') "
+        f"THEN CAST(try_strptime({col}, '{DMY_PATTERN_DUCKDB}') AS DATE) END"
+    )
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

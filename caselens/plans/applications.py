@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselens.functions.dates import dmy_date
+from caselens.functions.dates import dmy_date, duckdb_dmy_date
 from caselens.operators import durations, profile, sketches, versions, words
 from caselens.sources.tables import APPLICATIONS, read_table
 
@@ -272,10 +272,7 @@ def received_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # A day/month/year text parsed to a date in DuckDB, null when it is no date.
 def _duckdb_date(col: str) -> str:
-    return (
-        f"CASE WHEN regexp_full_match({col}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
-        f"THEN CAST(try_strptime({col}, '%d/%m/%Y') AS DATE) END"
-    )
+    return duckdb_dmy_date(col)
 
 
 _START_DATE = _duckdb_date(START)

@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caselens.functions.dates import duckdb_dmy_date
 from caselens.functions.json_lines import RECORD_FIELDS, RECORD_ID_FIELD, field_long, field_text
 from caselens.functions.text import is_blank
 from caselens.operators import versions
@@ -372,13 +373,9 @@ WORD_COUNT_REPORT_SQL = (
     f"'[' || n || ']' || chr(9) || word AS line FROM (SELECT word, count(*) AS n FROM ({_EXTRACT_WORDS}) "
     "GROUP BY word) ORDER BY line_no"
 )
-_DATE = (
-    "CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
-    "THEN CAST(try_strptime({c}, '%d/%m/%Y') AS DATE) END"
-)
 _EXTRACT_DAYS = (
-    f"SELECT date_diff('day', {_DATE.format(c='PUBLICCONSULTATIONSTARTDATE')}, "
-    f"{_DATE.format(c='PUBLICCONSULTATIONENDDATE')}) AS days FROM {_RECORDS}"
+    f"SELECT date_diff('day', {duckdb_dmy_date('PUBLICCONSULTATIONSTARTDATE')}, "
+    f"{duckdb_dmy_date('PUBLICCONSULTATIONENDDATE')}) AS days FROM {_RECORDS}"
 )
 # Six decimals rounded half away from zero, by exact integer arithmetic.
 MEAN_DURATION_REPORT_SQL = (

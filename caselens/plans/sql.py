@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caselens.functions.dates import DMY_PATTERN, DMY_SHAPE
+from caselens.functions.dates import DMY_PATTERN, DMY_SHAPE, duckdb_dmy_date
 from caselens.sources.tables import APPLICATIONS, read_table
 
 VIEW = "publiccons"
@@ -86,17 +86,17 @@ def sql_average_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the three jobs, over a view ``applications``.
-_DUCK_ISO = (
-    "strftime(CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
-    "THEN try_strptime({c}, '%d/%m/%Y') END, '%Y-%m-%d')"
-)
+def _duck_iso(col: str) -> str:
+    return f"strftime({duckdb_dmy_date(col)}, '%Y-%m-%d')"
+
+
 _DUCK_DAYS = (
-    f"date_diff('day', CAST({_DUCK_ISO.format(c='PUBLICCONSULTATIONSTARTDATE')} AS DATE), "
-    f"CAST({_DUCK_ISO.format(c='PUBLICCONSULTATIONENDDATE')} AS DATE))"
+    f"date_diff('day', CAST({_duck_iso('PUBLICCONSULTATIONSTARTDATE')} AS DATE), "
+    f"CAST({_duck_iso('PUBLICCONSULTATIONENDDATE')} AS DATE))"
 )
 SQL_CONSULTATION_DATES_SQL = (
-    f"SELECT record_id, loaded_at, {_DUCK_ISO.format(c='PUBLICCONSULTATIONSTARTDATE')} AS start_iso, "
-    f"{_DUCK_ISO.format(c='PUBLICCONSULTATIONENDDATE')} AS end_iso FROM applications"
+    f"SELECT record_id, loaded_at, {_duck_iso('PUBLICCONSULTATIONSTARTDATE')} AS start_iso, "
+    f"{_duck_iso('PUBLICCONSULTATIONENDDATE')} AS end_iso FROM applications"
 )
 SQL_DURATIONS_SQL = (
     f"SELECT record_id, CAST({_DUCK_DAYS} AS INTEGER) AS days FROM applications "

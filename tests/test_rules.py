@@ -259,3 +259,38 @@ def test_one_pass_words_equal_split_and_filter(spark):
         assert [r["w"] for r in one_pass] == [r["w"] for r in split]
 
     check()
+
+
+def test_date_rule_matches_python_calendar(spark):
+    import re
+    from datetime import date
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from caselens.functions.dates import dmy_date
+
+    part = st.text(st.sampled_from("0123456789"), min_size=1, max_size=3)
+    year = st.text(st.sampled_from("0123456789"), min_size=3, max_size=5)
+    shaped = st.builds(lambda d, m, y: f"{d}/{m}/{y}", part, part, year)
+    noise = st.text(st.sampled_from("0123456789/ -:x"), max_size=12)
+    texts = st.lists(shaped | noise | st.sampled_from(["29/02/2016", "29/02/1900", "29/02/2000", "31/12/9999",
+                                                       "01/01/0000", "01/01/0001", "1/1/1582"]), min_size=1, max_size=40)
+
+    def expected(t):
+        m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", t)
+        if not m:
+            return None
+        try:
+            return date(int(m.group(3)), int(m.group(2)), int(m.group(1)))
+        except ValueError:
+            return None
+
+    @settings(max_examples=10, deadline=None)
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "t string")
+        got = [r["d"] for r in df.select(dmy_date("t").alias("d")).collect()]
+        assert got == [expected(v) for v in values]
+
+    check()
