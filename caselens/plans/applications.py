@@ -29,8 +29,8 @@ END = durations.END
 ANALYSED_FIELDS = (OFFICER, AGENT, TEXT, START, END)
 
 
-def _apps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, APPLICATIONS)
+def _apps(spark: SparkSession, tables_dir: str, heavy: bool = False) -> DataFrame:
+    return read_table(spark, tables_dir, APPLICATIONS, heavy)
 
 
 def record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,22 +70,22 @@ def non_empty_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every case-text word, most frequent first: ``word, n``."""
-    return words.word_counts(_apps(spark, tables_dir), TEXT)
+    return words.word_counts(_apps(spark, tables_dir, heavy=True), TEXT)
 
 
 def top_words(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most frequent case-text words: ``word, n``."""
-    return words.top_words(_apps(spark, tables_dir), TEXT, n)
+    return words.top_words(_apps(spark, tables_dir, heavy=True), TEXT, n)
 
 
 def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every word occurrence with its row: ``record_id, loaded_at, word``."""
-    return words.word_tokens(_apps(spark, tables_dir), TEXT, keep=ROW_ID)
+    return words.word_tokens(_apps(spark, tables_dir, heavy=True), TEXT, keep=ROW_ID)
 
 
 def word_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per word, rows using it and total occurrences: ``word, n_records, n``."""
-    return words.word_record_counts(_apps(spark, tables_dir), TEXT)
+    return words.word_record_counts(_apps(spark, tables_dir, heavy=True), TEXT)
 
 
 def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,7 +191,7 @@ def approx_distinct_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated vocabulary size of the case texts: ``n_words``."""
-    return sketches.approx_distinct_words(_apps(spark, tables_dir), TEXT).withColumnRenamed("_n", "n_words")
+    return sketches.approx_distinct_words(_apps(spark, tables_dir, heavy=True), TEXT).withColumnRenamed("_n", "n_words")
 
 
 def approx_top_agents(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -201,7 +201,7 @@ def approx_top_agents(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
 
 def approx_top_words(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """Most frequent words from bounded-size summaries: ``word, n``."""
-    return sketches.approx_top_words(_apps(spark, tables_dir), TEXT, n)
+    return sketches.approx_top_words(_apps(spark, tables_dir, heavy=True), TEXT, n)
 
 
 def latest_application_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -52,7 +52,8 @@ def parse_top_n(text: str | int) -> int:
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, APPLICATION_LINES)
+    # Every job here parses JSON per line, the CPU-heavy part of the work.
+    return read_table(spark, tables_dir, APPLICATION_LINES, heavy=True)
 
 
 def json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

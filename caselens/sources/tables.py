@@ -19,9 +19,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table; later projections and filters prune the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, heavy: bool = False) -> DataFrame:
+    """Read one Parquet table; later projections and filters prune the scan.
+
+    ``heavy=True`` marks a read whose rows get CPU-heavy per-row work (text
+    tokenising, JSON parsing): see :func:`spread`.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if heavy else df
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -66,7 +71,9 @@ def spread(df: DataFrame) -> DataFrame:
     (one Parquet row group is one split). Then the rows are redistributed
     round-robin over ``defaultParallelism`` partitions before the heavy
     projection; a large input already has more splits than slots and passes
-    through unchanged, without a shuffle.
+    through unchanged, without a shuffle. Meant for a DataFrame straight from
+    a scan: counting its partitions only lists its input splits, it does not
+    run a job.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming or df.rdd.getNumPartitions() >= slots:
