@@ -152,7 +152,7 @@ def written_officer_report(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def report_set(spark: SparkSession, lines: DataFrame, out_dir: str, n: int | None = None,
                groups: tuple[str, ...] = (), keys: DataFrame | None = None, group_types: str = "",
-               tags: DataFrame | None = None, expand=None) -> DataFrame:
+               tags: DataFrame | None = None, expand=None, persist_input: bool = True) -> DataFrame:
     """The six reports over ``lines`` (per set when ``groups`` is given), published under ``out_dir``.
 
     The input is read and parsed once: the parsed lines are persisted -- when
@@ -163,6 +163,10 @@ def report_set(spark: SparkSession, lines: DataFrame, out_dir: str, n: int | Non
     example one copy per run of a set). One job writes the lines as a Parquet
     table and the text reports are written from that table; the written table
     is returned.
+
+    ``persist_input=False`` skips the persisted copy: each analysis then
+    re-reads and re-parses its input, which is cheaper than spilling a parsed
+    copy when the input is far larger than the cluster's memory and disk.
     """
     cols = [extract.LINE_TEXT] if tags is not None else [*groups, extract.LINE_TEXT]
     if tags is not None:
@@ -170,20 +174,24 @@ def report_set(spark: SparkSession, lines: DataFrame, out_dir: str, n: int | Non
     parsed = extract.parsed_lines(lines.select(*cols)).select(*cols[:-1], "is_corrupt", "_parsed")
     if tags is not None:
         parsed = parsed.join(tags, "file_name").select(*groups, "is_corrupt", "_parsed")
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    if persist_input:
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stacked = reports.all_reports(spark, parsed, _records(parsed, groups), n, groups, keys, group_types)
         published = expand(stacked) if expand is not None else stacked
         by = [c for c in published.columns if c not in ("line_no", "line")]
         return reports.publish_reports(published, out_dir, by)
     finally:
-        parsed.unpersist()
+        if persist_input:
+            parsed.unpersist()
 
 
-def full_report(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, out_dir: str | None = None) -> DataFrame:
+def full_report(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, out_dir: str | None = None,
+                persist_input: bool = True) -> DataFrame:
     """All six reports over the whole extract: ``report, line_no, line``."""
     top_n = max(parse_top_n(n), 0)
-    return report_set(spark, _lines(spark, tables_dir), out_dir or job_dir(spark, "full_report"), top_n)
+    folder = out_dir or job_dir(spark, "full_report")
+    return report_set(spark, _lines(spark, tables_dir), folder, top_n, persist_input=persist_input)
 
 
 # --------------------------------------------------------------- run requests

@@ -151,3 +151,9 @@ def test_glob_matching_equals_like_on_every_pair(spark):
 
     want = sorted((i, n) for i, g in enumerate(globs) for n in names if fnmatch.fnmatchcase(n, g.replace("[", "[[]")))
     assert got == want
+
+
+def test_full_report_without_a_persisted_copy_is_the_same(spark, sf_small, tmp_path):
+    cached = extracts.full_report(spark, sf_small, out_dir=str(tmp_path / "a"))
+    reread = extracts.full_report(spark, sf_small, out_dir=str(tmp_path / "b"), persist_input=False)
+    assert sorted(map(tuple, cached.collect())) == sorted(map(tuple, reread.collect()))
