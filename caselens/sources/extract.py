@@ -53,6 +53,17 @@ def parsed_lines(lines: DataFrame, text: str = LINE_TEXT) -> DataFrame:
     )
 
 
+def records_of(parsed: DataFrame, keys: tuple[str, ...] = LINE_KEYS) -> DataFrame:
+    """Records from :func:`parsed_lines` output: keys, ``is_corrupt``, RECORDID and the fields."""
+    v = F.col(_PARSED)
+    return parsed.select(
+        *keys,
+        "is_corrupt",
+        field_long(v, RECORD_ID_FIELD).alias(RECORD_ID_FIELD),
+        *[field_text(v, name).alias(name) for name in RECORD_FIELDS],
+    )
+
+
 def scan_lines(lines: DataFrame, keys: tuple[str, ...] = LINE_KEYS, text: str = LINE_TEXT) -> DataFrame:
     """One record per non-blank line, keyed by ``keys``, fields from its JSON object.
 
@@ -61,19 +72,17 @@ def scan_lines(lines: DataFrame, keys: tuple[str, ...] = LINE_KEYS, text: str =
     other JSON values as JSON text, absent keys and nulls as null. Corrupt
     lines have every field null.
     """
-    parsed = parsed_lines(lines.select(*keys, text), text)
-    v = F.col(_PARSED)
-    return parsed.select(
-        *keys,
-        "is_corrupt",
-        field_long(v, RECORD_ID_FIELD).alias(RECORD_ID_FIELD),
-        *[field_text(v, name).alias(name) for name in RECORD_FIELDS],
-    )
+    return records_of(parsed_lines(lines.select(*keys, text), text), keys)
 
 
 def corrupt_lines(lines: DataFrame, keys: tuple[str, ...] = LINE_KEYS, text: str = LINE_TEXT) -> DataFrame:
     """The non-blank lines that are not exactly one JSON object, unchanged."""
-    return parsed_lines(lines.select(*keys, text), text).where("is_corrupt").select(*keys, text)
+    return quarantine_of(parsed_lines(lines.select(*keys, text), text), keys, text)
+
+
+def quarantine_of(parsed: DataFrame, keys: tuple[str, ...] = LINE_KEYS, text: str = LINE_TEXT) -> DataFrame:
+    """The corrupt lines of :func:`parsed_lines` output, unchanged."""
+    return parsed.where("is_corrupt").select(*keys, text)
 
 
 def count_lines_by_file(lines: DataFrame, text: str = LINE_TEXT) -> DataFrame:

@@ -19,12 +19,13 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselens.operators.versions import extract_candidates, upsert_records
+from caselens.operators.versions import candidates_of, extract_candidates, upsert_records
 from caselens.plans.tables import current_table, publish_table
-from caselens.sources.extract import corrupt_lines
+from caselens.sources.extract import LINE_KEYS, LINE_TEXT, parsed_lines, quarantine_of, records_of
 from caselens.sources.tables import APPLICATION_LINES, job_dir
 from caselens.streaming.running import table_stream
 
@@ -35,11 +36,16 @@ def upsert_lines(lines: DataFrame, table_dir: str, quarantine_dir: str, checkpoi
     spark = lines.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        corrupt_lines(batch).write.mode("errorifexists").parquet(
-            f"{quarantine_dir.rstrip('/')}/batch={batch_id:020d}/attempt={uuid.uuid4().hex}"
-        )
-        current = current_table(spark, table_dir)
-        publish_table(upsert_records(current, extract_candidates(batch)), table_dir)
+        # Parse the batch once; the quarantine and the merge both read it.
+        parsed = parsed_lines(batch.select(*LINE_KEYS, LINE_TEXT)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            quarantine_of(parsed).write.mode("errorifexists").parquet(
+                f"{quarantine_dir.rstrip('/')}/batch={batch_id:020d}/attempt={uuid.uuid4().hex}"
+            )
+            current = current_table(spark, table_dir)
+            publish_table(upsert_records(current, candidates_of(records_of(parsed))), table_dir)
+        finally:
+            parsed.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
     if run_until_caught_up:
