@@ -27,10 +27,13 @@ LINE_NO = "line_no"
 BROADCAST_ROWS = 1_000_000
 
 
-def number_rows(df: DataFrame, order: list[Column], groups: Sequence[str] = ()) -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column], groups: Sequence[str] = (),
+                max_groups: int | None = None) -> DataFrame:
     """``df`` plus ``line_no`` (int, from 1 within each group) following ``order``.
 
-    Rows with equal ``order`` keep an arbitrary but fixed order.
+    Rows with equal ``order`` keep an arbitrary but fixed order. ``max_groups``
+    may state an upper bound on the number of groups, which bounds the offset
+    table without counting it.
     """
     shared_dir(df.sparkSession)
     group_cols = [F.col(g) for g in groups]
@@ -50,7 +53,12 @@ def number_rows(df: DataFrame, order: list[Column], groups: Sequence[str] = ())
     offsets = bounds.select(
         "_pid", *groups, "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
-    bounded = not groups or bounds.count() <= BROADCAST_ROWS
+    if not groups:
+        bounded = True
+    elif max_groups is not None and sorted_df.rdd.getNumPartitions() * max_groups <= BROADCAST_ROWS:
+        bounded = True
+    else:
+        bounded = bounds.count() <= BROADCAST_ROWS
     numbered = sorted_df.join(F.broadcast(offsets) if bounded else offsets, ["_pid", *groups])
     line_no = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
     return numbered.select(*[F.col(c) for c in df.columns], line_no.cast("int").alias(LINE_NO))

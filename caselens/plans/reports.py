@@ -53,9 +53,9 @@ END = "PUBLICCONSULTATIONENDDATE"
 COUNTED_LINE = "[%d]\t%s"
 
 
-def officer_lines(officers: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def officer_lines(officers: DataFrame, groups: Sequence[str] = (), max_groups: int | None = None) -> DataFrame:
     """Report lines from distinct officer values (column ``CASEOFFICER``)."""
-    numbered = number_rows(officers.select(*groups, OFFICER), [F.col(OFFICER).asc()], groups)
+    numbered = number_rows(officers.select(*groups, OFFICER), [F.col(OFFICER).asc()], groups, max_groups)
     return numbered.select(*groups, LINE_NO, F.col(OFFICER).alias("line"))
 
 
@@ -69,9 +69,9 @@ def top_agent_lines(counts: DataFrame, n: int) -> DataFrame:
     )
 
 
-def word_lines(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def word_lines(counts: DataFrame, groups: Sequence[str] = (), max_groups: int | None = None) -> DataFrame:
     """Report lines from per-word counts (``word, n``), most frequent first."""
-    numbered = number_rows(counts, [F.col(COUNT).desc(), F.col(WORD).asc()], groups)
+    numbered = number_rows(counts, [F.col(COUNT).desc(), F.col(WORD).asc()], groups, max_groups)
     return numbered.select(*groups, LINE_NO, F.format_string(COUNTED_LINE, F.col(COUNT), F.col(WORD)).alias("line"))
 
 
@@ -86,13 +86,13 @@ def count_report(records: DataFrame, groups: Sequence[str] = (), keys: DataFrame
     )
 
 
-def officer_report(records: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def officer_report(records: DataFrame, groups: Sequence[str] = (), max_groups: int | None = None) -> DataFrame:
     """One line per distinct case officer, in code-point order."""
-    return officer_lines(non_empty(records.select(*groups, OFFICER), OFFICER).distinct(), groups)
+    return officer_lines(non_empty(records.select(*groups, OFFICER), OFFICER).distinct(), groups, max_groups)
 
 
 def top_agents_report(records: DataFrame, n: int | None, groups: Sequence[str] = (),
-                      keys: DataFrame | None = None) -> DataFrame:
+                      keys: DataFrame | None = None, max_groups: int | None = None) -> DataFrame:
     """``[count]<TAB>agent`` lines for the top agents, ranked from 1.
 
     With one record set, at most ``n`` rows reach the numbering step (the
@@ -105,17 +105,17 @@ def top_agents_report(records: DataFrame, n: int | None, groups: Sequence[str] =
     counts = non_empty(records.select(*groups, AGENT), AGENT).groupBy(*groups, AGENT).agg(
         F.count(F.lit(1)).alias(COUNT)
     )
-    numbered = number_rows(counts, [F.col(COUNT).desc(), F.col(AGENT).asc()], groups)
+    numbered = number_rows(counts, [F.col(COUNT).desc(), F.col(AGENT).asc()], groups, max_groups)
     cut = numbered.join(F.broadcast(keys.select(*groups, "top_n")), list(groups))
     return cut.where(F.col(LINE_NO) <= F.greatest(F.col("top_n"), F.lit(0))).select(
         *groups, LINE_NO, F.format_string(COUNTED_LINE, F.col(COUNT), F.col(AGENT)).alias("line")
     )
 
 
-def word_count_report(records: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def word_count_report(records: DataFrame, groups: Sequence[str] = (), max_groups: int | None = None) -> DataFrame:
     """``[count]<TAB>word`` for every word, by count descending then word."""
     counts = word_tokens(records, TEXT, keep=groups).groupBy(*groups, WORD).agg(F.count(F.lit(1)).alias(COUNT))
-    return word_lines(counts, groups)
+    return word_lines(counts, groups, max_groups)
 
 
 def mean_line(mean: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -180,16 +180,18 @@ def all_reports(spark: SparkSession, parsed: DataFrame, records: DataFrame, n: i
     shapes = grouped_shapes(parsed, groups)
     if not groups and not shapes:
         shapes = {(): (None, False)}
+    known: set = set()
     if groups:
         known = {tuple(r[g] for g in groups) for r in keys.select(*groups).collect()}
         for key in known - set(shapes):
             shapes[key] = (None, False)
+    bound = len(known) or None
     parts = {
         "schema": schema_report(spark, shapes, groups, group_types),
         "count": count_report(records, groups, keys),
-        "officers": officer_report(records, groups),
-        "agents": top_agents_report(records, n, groups, keys),
-        "words": word_count_report(records, groups),
+        "officers": officer_report(records, groups, bound),
+        "agents": top_agents_report(records, n, groups, keys, bound),
+        "words": word_count_report(records, groups, bound),
         "mean": mean_report(records, groups, keys),
     }
     frames = [
