@@ -294,3 +294,16 @@ def test_date_rule_matches_python_calendar(spark):
         assert got == [expected(v) for v in values]
 
     check()
+
+
+def test_repartitioning_changes_nothing(spark, clean, dirty):
+    df = clean.unionByName(dirty)
+    spread_out = df.repartition(7)
+    for op in (
+        lambda d: words.word_counts(d, "CASETEXT"),
+        lambda d: profile.value_counts(d, "AGENT"),
+        lambda d: profile.distinct_values(d, "CASEOFFICER"),
+        lambda d: durations.mean_duration(d),
+        lambda d: durations.duration_histogram(d),
+    ):
+        assert op(df).collect() == op(spread_out).collect()
