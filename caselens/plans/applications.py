@@ -386,3 +386,8 @@ RECEIVED_BY_YEAR_SQL = (
     f"count(*) FILTER (STATUS = 'Decided') AS n_decided, avg({_DAYS}) AS mean_days "
     f"FROM {_CURRENT} GROUP BY 1 ORDER BY 1"
 )
+_ANY_MALFORMED = (
+    f"EXISTS (SELECT 1 FROM applications WHERE ({START} <> '' AND {_START_DATE} IS NULL) "
+    f"OR ({END} <> '' AND {_END_DATE} IS NULL))"
+)
+STRICT_MEAN_DURATION_SQL = f"SELECT * FROM ({MEAN_DURATION_SQL}) WHERE NOT {_ANY_MALFORMED}"

@@ -403,3 +403,19 @@ EXTRACT_UPSERT_SQL = (
     f"AS extract_date FROM {_RECORDS}) WHERE NOT is_corrupt AND RECORDID IS NOT NULL AND extract_date IS NOT NULL"
     ") WHERE rn = 1"
 )
+RUN_REQUESTS_STATUS_SQL = r"""
+WITH files AS (
+  SELECT file_name, count(*) FILTER (NOT regexp_full_match(line_text, '\s*')) AS recs
+  FROM application_lines GROUP BY file_name),
+runs AS (
+  SELECT run_id,
+         CASE WHEN regexp_full_match(top_n, '[+-]?[0-9]+') THEN TRY_CAST(top_n AS INTEGER) END AS n_ok,
+         replace(replace(replace(replace(input_glob, '\', '\\'), '%', '\%'), '_', '\_'), '*', '%') AS pat
+  FROM run_requests)
+SELECT run_id,
+       CASE WHEN n_ok IS NULL THEN 'bad_top_n' WHEN count(f.file_name) = 0 THEN 'no_input' ELSE 'done' END AS status,
+       n_ok AS top_n, CAST(count(f.file_name) AS INTEGER) AS n_files,
+       CASE WHEN n_ok IS NOT NULL AND count(f.file_name) > 0 THEN CAST(sum(recs) AS BIGINT) END AS n_records
+FROM runs LEFT JOIN files f ON f.file_name LIKE pat ESCAPE '\'
+GROUP BY run_id, n_ok
+"""

@@ -32,6 +32,7 @@ CASES = [
     (jobs.field_fill_profile, jobs.FIELD_FILL_PROFILE_SQL, False),
     (jobs.latest_application_versions, jobs.LATEST_APPLICATION_VERSIONS_SQL, False),
     (jobs.decision_outcomes_by_type, jobs.DECISION_OUTCOMES_BY_TYPE_SQL, True),
+    (jobs.strict_mean_duration, jobs.STRICT_MEAN_DURATION_SQL, False),
     (jobs.received_by_year, jobs.RECEIVED_BY_YEAR_SQL, False),
 ]
 
@@ -40,3 +41,17 @@ CASES = [
 def test_job_matches_reference_sql(spark, tables, job, sql, ordered):
     folder, duck = tables
     assert_same_rows(spark_rows(job(spark, folder)), duck_rows(duck, sql), ordered)
+
+
+def test_strict_mean_answers_when_every_date_is_valid(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from caselens.functions.dates import is_invalid_date_text
+
+    apps = spark.read.parquet(f"{sf_small}/applications.parquet")
+    cleaned = apps.where(~is_invalid_date_text(F.col(jobs.START)) & ~is_invalid_date_text(F.col(jobs.END)))
+    cleaned.write.parquet(str(tmp_path / "applications.parquet"))
+    strict = jobs.strict_mean_duration(spark, str(tmp_path)).collect()
+    assert strict == jobs.mean_duration(spark, str(tmp_path)).collect() and len(strict) == 1
+    with pytest.raises(jobs.MalformedDateError):
+        jobs.strict_mean_duration(spark, sf_small, raise_on_error=True)

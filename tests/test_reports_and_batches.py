@@ -14,27 +14,9 @@ from caselens.plans import extracts, reports, tables
 from caselens.sources import extract
 from conftest import assert_same_rows, duck_rows, spark_rows
 
-RUN_STATUS_SQL = r"""
-WITH files AS (
-  SELECT file_name, count(*) FILTER (NOT regexp_full_match(line_text, '\s*')) AS recs
-  FROM application_lines GROUP BY file_name),
-runs AS (
-  SELECT run_id,
-         CASE WHEN regexp_full_match(top_n, '[+-]?[0-9]+') THEN TRY_CAST(top_n AS INTEGER) END AS n_ok,
-         replace(replace(replace(replace(input_glob, '\', '\\'), '%', '\%'), '_', '\_'), '*', '%') AS pat
-  FROM run_requests)
-SELECT run_id,
-       CASE WHEN n_ok IS NULL THEN 'bad_top_n' WHEN count(f.file_name) = 0 THEN 'no_input' ELSE 'done' END,
-       n_ok, CAST(count(f.file_name) AS INTEGER),
-       CASE WHEN n_ok IS NOT NULL AND count(f.file_name) > 0 THEN CAST(sum(recs) AS BIGINT) END
-FROM runs LEFT JOIN files f ON f.file_name LIKE pat ESCAPE '\'
-GROUP BY run_id, n_ok
-"""
-
-
 def test_run_status_matches_reference_sql(spark, duck, sf_small):
     got = spark_rows(extracts.run_requests_status(spark, sf_small))
-    assert_same_rows(got, duck_rows(duck, RUN_STATUS_SQL))
+    assert_same_rows(got, duck_rows(duck, extracts.RUN_REQUESTS_STATUS_SQL))
 
 
 def test_full_report_equals_the_single_reports(spark, sf_small):
