@@ -7,8 +7,8 @@ per-line projection; the report analyses then run as ordinary aggregates.
 
 Jobs that deliver text reports publish them as new versions under a folder of
 the session's shared checkpoint folder (or ``out_dir``) and return the report
-lines, cut from their lineage by ``checkpoint()`` so that reading the result
-does not recompute the analyses.
+lines from a materialised copy (a checkpoint or the published table), so that
+reading the result does not recompute the analyses.
 """
 
 from __future__ import annotations

@@ -19,10 +19,11 @@ set of grouped aggregates rather than one pipeline per set: every analysis
 groups by the set key as well, and line numbers are assigned per set by a
 distributed numbering (:mod:`caselens.operators.ordering`).
 
-Writing never deletes earlier output: each write publishes a new version
-folder ``<out>/version=<stamp>`` holding one folder per report (and per set),
-UTF-8 text with every line newline-terminated and part files in line order.
-All reports of a version are written by a single Spark job.
+Writing never deletes earlier output: each write publishes a new version,
+``<out>/table/version=<stamp>`` (the lines as Parquet, numbered) and
+``<out>/text/version=<stamp>/report=<name>/`` (UTF-8 text, every line
+newline-terminated, part files in line order). The lines are computed once,
+by the table write, and the text is written from that table.
 """
 
 from __future__ import annotations
