@@ -42,9 +42,21 @@ def _col(c: Column | str) -> Column:
 
 
 def dmy_date(c: Column | str) -> Column:
-    """The date a day/month/year text names, or null when it is no date."""
+    """The date a day/month/year text names, or null when it is no date.
+
+    The parsed date must give back the text's own day, month and year, so
+    the rule holds whatever date-parser policy the session runs with (a
+    lenient parser would roll 31/04 into May).
+    """
     text = _col(c)
-    return F.when(text.rlike(DMY_SHAPE), F.try_to_date(text, DMY_PATTERN))
+    parsed = F.try_to_date(text, DMY_PATTERN)
+    parts = F.split(text, "/")
+    same = (
+        (F.dayofmonth(parsed) == parts[0].cast("int"))
+        & (F.month(parsed) == parts[1].cast("int"))
+        & (F.year(parsed) == parts[2].cast("int"))
+    )
+    return F.when(text.rlike(DMY_SHAPE) & same, parsed)
 
 
 def iso_date_text(c: Column | str) -> Column:

@@ -64,3 +64,19 @@ def test_column_function_equals_sql_function(spark, sf_small):
         F.expr("transformDate(PUBLICCONSULTATIONSTARTDATE)").alias("b"),
     )
     assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+
+
+def test_dates_hold_under_a_lenient_parser_policy(spark):
+    from pyspark.sql import functions as F
+
+    from caselens.functions.dates import dmy_date
+
+    jobs.register_functions(spark)
+    df = spark.createDataFrame([("31/04/2015",), ("29/02/2015",), ("5/3/2015",)], "t string")
+    previous = spark.conf.get("spark.sql.legacy.timeParserPolicy")
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+    try:
+        rows = df.select(dmy_date("t").cast("string").alias("d"), F.expr("transformDate(t)").alias("s")).collect()
+    finally:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", previous)
+    assert [(r["d"], r["s"]) for r in rows] == [(None, None), (None, None), ("2015-03-05", "2015-03-05")]
