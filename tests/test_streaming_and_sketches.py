@@ -163,3 +163,22 @@ def test_tables_stored_as_folders_stream_too(spark, sf_small, tmp_path):
     apps = spark.read.parquet(os.path.join(sf_small, "applications.parquet"))
     apps.repartition(3).write.parquet(str(tmp_path / "applications.parquet"))
     assert running.streaming_record_count(spark, str(tmp_path)).first()["n"] == apps.count()
+
+
+def test_ingest_restart_neither_loses_nor_doubles_a_file(spark, sf_small, tmp_path):
+    lines = spark.read.parquet(os.path.join(sf_small, "application_lines.parquet"))
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    source = tmp_path / "arrivals"
+    records, quarantine, ck = str(tmp_path / "records"), str(tmp_path / "quarantine"), str(tmp_path / "ck")
+    half = len(names) // 2
+    for i, name in enumerate(names[:half]):
+        lines.where(lines.file_name == name).write.parquet(str(source / f"part{i:03d}"))
+    stream = spark.readStream.schema(lines.schema).parquet(str(source / "*"))
+    ingest.ingest_lines(stream, records, quarantine, ck)
+    # The query stops; more files arrive; a new query resumes from the same checkpoint.
+    for i, name in enumerate(names[half:], start=half):
+        lines.where(lines.file_name == name).write.parquet(str(source / f"part{i:03d}"))
+    stream = spark.readStream.schema(lines.schema).parquet(str(source / "*"))
+    ingest.ingest_lines(stream, records, quarantine, ck)
+    assert _rows(spark.read.parquet(records)) == _rows(extracts.json_scan(spark, sf_small))
+    assert _rows(spark.read.parquet(quarantine)) == _rows(extracts.corrupt_json_lines(spark, sf_small))
