@@ -155,6 +155,8 @@ def duration_quantiles(df: DataFrame, probabilities: Sequence[float], accuracy:
     ``percentile_approx`` keeps a bounded-size summary per task and merges
     them; its rank error is at most ``1 / accuracy`` of the count.
     """
-    days = duration_days(df, start, end)
+    require_string_columns(df, start, end)
+    # Rows without a duration carry a null, which the percentile skips.
+    days = df.where(is_present(start) & is_present(end)).select(days_between(start, end).alias(DAYS))
     q = F.percentile_approx(F.col(DAYS), list(probabilities), accuracy)
     return days.agg(q.alias("_q")).select(*[F.col("_q")[i].cast("int") for i in range(len(probabilities))])
