@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
@@ -141,13 +141,17 @@ def calibrate(model: LanguageModel, texts: list[str], target: np.ndarray) -> Non
 
 
 def labelled_sample(labelled: DataFrame, key: Column, rows: int = SAMPLE_ROWS) -> list:
-    """About ``rows`` rows of (text, lang), evenly by language and fixed by the hash of ``key``."""
-    counts = labelled.groupBy("lang").count()
-    spread = F.shiftrightunsigned(F.xxhash64(key), 11) / F.lit(2.0**53)
-    languages = F.count("*").over(Window.partitionBy())
-    shares = counts.select(F.col("lang").alias("_lang"), (F.lit(rows) / languages / F.col("count")).alias("_share"))
-    chosen = labelled.withColumn("_draw", spread).join(shares, F.col("lang") == F.col("_lang"))
-    return chosen.where("_draw < _share").orderBy("_draw").select("text", "lang").limit(2 * rows).collect()
+    """About ``rows`` rows of (text, lang), evenly by language and fixed by the hash of ``key``.
+
+    With more than ``rows`` languages, the most frequent ones are learned.
+    """
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(rows).collect()
+    if not counts:
+        return []
+    shares = F.create_map(*(F.lit(x) for r in counts for x in (r.lang, rows / len(counts) / r["count"])))
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / F.lit(2.0**53)
+    chosen = labelled.withColumn("_draw", draw).where(F.col("_draw") < shares[F.col("lang")])
+    return chosen.orderBy("_draw").select("text", "lang").limit(2 * rows).collect()
 
 
 RESULT = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("accepted", BooleanType())]
