@@ -135,7 +135,7 @@ def mix_sources(records: DataFrame, order: list[str]) -> DataFrame:
     )
     placement = F.struct("epoch", "shard", "slot", F.col("from").alias("first_word"), (F.col("to") - F.col("from")).alias("n_words"))
     taken = (
-        pieces.join(slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
+        pieces.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
         .groupBy(F.col("_id").alias("i"))
         .agg(F.sort_array(F.collect_list(placement)).alias("placements"))
     )
