@@ -159,9 +159,11 @@ def sorted_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """Ranges (row_id, low, high) of bytes that repeats cover, from rows with row_id and text."""
     spans = written(texts.mapInArrow(text_spans, SPANS), "text-spans")
+    # Most anchors occur once; only the spans of the others go on.
+    repeated = spans.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    spans = written(spans.join(repeated, "anchor", "left_semi"), "repeated-spans")
     place = F.struct("row_id", "first", "windows", "ahead")
     kinds = spans.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min(place).alias("place"))
-    kinds = written(kinds, "span-kinds")
     whole = spans.join(kinds.where("n > 1").select("anchor", "span"), ["anchor", "span"], "left_semi")
     low = F.col("first").cast("long")
     whole = whole.select("row_id", low.alias("low"), (low + F.col("windows") + REPEAT - 1).alias("high"))
