@@ -1,6 +1,7 @@
 """Command line: run the full report, serve run requests, or show any job's result.
 
     python -m caselens report TABLES_DIR [--top-n 10] [--out OUT_DIR]
+    python -m caselens report-files JSON_PATH [--top-n 10] [--out OUT_DIR]
     python -m caselens run-requests TABLES_DIR [--out OUT_DIR]
     python -m caselens show JOB TABLES_DIR [--rows 20]
 
@@ -50,6 +51,10 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("tables_dir")
     report.add_argument("--top-n", default="10", help="number of top agents, as typed")
     report.add_argument("--out", default=None, help="report folder (default: under spark.checkpoint.dir)")
+    files = sub.add_parser("report-files", help="write the six text reports over JSON Lines files")
+    files.add_argument("json_path")
+    files.add_argument("--top-n", default="10", help="number of top agents, as typed")
+    files.add_argument("--out", default=None, help="report folder (default: under spark.checkpoint.dir)")
     requests = sub.add_parser("run-requests", help="validate and serve every requested run")
     requests.add_argument("tables_dir")
     requests.add_argument("--out", default=None)
@@ -60,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     try:
-        top_n = extracts.parse_top_n(args.top_n) if args.command == "report" else None
+        top_n = extracts.parse_top_n(args.top_n) if args.command in ("report", "report-files") else None
     except extracts.InvalidTopN as exc:
         parser.error(str(exc))
 
@@ -70,6 +75,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "report":
         lines = extracts.full_report(spark, args.tables_dir, n=top_n, out_dir=args.out)
         lines.groupBy("report").count().orderBy("report").show(truncate=False)
+    elif args.command == "report-files":
+        lines = extracts.json_files_report(spark, args.json_path, n=top_n, out_dir=args.out)
+        lines.groupBy("report").count().orderBy("report").show(truncate=False)
     elif args.command == "run-requests":
         extracts.run_requests_batch(spark, args.tables_dir, out_dir=args.out).orderBy("run_id").show(truncate=False)
     else:

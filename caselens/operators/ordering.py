@@ -6,8 +6,7 @@ a whole report to one task); instead the rows are range-sorted across tasks,
 the sorted result is checkpointed (so the partitioning is fixed and
 recomputation cannot reshuffle it), each partition's size is counted per
 group, and the running total of those sizes -- one row per partition and
-group, a table bounded by partitions x groups -- is broadcast back as the
-offset.
+group -- is joined back as the offset.
 """
 
 from __future__ import annotations
@@ -22,11 +21,6 @@ from caselens.sources.tables import shared_dir
 LINE_NO = "line_no"
 
 
-# The offset table has one row per (partition, group); it is broadcast while it
-# stays below this many rows, otherwise the planner picks the join.
-BROADCAST_ROWS = 1_000_000
-
-
 def number_rows(df: DataFrame, order: list[Column], groups: Sequence[str] = (),
                 max_groups: int | None = None) -> DataFrame:
     """``df`` plus ``line_no`` (int, from 1 within each group) following ``order``.
@@ -53,12 +47,6 @@ def number_rows(df: DataFrame, order: list[Column], groups: Sequence[str] = (),
     offsets = bounds.select(
         "_pid", *groups, "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
-    if not groups:
-        bounded = True
-    elif max_groups is not None and sorted_df.rdd.getNumPartitions() * max_groups <= BROADCAST_ROWS:
-        bounded = True
-    else:
-        bounded = bounds.count() <= BROADCAST_ROWS
-    numbered = sorted_df.join(F.broadcast(offsets) if bounded else offsets, ["_pid", *groups])
+    numbered = sorted_df.join(offsets, ["_pid", *groups])
     line_no = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
     return numbered.select(*[F.col(c) for c in df.columns], line_no.cast("int").alias(LINE_NO))

@@ -11,7 +11,6 @@ otherwise; values compare as exact strings.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +28,8 @@ END = durations.END
 ANALYSED_FIELDS = (OFFICER, AGENT, TEXT, START, END)
 
 
-def _apps(spark: SparkSession, tables_dir: str, heavy: bool = False) -> DataFrame:
-    return read_table(spark, tables_dir, APPLICATIONS, heavy)
+def _apps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, APPLICATIONS)
 
 
 def record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,22 +69,22 @@ def non_empty_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every case-text word, most frequent first: ``word, n``."""
-    return words.word_counts(_apps(spark, tables_dir, heavy=True), TEXT)
+    return words.word_counts(_apps(spark, tables_dir), TEXT)
 
 
 def top_words(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most frequent case-text words: ``word, n``."""
-    return words.top_words(_apps(spark, tables_dir, heavy=True), TEXT, n)
+    return words.top_words(_apps(spark, tables_dir), TEXT, n)
 
 
 def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every word occurrence with its row: ``record_id, loaded_at, word``."""
-    return words.word_tokens(_apps(spark, tables_dir, heavy=True), TEXT, keep=ROW_ID)
+    return words.word_tokens(_apps(spark, tables_dir), TEXT, keep=ROW_ID)
 
 
 def word_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per word, rows using it and total occurrences: ``word, n_records, n``."""
-    return words.word_record_counts(_apps(spark, tables_dir, heavy=True), TEXT)
+    return words.word_record_counts(_apps(spark, tables_dir), TEXT)
 
 
 def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,13 +118,12 @@ class MalformedDateError(ValueError):
     """A present consultation date text is not a valid day/month/year date."""
 
 
-def strict_mean_duration(spark: SparkSession, tables_dir: str, raise_on_error: bool = False) -> DataFrame:
+def strict_mean_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`mean_duration`, refusing to answer if any present date text is malformed.
 
     The check and the mean are one pass; the first malformed text stops it.
-    The job then logs an error naming the text and returns no rows (or, with
-    ``raise_on_error``, raises :class:`MalformedDateError`). The one-row
-    result is computed eagerly so that the refusal happens here, not later.
+    The job then fails with a :class:`MalformedDateError` naming the text. The
+    one-row result is computed eagerly so that the refusal happens here, not later.
     """
     result = durations.strict_mean_duration(_apps(spark, tables_dir))
     try:
@@ -133,11 +131,7 @@ def strict_mean_duration(spark: SparkSession, tables_dir: str, raise_on_error: b
     except Exception as exc:
         if "malformed consultation date text" not in str(exc):
             raise
-        message = str(exc).split("SQLSTATE")[0].strip()
-        if raise_on_error:
-            raise MalformedDateError(message) from exc
-        logging.getLogger(__name__).error("strict_mean_duration refused to answer: %s", message)
-        return spark.createDataFrame([], result.schema)
+        raise MalformedDateError(str(exc).split("SQLSTATE")[0].strip()) from exc
     return spark.createDataFrame(rows, result.schema)
 
 
@@ -191,7 +185,7 @@ def approx_distinct_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated vocabulary size of the case texts: ``n_words``."""
-    return sketches.approx_distinct_words(_apps(spark, tables_dir, heavy=True), TEXT).withColumnRenamed("_n", "n_words")
+    return sketches.approx_distinct_words(_apps(spark, tables_dir), TEXT).withColumnRenamed("_n", "n_words")
 
 
 def approx_top_agents(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -201,7 +195,7 @@ def approx_top_agents(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
 
 def approx_top_words(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """Most frequent words from bounded-size summaries: ``word, n``."""
-    return sketches.approx_top_words(_apps(spark, tables_dir, heavy=True), TEXT, n)
+    return sketches.approx_top_words(_apps(spark, tables_dir), TEXT, n)
 
 
 def latest_application_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

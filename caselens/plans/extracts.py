@@ -52,8 +52,7 @@ def parse_top_n(text: str | int) -> int:
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Every job here parses JSON per line, the CPU-heavy part of the work.
-    return read_table(spark, tables_dir, APPLICATION_LINES, heavy=True)
+    return read_table(spark, tables_dir, APPLICATION_LINES)
 
 
 def json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,10 +193,13 @@ def full_report(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, ou
     return report_set(spark, _lines(spark, tables_dir), folder, top_n, persist_input=persist_input)
 
 
-# --------------------------------------------------------------- run requests
+def json_files_report(spark: SparkSession, path: str, n: int = DEFAULT_TOP_N, out_dir: str | None = None) -> DataFrame:
+    """All six reports over the JSON Lines files under ``path``: ``report, line_no, line``."""
+    top_n = max(parse_top_n(n), 0)
+    return report_set(spark, extract.read_json_lines(spark, path), out_dir or job_dir(spark, "json_files_report"), top_n)
 
-# Request tables up to this many rows are broadcast to the file listing.
-RUN_BROADCAST_ROWS = 100_000
+
+# --------------------------------------------------------------- run requests
 
 
 def _glob_to_like(glob: F.Column) -> F.Column:
@@ -227,8 +229,7 @@ def match_files(files: DataFrame, requests: DataFrame) -> DataFrame:
         return files.select(F.lit(None).cast("bigint").alias("run_id"), *files.columns).where(F.lit(False))
     keyed = files.select(*files.columns, F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_plen"))
     keyed = keyed.withColumn("_prefix", F.substring("file_name", 1, F.col("_plen")))
-    side = globs if globs.count() > RUN_BROADCAST_ROWS else F.broadcast(globs)
-    pairs = keyed.join(side, ["_plen", "_prefix"])
+    pairs = keyed.join(globs, ["_plen", "_prefix"])
     return pairs.where(F.expr("file_name LIKE _like ESCAPE '\\\\'")).select("run_id", *files.columns)
 
 

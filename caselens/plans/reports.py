@@ -41,6 +41,7 @@ from caselens.operators.profile import COUNT, non_empty, record_count, value_cou
 from caselens.operators.words import WORD, word_tokens
 from caselens.functions.dates import days_between, is_present
 from caselens.sources.schema import schema_from_shape, tree_lines
+from caselens.sources.tables import newest_complete
 
 REPORTS = ("schema", "count", "officers", "agents", "words", "mean")
 
@@ -245,10 +246,6 @@ def publish_reports(stacked: DataFrame, folder: str, by: Sequence[str] = ("repor
 
 
 def current_reports(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The newest report lines published under ``folder``, or None."""
-    try:
-        files = spark.read.parquet(f"{folder.rstrip('/')}/table").inputFiles()
-    except Exception:
-        return None
-    stamps = sorted({f.split("version=")[1].split("/")[0] for f in files if "version=" in f})
-    return spark.read.parquet(f"{folder.rstrip('/')}/table/version={stamps[-1]}") if stamps else None
+    """The newest report lines under ``folder`` that were written to their end, or None."""
+    newest = newest_complete(spark, f"{folder.rstrip('/')}/table/version=*")
+    return spark.read.parquet(newest) if newest else None

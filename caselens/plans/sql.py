@@ -17,28 +17,24 @@ from caselens.sources.tables import APPLICATIONS, read_table
 VIEW = "publiccons"
 DATE_FUNCTION = "transformDate"
 
-# Each record's consultation length in days, for rows with both texts present;
-# rows whose kept texts are not valid dates drop out instead of failing.
-DURATIONS_QUERY = f"""
-SELECT record_id, days FROM (
-  SELECT record_id,
-         datediff(to_date({DATE_FUNCTION}(PUBLICCONSULTATIONENDDATE)),
-                  to_date({DATE_FUNCTION}(PUBLICCONSULTATIONSTARTDATE))) AS days
-  FROM {VIEW}
-  WHERE PUBLICCONSULTATIONENDDATE IS NOT NULL AND PUBLICCONSULTATIONENDDATE <> ''
-    AND PUBLICCONSULTATIONSTARTDATE IS NOT NULL AND PUBLICCONSULTATIONSTARTDATE <> ''
-) WHERE days IS NOT NULL
+# The consultation period of each record as dates; a text that is no date gives null.
+PERIODS = f"""
+SELECT record_id,
+       CAST({DATE_FUNCTION}(PUBLICCONSULTATIONSTARTDATE) AS DATE) AS opened,
+       CAST({DATE_FUNCTION}(PUBLICCONSULTATIONENDDATE) AS DATE) AS closed
+FROM {VIEW}
 """
 
-# The average length as a single SQL aggregate.
-AVERAGE_QUERY = f"""
-SELECT avg(datediff(to_date({DATE_FUNCTION}(PUBLICCONSULTATIONENDDATE)),
-                    to_date({DATE_FUNCTION}(PUBLICCONSULTATIONSTARTDATE)))) AS avg_days
-FROM {VIEW}
-WHERE PUBLICCONSULTATIONENDDATE IS NOT NULL AND PUBLICCONSULTATIONENDDATE <> ''
-  AND PUBLICCONSULTATIONSTARTDATE IS NOT NULL AND PUBLICCONSULTATIONSTARTDATE <> ''
+# Length in days of every period with both ends.
+DURATIONS_QUERY = f"""
+WITH periods AS ({PERIODS}),
+lengths AS (SELECT record_id, date_diff(closed, opened) AS days FROM periods)
+SELECT * FROM lengths WHERE days IS NOT NULL
 """
 
+# Their mean.
+AVERAGE_QUERY = f"SELECT mean(days) AS avg_days FROM ({DURATIONS_QUERY})"
+
 # Both consultation dates of every record as ISO text.
 ISO_DATES_QUERY = f"""
 SELECT record_id, loaded_at,

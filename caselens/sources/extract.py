@@ -12,7 +12,7 @@ with the number of input splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselens.functions.json_lines import (
@@ -33,6 +33,17 @@ LINE_TEXT = "line_text"
 _PARSED = "_parsed"
 
 
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the JSON Lines files under ``path``: ``file_name, line_text``."""
+    return spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias(LINE_TEXT))
+
+
+def stream_json_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The same lines as a stream that follows the files arriving in ``folder``."""
+    lines = spark.readStream.text(folder)
+    return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias(LINE_TEXT))
+
+
 def parsed_lines(lines: DataFrame, text: str = LINE_TEXT) -> DataFrame:
     """Non-blank lines with their parsed variant and corrupt flag.
 

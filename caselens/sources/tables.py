@@ -19,14 +19,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, heavy: bool = False) -> DataFrame:
-    """Read one Parquet table; later projections and filters prune the scan.
-
-    ``heavy=True`` marks a read whose rows get CPU-heavy per-row work (text
-    tokenising, JSON parsing): see :func:`spread`.
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if heavy else df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one Parquet table; later projections and filters prune the scan."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -64,18 +59,15 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     return os.path.join(base, uuid.uuid4().hex) if fresh else base
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Make sure CPU-heavy per-row work can use every core.
 
-    A small input can arrive as fewer splits than the cluster has task slots
-    (one Parquet row group is one split). Then the rows are redistributed
-    round-robin over ``defaultParallelism`` partitions before the heavy
-    projection; a large input already has more splits than slots and passes
-    through unchanged, without a shuffle. Meant for a DataFrame straight from
-    a scan: counting its partitions only lists its input splits, it does not
-    run a job.
+def newest_complete(spark: SparkSession, pattern: str) -> str | None:
+    """The last folder, by path, that matches ``pattern`` and was written to its end.
+
+    Spark marks a folder with ``_SUCCESS`` once all of its files are in place, so
+    a write that stopped part-way is never taken. None means that nothing has been
+    written yet; any other failure of the file system is raised.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    paths = sorted(status.getPath().getParent().toString() for status in found or [])
+    return paths[-1] if paths else None

@@ -32,7 +32,6 @@ CASES = [
     (jobs.field_fill_profile, jobs.FIELD_FILL_PROFILE_SQL, False),
     (jobs.latest_application_versions, jobs.LATEST_APPLICATION_VERSIONS_SQL, False),
     (jobs.decision_outcomes_by_type, jobs.DECISION_OUTCOMES_BY_TYPE_SQL, True),
-    (jobs.strict_mean_duration, jobs.STRICT_MEAN_DURATION_SQL, False),
     (jobs.received_by_year, jobs.RECEIVED_BY_YEAR_SQL, False),
 ]
 
@@ -54,4 +53,4 @@ def test_strict_mean_answers_when_every_date_is_valid(spark, sf_small, tmp_path)
     strict = jobs.strict_mean_duration(spark, str(tmp_path)).collect()
     assert strict == jobs.mean_duration(spark, str(tmp_path)).collect() and len(strict) == 1
     with pytest.raises(jobs.MalformedDateError):
-        jobs.strict_mean_duration(spark, sf_small, raise_on_error=True)
+        jobs.strict_mean_duration(spark, sf_small)

@@ -139,3 +139,30 @@ def test_full_report_without_a_persisted_copy_is_the_same(spark, sf_small, tmp_p
     cached = extracts.full_report(spark, sf_small, out_dir=str(tmp_path / "a"))
     reread = extracts.full_report(spark, sf_small, out_dir=str(tmp_path / "b"), persist_input=False)
     assert sorted(map(tuple, cached.collect())) == sorted(map(tuple, reread.collect()))
+
+
+def test_a_version_written_only_in_part_is_never_current(spark, tmp_path):
+    folder = str(tmp_path / "t")
+    assert tables.current_table(spark, folder) is None
+    tables.publish_table(spark.range(5), folder)
+    half = f"{folder}/version=99999999999999999999-00000000"
+    spark.range(2).write.parquet(half)
+    os.remove(f"{half}/_SUCCESS")
+    assert tables.current_table(spark, folder).count() == 5
+    with pytest.raises(Exception, match="nowhere"):
+        tables.current_table(spark, "nowhere://x/t")
+
+
+def test_reports_over_json_files_equal_those_over_the_same_lines(spark, tmp_path):
+    # Made-up records, with a blank and a broken line.
+    lines = ['{"AGENT": "A", "CASEOFFICER": "B", "CASETEXT": "one two two"}', "", '{"AGENT": "A"}', '{"AGENT": ']
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text("\n".join(lines[:2]) + "\n")
+    (tmp_path / "in" / "b.json").write_text("\n".join(lines[2:]) + "\n")
+    table = spark.createDataFrame([("a", i, t) for i, t in enumerate(lines)], "file_name string, line_no bigint, line_text string")
+    table.write.parquet(str(tmp_path / "tables" / "application_lines.parquet"))
+    from_files = extracts.json_files_report(spark, str(tmp_path / "in"), out_dir=str(tmp_path / "x"))
+    from_table = extracts.full_report(spark, str(tmp_path / "tables"), out_dir=str(tmp_path / "y"))
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
+    streamed = extract.stream_json_lines(spark, str(tmp_path / "in"))
+    assert streamed.isStreaming and streamed.columns == ["file_name", "line_text"]
