@@ -6,8 +6,9 @@ ASCII digits, a slash and four ASCII digits, and names a real calendar day.
 Everything else -- blanks, padding, ISO form, two-digit years, time suffixes,
 31 April -- is "no date".
 
-The check is a regular expression gate followed by ``try_to_date``, so it runs
-inside whole-stage codegen and never raises under ANSI mode.
+The check is a regular expression gate followed by one cast of the parts in ISO
+order, so it runs inside whole-stage codegen, never raises under ANSI mode and does
+not depend on the session's date-parser policy.
 """
 
 from __future__ import annotations
@@ -21,10 +22,7 @@ from pyspark.sql import functions as F
 # calendar has no year 0 (and Python clients cannot hold such a date).
 DMY_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
-# Parse pattern; single letters accept both padded and unpadded day and month.
-DMY_PATTERN = "d/M/yyyy"
-
-# The same two rules written for DuckDB, for the reference SQL of each query.
+# The same rule written for DuckDB, for the reference SQL of each query.
 DMY_SHAPE_DUCKDB = "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
 DMY_PATTERN_DUCKDB = "%d/%m/%Y"
 
@@ -42,21 +40,10 @@ def _col(c: Column | str) -> Column:
 
 
 def dmy_date(c: Column | str) -> Column:
-    """The date a day/month/year text names, or null when it is no date.
-
-    The parsed date must give back the text's own day, month and year, so
-    the rule holds whatever date-parser policy the session runs with (a
-    lenient parser would roll 31/04 into May).
-    """
+    """The date a day/month/year text names, or null when it is no date."""
     text = _col(c)
-    parsed = F.try_to_date(text, DMY_PATTERN)
-    parts = F.split(text, "/")
-    same = (
-        (F.dayofmonth(parsed) == parts[0].cast("int"))
-        & (F.month(parsed) == parts[1].cast("int"))
-        & (F.year(parsed) == parts[2].cast("int"))
-    )
-    return F.when(text.rlike(DMY_SHAPE) & same, parsed)
+    iso = F.array_join(F.reverse(F.split(text, "/")), "-")
+    return F.when(text.rlike(DMY_SHAPE), iso.try_cast("date"))
 
 
 def iso_date_text(c: Column | str) -> Column:

@@ -17,8 +17,9 @@ that the object ends where the text ends:
    exactly once, at the very end.
 
 Everything is a native expression; the bracket walk in step 4 runs over a few
-characters per line. Spark's variant parser rejects objects with duplicate
-keys, so such lines count as corrupt.
+characters per line. Spark's variant parser rejects objects with repeated keys
+and rewrites numbers, so the few lines with either are also split into their
+top-level keys and values as written (:func:`written_values`).
 """
 
 from __future__ import annotations
@@ -45,11 +46,102 @@ RECORD_FIELDS = (
 
 RECORD_ID_FIELD = "RECORDID"
 
+# All text fields of an application.
+APPLICATION_FIELDS = (*RECORD_FIELDS, "RECEIVEDDATE", "APPLICATIONTYPE", "STATUS", "DECISION", "WARD")
+
+
+# One of those fields with a value that is neither a string nor null.
+_OTHER_VALUE = r'"(?:' + "|".join(APPLICATION_FIELDS) + r')"[ \t\n\r]*:[ \t\n\r]*[^" \t\n\rn]'
+
+# A fraction without exponent, and the digits of an integer beyond 64 bits.
+_FRACTION = r"\.[0-9]+(?![0-9eE])"
+_MAX_LONG = str(2**63 - 1)
+_LONG = "|".join(f"{_MAX_LONG[:i]}[0-{int(d) - 1}][0-9]{{{18 - i}}}" for i, d in enumerate(_MAX_LONG) if d != "0")
+_BEYOND_LONG = (
+    rf"(?<![0-9.])(?!(?:{_LONG}|{_MAX_LONG}|(?<=-){2**63})(?![0-9]))[0-9]{{19,37}}(?![0-9.eE])"
+)
+
+# String literals, single marks of structure, and whatever lies between them.
+_TOKEN = _STRING_LITERAL + r'|[{}\[\],:]|[^"{}\[\],:]+'
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def written_values(line: Column | str) -> Column:
+    """The top-level keys of a JSON object with their values exactly as written.
+
+    An array of (key, value), both as JSON text, where the last of repeated keys
+    counts. One pass over the tokens keeps the nesting depth, the current key and
+    the place where its value starts.
+    """
+    tokens = F.regexp_extract_all(_col(line), F.lit(_TOKEN), F.lit(0))
+    pair = "array<struct<key:string,first:int,size:int>>"
+    start = F.struct(
+        F.lit(0).alias("at"), F.lit(0).alias("depth"), F.lit(None).cast("string").alias("key"),
+        F.lit(None).cast("int").alias("first"), F.array().cast(pair).alias("pairs"),
+    )
+
+    def step(state: Column, token: Column) -> Column:
+        at = state["at"] + 1
+        depth = state["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        top = state["depth"] == 1
+        ends = top & ((token == ",") | (depth == 0))
+        before_value = top & state["first"].isNull()
+        found = F.struct(state["key"].alias("key"), state["first"].alias("first"), (at - state["first"]).alias("size"))
+        return F.struct(
+            at.alias("at"),
+            depth.alias("depth"),
+            F.when(ends, None).when(before_value & token.startswith('"'), token).otherwise(state["key"]).alias("key"),
+            F.when(ends, None).when(before_value & (token == ":"), at + 1).otherwise(state["first"]).alias("first"),
+            F.when(ends & state["first"].isNotNull(), F.concat(state["pairs"], F.array(found).cast(pair)))
+            .otherwise(state["pairs"]).alias("pairs"),
+        )
+
+    pairs = F.aggregate(tokens, start, step, lambda state: state["pairs"])
+    last = F.filter(pairs, lambda p: ~F.exists(pairs, lambda q: (q["key"] == p["key"]) & (q["first"] > p["first"])))
+    return F.transform(last, lambda p: F.struct(
+        p["key"].alias("key"),
+        F.trim(F.array_join(F.slice(tokens, p["first"], p["size"]), ""), F.lit(" \t\n\r")).alias("value"),
+    ))
+
+
+def rare_values(line: Column | str, parsed: Column) -> Column:
+    """:func:`written_values` of the lines that need them, null for all others.
+
+    Those are objects that the variant parser rejects and objects in which a
+    named field is a number, a boolean, an object or an array.
+    """
+    text = _col(line)
+    rejected = parsed.isNull() & text.rlike(r"\A" + _JSON_WS + r"*\{")
+    return F.when(rejected | text.rlike(_OTHER_VALUE), written_values(text))
+
+
+def from_values(values: Column) -> Column:
+    """A variant from the output of :func:`written_values`."""
+    members = F.transform(values, lambda p: F.concat(p["key"], F.lit(":"), p["value"]))
+    return F.try_parse_json(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))
+
+
+def typed_variant(line: Column | str) -> Column:
+    """The line parsed so that the merged shape of many lines tells number types apart.
+
+    A variant keeps ``2.0`` as the decimal 2, and merging takes any 64-bit integer
+    for one of 20 digits. So fractions are parsed as doubles, and integers beyond
+    64 bits get one more digit, which the reader of the shape takes off again.
+    Null for lines without such numbers, whose plain variant serves as well.
+    """
+    text = _col(line)
+
+    def extend(c: Column, number: str, suffix: str) -> Column:
+        outside = rf'\G((?:{_STRING_LITERAL}|(?!{number})[^"])*+{number})'
+        return F.regexp_replace(c, outside, f"$1{suffix}")
+
+    ambiguous = text.rlike(r"\.[0-9]*0(?![0-9])|[0-9]{19}")
+    return F.when(ambiguous, F.try_parse_json(extend(extend(text, _FRACTION, "e0"), _BEYOND_LONG, "0")))
+
+
 def parse_variant(line: Column | str) -> Column:
     """The line parsed as a variant, or null when its leading value is not JSON."""
     return F.try_parse_json(_col(line))
@@ -100,12 +192,15 @@ def is_json_object(line: Column | str, parsed: Column | None = None, masked: Col
     )
 
 
-def field_text(parsed: Column, name: str) -> Column:
-    """Top-level key ``name`` as text: strings decoded, other values as JSON text.
+def field_text(parsed: Column, name: str, values: Column) -> Column:
+    """Top-level key ``name`` as text: strings decoded, other values as written.
 
-    Absent keys and JSON nulls give null. Keys are case-sensitive.
+    ``values`` is the line's :func:`rare_values` column. Absent keys and JSON
+    nulls give null. Keys are case-sensitive.
     """
-    return F.try_variant_get(parsed, f"$.{name}", "string")
+    text = F.try_variant_get(parsed, f"$.{name}", "string")
+    written = F.filter(values, lambda p: (p["key"] == f'"{name}"') & ~p["value"].startswith('"'))
+    return F.when(text.isNotNull(), F.coalesce(F.get(written, F.lit(0))["value"], text))
 
 
 def field_long(parsed: Column, name: str) -> Column:

@@ -4,20 +4,13 @@
   keeps a fixed-size sketch (2^14 registers by default, about 0.8% relative
   standard error), merged in one final step. Repeated rows cannot change the
   estimate, and stored sketches can be merged later (``hll_union_agg``).
-* Heavy hitters use Misra-Gries summaries: every task keeps at most
-  ``capacity`` counters over its own rows (vectorised with pandas inside
-  ``mapInPandas``) and emits them; the summaries are then added up by a
-  distributed group-by and the top ``n`` taken. Every count is an
-  underestimate by at most ``T / (capacity + 1)`` where ``T`` is the total
-  number of items, however the rows are spread over tasks. A key holding a
-  third of all rows is just one counter per task.
+* Heavy hitters use frequent-items sketches (``approx_top_k``): each task keeps
+  a bounded number of counters, which are merged in one final step. A key holding
+  a third of all rows is just one counter per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,40 +35,18 @@ def approx_distinct_words(df: DataFrame, col: str, lg_k: int = HLL_LG_K) -> Data
     return word_tokens(df, col).agg(F.hll_sketch_estimate(sketch).cast("double").alias("_n"))
 
 
-def capacity_for(relative_error: float) -> int:
-    """Counters per task so that each count is within ``relative_error`` of the total."""
-    return int(1.0 / relative_error) + 1
-
-
-def _misra_gries(value_col: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch[value_col].value_counts(), fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                # Take the (capacity+1)-th largest count off every counter and
-                # drop those that reach zero: at most ``capacity`` stay.
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        if len(counts):
-            yield pd.DataFrame({value_col: counts.index.astype(object), COUNT: counts.to_numpy(dtype="int64")})
-
-    return summarize
-
-
 def heavy_hitters(values: DataFrame, value_col: str, n: int, relative_error: float = 0.0005) -> DataFrame:
     """The ``n`` most frequent values of a one-column DataFrame, approximately.
 
     Returns ``value_col, n`` ordered by estimated count descending, then value.
-    Each estimate is at most ``relative_error`` times the total below the
-    exact count.
+    Each estimate is within ``relative_error`` times the total of the exact
+    count: a sketch of m counters is off by at most 3.5 / m of it.
     """
-    capacity = capacity_for(relative_error)
-    summaries = values.select(value_col).mapInPandas(
-        _misra_gries(value_col, capacity), f"`{value_col}` string, {COUNT} long"
-    )
-    merged = summaries.groupBy(value_col).agg(F.sum(COUNT).cast("long").alias(COUNT))
-    return merged.orderBy(F.col(COUNT).desc(), F.col(value_col).asc()).limit(max(int(n), 0))
+    tracked = int(3.5 / relative_error) + 1
+    limits = F.lit(max(int(n), 1)), F.lit(max(tracked, int(n)))
+    top = values.agg(F.call_function("approx_top_k", F.col(value_col), *limits).alias("_top"))
+    found = top.select(F.inline("_top")).select(F.col("item").alias(value_col), F.col("count").alias(COUNT))
+    return found.orderBy(F.col(COUNT).desc(), F.col(value_col).asc()).limit(max(int(n), 0))
 
 
 def approx_top_values(df: DataFrame, col: str, n: int, relative_error: float = 0.0005) -> DataFrame:

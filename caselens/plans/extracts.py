@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caselens.functions.dates import duckdb_dmy_date
-from caselens.functions.json_lines import RECORD_FIELDS, RECORD_ID_FIELD, field_long, field_text
+from caselens.functions.json_lines import RECORD_FIELDS
 from caselens.functions.text import is_blank
 from caselens.operators import versions
 from caselens.plans import reports
@@ -85,16 +85,6 @@ def _deliver(spark: SparkSession, name: str, lines: DataFrame, out_dir: str | No
     return frozen
 
 
-def _records(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    v = F.col("_parsed")
-    return parsed.select(
-        *keep,
-        "is_corrupt",
-        field_long(v, RECORD_ID_FIELD).alias(RECORD_ID_FIELD),
-        *[field_text(v, name).alias(name) for name in RECORD_FIELDS],
-    )
-
-
 def schema_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The merged extract schema as a text tree: ``line_no, line``."""
     parsed = extract.parsed_lines(_lines(spark, tables_dir).select(extract.LINE_TEXT))
@@ -170,13 +160,13 @@ def report_set(spark: SparkSession, lines: DataFrame, out_dir: str, n: int | Non
     cols = [extract.LINE_TEXT] if tags is not None else [*groups, extract.LINE_TEXT]
     if tags is not None:
         cols = ["file_name", *cols]
-    parsed = extract.parsed_lines(lines.select(*cols)).select(*cols[:-1], "is_corrupt", "_parsed")
+    parsed = extract.parsed_lines(lines.select(*cols)).select(*cols[:-1], *extract.HIDDEN)
     if tags is not None:
-        parsed = parsed.join(tags, "file_name").select(*groups, "is_corrupt", "_parsed")
+        parsed = parsed.join(tags, "file_name").select(*groups, *extract.HIDDEN)
     if persist_input:
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stacked = reports.all_reports(spark, parsed, _records(parsed, groups), n, groups, keys, group_types)
+        stacked = reports.all_reports(spark, parsed, extract.records_of(parsed, groups), n, groups, keys, group_types)
         published = expand(stacked) if expand is not None else stacked
         by = [c for c in published.columns if c not in ("line_no", "line")]
         return reports.publish_reports(published, out_dir, by)

@@ -40,6 +40,7 @@ from caselens.operators.ordering import LINE_NO, number_rows
 from caselens.operators.profile import COUNT, non_empty, record_count, value_counts
 from caselens.operators.words import WORD, word_tokens
 from caselens.functions.dates import days_between, is_present
+from caselens.sources.extract import merged_shape
 from caselens.sources.schema import schema_from_shape, tree_lines
 from caselens.sources.tables import newest_complete
 
@@ -165,7 +166,7 @@ def schema_report(spark: SparkSession, shapes: dict[tuple, tuple[str | None, boo
 def grouped_shapes(parsed: DataFrame, groups: Sequence[str] = ()) -> dict[tuple, tuple[str | None, bool]]:
     """Merged variant shape and corrupt flag per set (one small row per set)."""
     rows = parsed.groupBy(*groups).agg(
-        F.schema_of_variant_agg("_parsed").alias("shape"), F.max(F.col("is_corrupt").cast("int")).alias("bad")
+        merged_shape().alias("shape"), F.max(F.col("is_corrupt").cast("int")).alias("bad")
     ).collect()
     return {tuple(r[g] for g in groups): (r["shape"], r["bad"] == 1) for r in rows}
 
@@ -224,7 +225,8 @@ def publish_lines(lines: DataFrame, folder: str, version: str | None = None) ->
     return target
 
 
-def publish_reports(stacked: DataFrame, folder: str, by: Sequence[str] = ("report",)) -> DataFrame:
+def publish_reports(stacked: DataFrame, folder: str, by: Sequence[str] = ("report",),
+                    names: Sequence[str] = REPORTS) -> DataFrame:
     """Publish report lines as a new version: a Parquet table, then text per ``by`` value.
 
     The lines are computed once, by the job writing
@@ -241,10 +243,27 @@ def publish_reports(stacked: DataFrame, folder: str, by: Sequence[str] = ("repor
     table = stacked.sparkSession.read.parquet(f"{root}/table/version={version}")
     keys = [F.col(c) for c in by]
     ordered = table.repartitionByRange(*keys, F.col(LINE_NO)).sortWithinPartitions(*keys, F.col(LINE_NO))
-    ordered.select(*by, "line").write.mode("errorifexists").partitionBy(*by).text(f"{root}/text/version={version}")
+    text = f"{root}/text/version={version}"
+    ordered.select(*by, "line").write.mode("errorifexists").partitionBy(*by).text(text)
+    _add_empty_reports(table, text, by, names)
     return table
 
 
+def _add_empty_reports(table: DataFrame, folder: str, by: Sequence[str], names: Sequence[str]) -> None:
+    """An empty file for each report of ``names`` without lines, which a partitioned write leaves out.
+
+    Every set has a line in its count report, so the sets are those of the table.
+    """
+    sets = [c for c in by if c != "report"]
+    present = table.groupBy(*sets).agg(F.collect_set("report").alias("present"))
+    absent = present.select(*sets, F.explode(F.array_except(F.lit(list(names)), "present")).alias("report"))
+    jvm = table.sparkSession.sparkContext._jvm
+    conf = table.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    for row in absent.toLocalIterator():
+        path = jvm.org.apache.hadoop.fs.Path("/".join([folder, *[f"{c}={row[c]}" for c in by], "part-00000.txt"]))
+        path.getFileSystem(conf).create(path).close()
+
+
 def current_reports(spark: SparkSession, folder: str) -> DataFrame | None:
     """The newest report lines under ``folder`` that were written to their end, or None."""
     newest = newest_complete(spark, f"{folder.rstrip('/')}/table/version=*")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caselens.functions.dates import DMY_PATTERN, DMY_SHAPE, duckdb_dmy_date
+from caselens.functions.dates import DMY_SHAPE, duckdb_dmy_date
 from caselens.sources.tables import APPLICATIONS, read_table
 
 VIEW = "publiccons"
@@ -47,15 +47,10 @@ FROM {VIEW}
 def register_functions(spark: SparkSession) -> None:
     """Register ``transformDate(text)`` for SQL in this session."""
     shape = DMY_SHAPE.replace("\\", "\\\\")
-    parsed = f"try_to_date(text, '{DMY_PATTERN}')"
-    # The parsed date must give back the text's own day, month and year.
-    same = (
-        f"day({parsed}) = CAST(split(text, '/')[0] AS INT) AND month({parsed}) = CAST(split(text, '/')[1] AS INT) "
-        f"AND year({parsed}) = CAST(split(text, '/')[2] AS INT)"
-    )
     spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {DATE_FUNCTION}(text STRING) RETURNS STRING "
-        f"RETURN date_format(CASE WHEN text RLIKE '{shape}' AND {same} THEN {parsed} END, 'yyyy-MM-dd')"
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {DATE_FUNCTION}(text STRING) RETURNS STRING RETURN "
+        f"CASE WHEN text RLIKE '{shape}' "
+        "THEN CAST(TRY_CAST(array_join(reverse(split(text, '/')), '-') AS DATE) AS STRING) END"
     )
 
 

@@ -12,7 +12,9 @@ with the number of input splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselens.functions.json_lines import (
@@ -20,9 +22,12 @@ from caselens.functions.json_lines import (
     RECORD_ID_FIELD,
     field_long,
     field_text,
+    from_values,
     is_json_object,
     mask_strings,
     parse_variant,
+    rare_values,
+    typed_variant,
 )
 from caselens.functions.text import is_blank
 
@@ -31,6 +36,11 @@ LINE_TEXT = "line_text"
 
 # Hidden column holding the parsed variant of a line between two projections.
 _PARSED = "_parsed"
+# Hidden column holding top-level values as written, on the few lines that need them.
+_VALUES = "_values"
+# Hidden column holding a variant for the merged schema, on the lines whose numbers need one.
+_TYPED = "_typed"
+HIDDEN = ("is_corrupt", _PARSED, _VALUES, _TYPED)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -45,37 +55,54 @@ def stream_json_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_lines(lines: DataFrame, text: str = LINE_TEXT) -> DataFrame:
-    """Non-blank lines with their parsed variant and corrupt flag.
+    """The non-blank lines, checked and parsed by :func:`checked_lines`."""
+    return checked_lines(lines.where(~is_blank(F.col(text))), text)
+
+
+def checked_lines(lines: DataFrame, text: str = LINE_TEXT) -> DataFrame:
+    """Lines with their parsed variant and corrupt flag.
 
     Keeps every input column and adds ``_parsed`` (the variant, null for a
-    corrupt line) and ``is_corrupt``. The variant, the string-masked text and
-    the validity flag are each computed once, in their own projection, and
-    reused by every later column.
+    corrupt line), ``_values`` and ``_typed`` (values as written and number
+    types, on the lines where the variant does not keep them) and
+    ``is_corrupt``. Each is computed once, in its own projection, and reused by
+    every later column.
     """
     cols = lines.columns
-    staged = lines.where(~is_blank(F.col(text))).select(
-        *cols, parse_variant(F.col(text)).alias(_PARSED), mask_strings(F.col(text)).alias("_masked")
+    first = lines.select(*cols, parse_variant(text).alias(_PARSED), mask_strings(text).alias("_masked"))
+    valued = first.select(*cols, _PARSED, "_masked", rare_values(text, F.col(_PARSED)).alias(_VALUES))
+    staged = valued.select(
+        *cols, F.coalesce(_PARSED, from_values(F.col(_VALUES))).alias(_PARSED), "_masked", _VALUES
     )
     checked = staged.select(
-        *cols, _PARSED, is_json_object(F.col(text), F.col(_PARSED), F.col("_masked")).alias("_valid")
+        *cols, _PARSED, _VALUES, is_json_object(text, F.col(_PARSED), F.col("_masked")).alias("_valid")
     )
     return checked.select(
-        *cols, F.when(F.col("_valid"), F.col(_PARSED)).alias(_PARSED), (~F.col("_valid")).alias("is_corrupt")
+        *cols,
+        F.when(F.col("_valid"), F.col(_PARSED)).alias(_PARSED),
+        _VALUES,
+        F.when(F.col("_valid"), typed_variant(text)).alias(_TYPED),
+        (~F.col("_valid")).alias("is_corrupt"),
     )
 
 
-def records_of(parsed: DataFrame, keys: tuple[str, ...] = LINE_KEYS) -> DataFrame:
+def merged_shape() -> Column:
+    """Aggregate: the merged shape of all lines from :func:`parsed_lines`."""
+    return F.schema_of_variant_agg(F.coalesce(_TYPED, _PARSED))
+
+
+def records_of(parsed: DataFrame, keys: Sequence[str] = LINE_KEYS, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """Records from :func:`parsed_lines` output: keys, ``is_corrupt``, RECORDID and the fields."""
     v = F.col(_PARSED)
     return parsed.select(
         *keys,
         "is_corrupt",
         field_long(v, RECORD_ID_FIELD).alias(RECORD_ID_FIELD),
-        *[field_text(v, name).alias(name) for name in RECORD_FIELDS],
+        *[field_text(v, name, F.col(_VALUES)).alias(name) for name in fields],
     )
 
 
-def scan_lines(lines: DataFrame, keys: tuple[str, ...] = LINE_KEYS, text: str = LINE_TEXT) -> DataFrame:
+def scan_lines(lines: DataFrame, keys: Sequence[str] = LINE_KEYS, text: str = LINE_TEXT) -> DataFrame:
     """One record per non-blank line, keyed by ``keys``, fields from its JSON object.
 
     Columns: the keys, ``is_corrupt``, ``RECORDID`` (a 64-bit JSON integer or
@@ -86,12 +113,12 @@ def scan_lines(lines: DataFrame, keys: tuple[str, ...] = LINE_KEYS, text: str =
     return records_of(parsed_lines(lines.select(*keys, text), text), keys)
 
 
-def corrupt_lines(lines: DataFrame, keys: tuple[str, ...] = LINE_KEYS, text: str = LINE_TEXT) -> DataFrame:
+def corrupt_lines(lines: DataFrame, keys: Sequence[str] = LINE_KEYS, text: str = LINE_TEXT) -> DataFrame:
     """The non-blank lines that are not exactly one JSON object, unchanged."""
     return quarantine_of(parsed_lines(lines.select(*keys, text), text), keys, text)
 
 
-def quarantine_of(parsed: DataFrame, keys: tuple[str, ...] = LINE_KEYS, text: str = LINE_TEXT) -> DataFrame:
+def quarantine_of(parsed: DataFrame, keys: Sequence[str] = LINE_KEYS, text: str = LINE_TEXT) -> DataFrame:
     """The corrupt lines of :func:`parsed_lines` output, unchanged."""
     return parsed.where("is_corrupt").select(*keys, text)
 
@@ -103,15 +130,12 @@ def count_lines_by_file(lines: DataFrame, text: str = LINE_TEXT) -> DataFrame:
     per file it saw.
     """
     blank = is_blank(F.col(text))
-    flagged = lines.select(
-        "file_name",
-        blank.alias("_blank"),
-        F.when(~blank, ~is_json_object(F.col(text))).alias("_corrupt"),
-    )
+    checked = checked_lines(lines.select("file_name", text), text)
+    flagged = checked.select("file_name", F.when(~blank, F.col("is_corrupt")).alias("is_corrupt"))
     return flagged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(~F.col("_blank")).alias("n_records"),
-        F.count_if(F.coalesce(F.col("_corrupt"), F.lit(False))).alias("n_corrupt"),
+        F.count("is_corrupt").alias("n_records"),
+        F.count_if(F.coalesce("is_corrupt", F.lit(False))).alias("n_corrupt"),
     )
 
 
@@ -121,10 +145,4 @@ def extract_records(lines: DataFrame, text: str = LINE_TEXT) -> DataFrame:
     Columns: ``is_corrupt`` and the named application fields (null on corrupt
     lines). Use this as the input of the record analyses.
     """
-    parsed = parsed_lines(lines.select(text), text)
-    v = F.col(_PARSED)
-    return parsed.select(
-        "is_corrupt",
-        field_long(v, RECORD_ID_FIELD).alias(RECORD_ID_FIELD),
-        *[field_text(v, name).alias(name) for name in RECORD_FIELDS],
-    )
+    return records_of(parsed_lines(lines.select(text), text), ())

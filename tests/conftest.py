@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ("applications", "application_lines", "run_requests")
+TABLES = ("applications", "application_lines", "run_requests", "decision_dates", "extract_loads")
 
 
 def data_dir(scale: str) -> str:

@@ -307,3 +307,37 @@ def test_repartitioning_changes_nothing(spark, clean, dirty):
         lambda d: durations.duration_histogram(d),
     ):
         assert op(df).collect() == op(spread_out).collect()
+
+
+def test_json_values_are_kept_as_written(spark):
+    # Lines made up for the test.
+    from caselens.sources import extract
+
+    lines = {
+        '{"AGENT": 1.50, "RECORDID": 5}': "1.50",
+        '{"AGENT": 1e3}': "1e3",
+        '{"AGENT": {"b":1,  "a":[2, 3.0]} }': '{"b":1,  "a":[2, 3.0]}',
+        '{"AGENT": 1234567890123456789012345678901234567890}': "1234567890123456789012345678901234567890",
+        '{"AGENT": "a", "AGENT": "b"}': "b",
+        '{"AGENT": "1.50 \\" x"}': '1.50 " x',
+        '{"CASETEXT": "\\"AGENT\\": 5", "AGENT": true}': "true",
+        '{"AGENT": null}': None,
+    }
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no long, line_text string")
+    rows = extract.scan_lines(df).orderBy("line_no").collect()
+    assert [r.AGENT for r in rows] == list(lines.values())
+    assert not any(r.is_corrupt for r in rows)
+
+
+def test_number_types_in_the_merged_schema(spark):
+    # Lines made up for the test.
+    from caselens.sources import schema
+
+    lines = [
+        '{"a": 1, "b": 1.0, "c": 9223372036854775808, "d": 9223372036854775807, "e": "1.0 \\" 2.0"}',
+        '{"a": 2.0, "c": 1, "f": 12345678901234567890, "g": {}, "h": [{}], "i": {"j": {}}}',
+    ]
+    found = schema.infer_schema(spark, spark.createDataFrame([(x,) for x in lines], "line_text string"))
+    assert dict(schema.field_paths(found)) == {
+        "a": "double", "b": "double", "c": "decimal(19,0)", "d": "long", "e": "string", "f": "decimal(20,0)",
+    }
