@@ -66,11 +66,15 @@ def mean_from_days(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     quotient). With no durations the overall row has ``n = 0`` and nulls.
     Sums and counts are 64-bit.
     """
-    agg = days.groupBy(*by).agg(
-        F.sum(F.col(DAYS).cast("long")).alias("_total"), F.count(F.col(DAYS)).alias("_n")
+    return mean_of_totals(
+        days.groupBy(*by).agg(F.sum(F.col(DAYS).cast("long")).alias("_total"), F.count(F.col(DAYS)).alias("_n")), by
     )
+
+
+def mean_of_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The same columns from sums of days (``_total``) and numbers of durations (``_n``)."""
     has = F.col("_n") > 0
-    return agg.select(
+    return totals.select(
         *by,
         F.when(has, F.col("_total")).alias("total_days"),
         F.col("_n").alias(COUNT),

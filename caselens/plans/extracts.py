@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselens.functions.dates import duckdb_dmy_date
@@ -25,7 +25,7 @@ from caselens.functions.text import is_blank
 from caselens.operators import versions
 from caselens.plans import reports
 from caselens.sources import extract, schema
-from caselens.sources.tables import APPLICATION_LINES, RUN_REQUESTS, job_dir, read_table
+from caselens.sources.tables import APPLICATION_LINES, RUN_REQUESTS, job_dir, read_table, shared_dir
 
 DEFAULT_TOP_N = 10
 
@@ -33,6 +33,8 @@ DEFAULT_TOP_N = 10
 TOP_N_SHAPE = r"\A[+-]?[0-9]+\z"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
+MATCH_PARTS = 64
+
 
 class InvalidTopN(ValueError):
     """The N argument of the top-agents report is not a 32-bit integer."""
@@ -88,8 +90,7 @@ def _deliver(spark: SparkSession, name: str, lines: DataFrame, out_dir: str | No
 def schema_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The merged extract schema as a text tree: ``line_no, line``."""
     parsed = extract.parsed_lines(_lines(spark, tables_dir).select(extract.LINE_TEXT))
-    shapes = reports.grouped_shapes(parsed) or {(): (None, False)}
-    return _deliver(spark, "schema_report", reports.schema_report(spark, shapes), out_dir)
+    return _deliver(spark, "schema_report", reports.schema_report(spark, reports.merged_schemas(parsed)), out_dir)
 
 
 def record_count_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -139,37 +140,20 @@ def written_officer_report(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.text(folder).select(F.col("value").alias("line"))
 
 
-def report_set(spark: SparkSession, lines: DataFrame, out_dir: str, n: int | None = None,
-               groups: tuple[str, ...] = (), keys: DataFrame | None = None, group_types: str = "",
-               tags: DataFrame | None = None, expand=None, persist_input: bool = True) -> DataFrame:
-    """The six reports over ``lines`` (per set when ``groups`` is given), published under ``out_dir``.
-
-    The input is read and parsed once: the parsed lines are persisted -- when
-    ``tags`` (``file_name`` plus the group columns) assigns lines to sets, the
-    join happens after parsing, so a line in several sets is parsed once --
-    the schema is inferred from them, and every analysis reads the persisted
-    copy. ``expand`` may turn the stacked lines into the published rows (for
-    example one copy per run of a set). One job writes the lines as a Parquet
-    table and the text reports are written from that table; the written table
-    is returned.
+def report_set(spark: SparkSession, lines: DataFrame, out_dir: str, n: int, persist_input: bool = True) -> DataFrame:
+    """The six reports over ``lines``, published under ``out_dir``; returns the published table.
 
-    ``persist_input=False`` skips the persisted copy: each analysis then
-    re-reads and re-parses its input, which is cheaper than spilling a parsed
-    copy when the input is far larger than the cluster's memory and disk.
+    The parsed lines are kept for the second of two passes, one for the schema
+    and one for everything else. With ``persist_input=False`` they are parsed
+    again instead, which is cheaper than spilling them when the input is far
+    larger than the cluster's memory and disk.
     """
-    cols = [extract.LINE_TEXT] if tags is not None else [*groups, extract.LINE_TEXT]
-    if tags is not None:
-        cols = ["file_name", *cols]
-    parsed = extract.parsed_lines(lines.select(*cols)).select(*cols[:-1], *extract.HIDDEN)
-    if tags is not None:
-        parsed = parsed.join(tags, "file_name").select(*groups, *extract.HIDDEN)
+    shared_dir(spark)
+    parsed = extract.parsed_lines(lines.select(extract.LINE_TEXT)).select(*extract.HIDDEN)
     if persist_input:
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stacked = reports.all_reports(spark, parsed, extract.records_of(parsed, groups), n, groups, keys, group_types)
-        published = expand(stacked) if expand is not None else stacked
-        by = [c for c in published.columns if c not in ("line_no", "line")]
-        return reports.publish_reports(published, out_dir, by)
+        return reports.publish_reports(reports.all_reports(spark, parsed, n), out_dir)
     finally:
         if persist_input:
             parsed.unpersist()
@@ -198,60 +182,61 @@ def _glob_to_like(glob: F.Column) -> F.Column:
     return F.regexp_replace(escaped, r"\*", "%")
 
 
-def match_files(files: DataFrame, requests: DataFrame) -> DataFrame:
-    """Pairs of request and file where the request's glob matches the file name.
+def match_files(files: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Pairs of ``input_glob`` and file where the pattern matches the file name.
 
-    ``files`` has ``file_name`` (plus any columns, kept); ``requests`` has
-    ``run_id`` and ``input_glob``. No nested-loop join: every glob's literal
-    text before its first ``*`` is a prefix every match must start with, so
-    each file is keyed by its prefixes of the lengths those globs have (a
-    handful of lengths, at most one per distinct glob and never longer than
-    a file name), joined on (length, prefix), and only those candidates are
-    tested with LIKE.
+    ``files`` has ``file_name`` (plus any columns, kept); ``patterns`` has
+    distinct values of ``input_glob``. A match must start with the pattern's
+    text before its first ``*``. So each file is keyed by its prefixes of the
+    lengths that occur, and only pairs with equal prefixes are tested with LIKE.
+    Patterns that start with ``*`` share the empty prefix with all files, so
+    every prefix is split over ``MATCH_PARTS`` keys.
     """
-    globs = requests.select(
-        "run_id",
+    globs = patterns.select(
+        "input_glob",
         _glob_to_like(F.col("input_glob")).alias("_like"),
         F.regexp_extract(F.col("input_glob"), r"^([^*]*)", 1).alias("_prefix"),
-    ).withColumn("_plen", F.length("_prefix"))
-    lengths = sorted(r[0] for r in globs.select("_plen").distinct().collect())
-    if not lengths:
-        return files.select(F.lit(None).cast("bigint").alias("run_id"), *files.columns).where(F.lit(False))
-    keyed = files.select(*files.columns, F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_plen"))
-    keyed = keyed.withColumn("_prefix", F.substring("file_name", 1, F.col("_plen")))
-    pairs = keyed.join(globs, ["_plen", "_prefix"])
-    return pairs.where(F.expr("file_name LIKE _like ESCAPE '\\\\'")).select("run_id", *files.columns)
+    ).withColumn("_length", F.length("_prefix"))
+    lengths = globs.agg(F.sort_array(F.collect_set("_length"))).first()[0]  # no more than a file name is long
+    parts = F.sequence(F.lit(0), F.lit(MATCH_PARTS - 1))
+    globs = globs.withColumn("_part", F.explode(parts))
+    keyed = files.withColumn("_part", F.pmod(F.hash("file_name"), F.lit(MATCH_PARTS)))
+    keyed = keyed.withColumn("_length", F.explode(F.lit(lengths).cast("array<int>")))
+    keyed = keyed.withColumn("_prefix", F.substring("file_name", 1, F.col("_length")))
+    pairs = keyed.join(globs, ["_part", "_length", "_prefix"])
+    return pairs.where(F.expr("file_name LIKE _like ESCAPE '\\\\'")).select("input_glob", *files.columns)
+
+
+def _requested_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``input_glob, file_name, records``: the files of each requested pattern with their non-blank lines."""
+    files = _lines(spark, tables_dir).groupBy("file_name").agg(F.count_if(~is_blank(F.col("line_text"))).alias("records"))
+    return match_files(files, read_table(spark, tables_dir, RUN_REQUESTS).select("input_glob").distinct())
+
+
+def _checked_requests(runs: DataFrame, files: DataFrame) -> DataFrame:
+    """Every request with its pattern, status, parsed N and size of input."""
+    number = F.when(F.col("top_n").rlike(TOP_N_SHAPE), F.col("top_n").try_cast("int"))
+    sizes = files.groupBy("input_glob").agg(F.count(F.lit(1)).cast("int").alias("_files"), F.sum("records").alias("_records"))
+    joined = runs.select("run_id", "input_glob", number.alias("top_n")).join(sizes, "input_glob", "left")
+    status = F.when(F.col("top_n").isNull(), "bad_top_n").when(F.col("_files").isNull(), "no_input").otherwise("done")
+    return joined.select(
+        "input_glob",
+        "run_id",
+        status.alias("status"),
+        "top_n",
+        F.coalesce("_files", F.lit(0)).alias("n_files"),
+        F.when(status == "done", F.col("_records")).alias("n_records"),
+    )
 
 
 def run_requests_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation and input size of every requested run.
 
     Columns: run_id, status (``bad_top_n``, ``no_input`` or ``done``), top_n,
-    n_files, n_records. Files are summarised first (one row per file), then
-    matched against the request patterns (:func:`match_files`).
+    n_files, n_records.
     """
     runs = read_table(spark, tables_dir, RUN_REQUESTS)
-    lines = _lines(spark, tables_dir)
-    files = lines.groupBy("file_name").agg(F.count_if(~is_blank(F.col("line_text"))).alias("_records"))
-    accepted = F.col("top_n").rlike(TOP_N_SHAPE)
-    checked = runs.select(
-        "run_id",
-        F.when(accepted, F.col("top_n").try_cast("int")).alias("top_n"),
-        (accepted & F.col("top_n").try_cast("int").isNotNull()).alias("_accepted"),
-    )
-    per_run = match_files(files, runs.select("run_id", "input_glob")).groupBy("run_id").agg(
-        F.count(F.lit(1)).cast("int").alias("n_files"), F.sum("_records").cast("long").alias("_records")
-    )
-    joined = checked.join(per_run, "run_id", "left")
-    n_files = F.coalesce(F.col("n_files"), F.lit(0))
-    status = F.when(~F.col("_accepted"), "bad_top_n").when(n_files == 0, "no_input").otherwise("done")
-    return joined.select(
-        "run_id",
-        status.alias("status"),
-        F.when(F.col("_accepted"), F.col("top_n")).alias("top_n"),
-        n_files.cast("int").alias("n_files"),
-        F.when(status == "done", F.coalesce(F.col("_records"), F.lit(0))).cast("long").alias("n_records"),
-    )
+    return _checked_requests(runs, _requested_files(spark, tables_dir)).drop("input_glob")
 
 
 def run_requests_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -261,65 +246,36 @@ def run_requests_batch(spark: SparkSession, tables_dir: str, out_dir: str | None
     when its pattern matches no extract file, else ``done``. Validation is
     finished before anything is written.
 
-    Done runs that read the same set of files share one computation: runs are
-    grouped by an order-independent signature of their file set (file count
-    and two sums of 64-bit and 32-bit file-name hashes), the grouping is
-    verified exactly with an anti-join (any mismatch falls back to one set
-    per run), and every analysis groups by file set. The top-agents ranking
-    of a set is kept to the largest N of its runs and cut per run. The whole
-    batch costs one parse of each line per file set and one write job, which
+    Each line that a done run reads is parsed and cut into words once, for the
+    tallies of its file. The reports of a pattern add up the tallies of its
+    files; runs with the same pattern share them and differ in N only. One job
     writes each run's reports under
     ``<out_dir>/text/version=<stamp>/run_id=<id>/report=<name>``. Rejected
     runs write nothing; a run's reports depend only on its own files and N.
     """
     base = out_dir or job_dir(spark, "run_requests_batch")
-    status = run_requests_status(spark, tables_dir).checkpoint(eager=True)
-    done = status.where(F.col("status") == "done").select("run_id", "top_n")
+    shared_dir(spark)
+    files = _requested_files(spark, tables_dir).checkpoint(eager=True)
+    checked = _checked_requests(read_table(spark, tables_dir, RUN_REQUESTS), files).checkpoint(eager=True)
+    done = checked.where("status = 'done'").select("input_glob", "run_id", "top_n")
     if done.isEmpty():
-        return status
-    requests = read_table(spark, tables_dir, RUN_REQUESTS).join(done.select("run_id"), "run_id")
-    lines = _lines(spark, tables_dir)
-    files = lines.select("file_name").distinct()
-    run_files = match_files(files, requests.select("run_id", "input_glob"))
-    run_files = run_files.checkpoint(eager=True)
-    run_sets = _file_sets(run_files).join(done, "run_id").checkpoint(eager=True)
-    set_files = run_files.join(run_sets.select("run_id", "set_id"), "run_id").select("file_name", "set_id").distinct()
-    keys = run_sets.groupBy("set_id").agg(F.max(F.greatest(F.col("top_n"), F.lit(0))).alias("top_n"))
-    owners = F.broadcast(run_sets.select("set_id", "run_id", "top_n"))
-
-    def per_run(per_set: DataFrame) -> DataFrame:
-        joined = per_set.join(owners, "set_id")
-        keep = (F.col("report") != "agents") | (F.col("line_no") <= F.greatest(F.col("top_n"), F.lit(0)))
-        return joined.where(keep).select("run_id", "report", "line_no", "line")
-
-    report_set(spark, lines, base, None, ("set_id",), keys, "set_id bigint", tags=set_files, expand=per_run)
-    return status
-
-
-def _file_sets(run_files: DataFrame) -> DataFrame:
-    """``run_id, set_id``: runs reading exactly the same files share a set id.
-
-    Runs are first grouped by a signature of their file set; the grouping is
-    then checked exactly (every file of every run must be a file of its set's
-    first run and the counts must agree). If the check fails, every run keeps
-    a set of its own.
-    """
-    signature = run_files.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("_files"),
-        F.sum(F.xxhash64("file_name").cast("decimal(38,0)")).alias("_h64"),
-        F.sum(F.hash("file_name").cast("decimal(38,0)")).alias("_h32"),
-    )
-    sets = signature.select(
-        "run_id", "_files", F.min("run_id").over(Window.partitionBy("_files", "_h64", "_h32")).alias("set_id")
-    )
-    first = run_files.join(sets.where(F.col("run_id") == F.col("set_id")).select("run_id"), "run_id").select(
-        F.col("run_id").alias("set_id"), "file_name"
-    )
-    members = run_files.join(sets.select("run_id", "set_id"), "run_id")
-    strays = members.join(first, ["set_id", "file_name"], "left_anti")
-    if strays.isEmpty():
-        return sets.select("run_id", "set_id")
-    return sets.select("run_id", F.col("run_id").alias("set_id"))
+        return checked.drop("input_glob")
+    key = ["input_glob"]
+    files = files.join(done, key, "left_semi").select(*key, "file_name")
+    wanted = _lines(spark, tables_dir).join(files, "file_name", "left_semi").select("file_name", extract.LINE_TEXT)
+    parsed = extract.parsed_lines(wanted).select("file_name", *extract.HIDDEN).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        of_files = reports.tallied(reports.record_entries(extract.records_of(parsed, ["file_name"]), ["file_name"]), ["file_name"])
+        of_patterns = of_files.join(files, "file_name").drop("file_name").unionByName(reports.no_records(files.select(*key).distinct()))
+        lines = reports.tally_lines(reports.tallied(of_patterns, key), key)
+        shapes = files.join(parsed, "file_name", "left")
+        schema = reports.schema_report(spark, reports.merged_schemas(shapes, key), key)
+        lines = lines.unionByName(schema.withColumn("report", F.lit("schema")))
+        lines = lines.join(done, key).where((F.col("report") != "agents") | (F.col("line_no") <= F.col("top_n")))
+        reports.publish_reports(lines.select("run_id", "report", "line_no", "line"), base, ["run_id", "report"])
+    finally:
+        parsed.unpersist()
+    return checked.drop("input_glob")
 
 
 # ------------------------------------------------------------------- upsert

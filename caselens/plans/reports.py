@@ -14,10 +14,9 @@ words     ``[count]<TAB>word`` for every word, most frequent first
 mean      ``<truncated mean> [<exact mean, 6 decimals>]`` or ``null [null]``
 ========  =====================================================
 
-Several record sets (say, the runs of a request batch) are reported by one
-set of grouped aggregates rather than one pipeline per set: every analysis
-groups by the set key as well, and line numbers are assigned per set by a
-distributed numbering (:mod:`caselens.operators.ordering`).
+Full reports come from tallies: how often each officer, agent and word occurs,
+gathered in one pass. Tallies add up, so those of single files serve any number
+of record sets (say, the runs of a request batch) that share files.
 
 Writing never deletes earlier output: each write publishes a new version,
 ``<out>/table/version=<stamp>`` (the lines as Parquet, numbered) and
@@ -32,15 +31,16 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselens.operators.durations import DAYS, mean_from_days
+from caselens.operators.durations import DAYS, mean_duration, mean_of_totals
 from caselens.operators.ordering import LINE_NO, number_rows
 from caselens.operators.profile import COUNT, non_empty, record_count, value_counts
-from caselens.operators.words import WORD, word_tokens
-from caselens.functions.dates import days_between, is_present
-from caselens.sources.extract import merged_shape
+from caselens.operators.words import WORD, word_counts
+from caselens.functions.dates import days_between
+from caselens.functions.text import words_of
+from caselens.sources.extract import merged_shape, records_of
 from caselens.sources.schema import schema_from_shape, tree_lines
 from caselens.sources.tables import newest_complete
 
@@ -56,73 +56,47 @@ END = "PUBLICCONSULTATIONENDDATE"
 COUNTED_LINE = "[%d]\t%s"
 
 
-def officer_lines(officers: DataFrame, groups: Sequence[str] = (), max_groups: int | None = None) -> DataFrame:
+def officer_lines(officers: DataFrame) -> DataFrame:
     """Report lines from distinct officer values (column ``CASEOFFICER``)."""
-    numbered = number_rows(officers.select(*groups, OFFICER), [F.col(OFFICER).asc()], groups, max_groups)
-    return numbered.select(*groups, LINE_NO, F.col(OFFICER).alias("line"))
+    numbered = number_rows(officers.select(OFFICER), [F.col(OFFICER).asc()])
+    return numbered.select(LINE_NO, F.col(OFFICER).alias("line"))
 
 
 def top_agent_lines(counts: DataFrame, n: int) -> DataFrame:
-    """Report lines for the top ``n`` of per-agent counts (``AGENT, n``)."""
-    top = counts.orderBy(F.col(COUNT).desc(), F.col(AGENT).asc()).limit(max(int(n), 0))
-    rank = Window.orderBy(F.col(COUNT).desc(), F.col(AGENT).asc())
-    return top.select(
-        F.row_number().over(rank).cast("int").alias(LINE_NO),
-        F.format_string(COUNTED_LINE, F.col(COUNT), F.col(AGENT)).alias("line"),
-    )
+    """Report lines for the top ``n`` of per-agent counts (``AGENT, n``), for any ``n``."""
+    numbered = number_rows(counts.select(AGENT, COUNT), [F.col(COUNT).desc(), F.col(AGENT).asc()])
+    top = numbered.where(F.col(LINE_NO) <= int(n))
+    return top.select(LINE_NO, F.format_string(COUNTED_LINE, F.col(COUNT), F.col(AGENT)).alias("line"))
 
 
-def word_lines(counts: DataFrame, groups: Sequence[str] = (), max_groups: int | None = None) -> DataFrame:
+def word_lines(counts: DataFrame) -> DataFrame:
     """Report lines from per-word counts (``word, n``), most frequent first."""
-    numbered = number_rows(counts, [F.col(COUNT).desc(), F.col(WORD).asc()], groups, max_groups)
-    return numbered.select(*groups, LINE_NO, F.format_string(COUNTED_LINE, F.col(COUNT), F.col(WORD)).alias("line"))
-
-
-def count_report(records: DataFrame, groups: Sequence[str] = (), keys: DataFrame | None = None) -> DataFrame:
-    """One line per set: the number of records in decimal digits."""
-    if not groups:
-        counts = record_count(records)
-    else:
-        counts = keys.join(records.groupBy(*groups).agg(F.count(F.lit(1)).alias(COUNT)), list(groups), "left")
-    return counts.select(
-        *groups, F.lit(1).alias(LINE_NO), F.coalesce(F.col(COUNT), F.lit(0)).cast("string").alias("line")
-    )
+    numbered = number_rows(counts, [F.col(COUNT).desc(), F.col(WORD).asc()])
+    return numbered.select(LINE_NO, F.format_string(COUNTED_LINE, F.col(COUNT), F.col(WORD)).alias("line"))
 
 
-def officer_report(records: DataFrame, groups: Sequence[str] = (), max_groups: int | None = None) -> DataFrame:
-    """One line per distinct case officer, in code-point order."""
-    return officer_lines(non_empty(records.select(*groups, OFFICER), OFFICER).distinct(), groups, max_groups)
+def count_report(records: DataFrame) -> DataFrame:
+    """One line: the number of records in decimal digits."""
+    return record_count(records).select(F.lit(1).alias(LINE_NO), F.col(COUNT).cast("string").alias("line"))
 
 
-def top_agents_report(records: DataFrame, n: int | None, groups: Sequence[str] = (),
-                      keys: DataFrame | None = None, max_groups: int | None = None) -> DataFrame:
-    """``[count]<TAB>agent`` lines for the top agents, ranked from 1.
+def officer_report(records: DataFrame) -> DataFrame:
+    """One line per distinct case officer, in code-point order."""
+    return officer_lines(non_empty(records.select(OFFICER), OFFICER).distinct())
 
-    With one record set, at most ``n`` rows reach the numbering step (the
-    top-N already sits in a single partition), so a plain window numbers them.
-    With several sets, ``keys`` carries each set's ``top_n`` and the ranking
-    is a distributed numbering per set followed by a cut.
-    """
-    if not groups:
-        return top_agent_lines(value_counts(records, AGENT, ordered=False), n)
-    counts = non_empty(records.select(*groups, AGENT), AGENT).groupBy(*groups, AGENT).agg(
-        F.count(F.lit(1)).alias(COUNT)
-    )
-    numbered = number_rows(counts, [F.col(COUNT).desc(), F.col(AGENT).asc()], groups, max_groups)
-    cut = numbered.join(F.broadcast(keys.select(*groups, "top_n")), list(groups))
-    return cut.where(F.col(LINE_NO) <= F.greatest(F.col("top_n"), F.lit(0))).select(
-        *groups, LINE_NO, F.format_string(COUNTED_LINE, F.col(COUNT), F.col(AGENT)).alias("line")
-    )
 
+def top_agents_report(records: DataFrame, n: int) -> DataFrame:
+    """``[count]<TAB>agent`` lines for the top agents, ranked from 1."""
+    return top_agent_lines(value_counts(records, AGENT, ordered=False), n)
 
-def word_count_report(records: DataFrame, groups: Sequence[str] = (), max_groups: int | None = None) -> DataFrame:
+
+def word_count_report(records: DataFrame) -> DataFrame:
     """``[count]<TAB>word`` for every word, by count descending then word."""
-    counts = word_tokens(records, TEXT, keep=groups).groupBy(*groups, WORD).agg(F.count(F.lit(1)).alias(COUNT))
-    return word_lines(counts, groups, max_groups)
+    return word_lines(word_counts(records, TEXT, ordered=False))
 
 
-def mean_line(mean: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """The mean report line from :func:`mean_from_days` rows.
+def mean_line(mean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The mean report line from :func:`mean_of_totals` rows.
 
     The exact mean is the decimal quotient total/n rounded half away from
     zero to six places (decimal arithmetic, not a double), so the printed
@@ -131,80 +105,93 @@ def mean_line(mean: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     exact = F.col("total_days").cast("decimal(38,0)") / F.col(COUNT).cast("decimal(38,0)")
     text = F.format_string("%d [%s]", F.col("mean_days_int"), exact.cast("decimal(38,6)").cast("string"))
     return mean.select(
-        *groups,
+        *keys,
         F.lit(1).alias(LINE_NO),
         F.when(F.coalesce(F.col(COUNT), F.lit(0)) > 0, text).otherwise(F.lit("null [null]")).alias("line"),
     )
 
 
-def mean_report(records: DataFrame, groups: Sequence[str] = (), keys: DataFrame | None = None) -> DataFrame:
-    """One line per set: truncated and exact mean consultation length."""
-    present = records.where(is_present(START) & is_present(END))
-    days = present.select(*groups, days_between(START, END).alias(DAYS))
-    means = mean_from_days(days, groups)
-    if groups:
-        means = keys.select(*groups).join(means, list(groups), "left")
-    return mean_line(means, groups)
+def mean_report(records: DataFrame) -> DataFrame:
+    """One line: the truncated and the exact mean consultation length."""
+    return mean_line(mean_duration(records))
 
 
-def schema_report(spark: SparkSession, shapes: dict[tuple, tuple[str | None, bool]],
-                  groups: Sequence[str] = (), group_types: str = "") -> DataFrame:
-    """The schema tree of each set, from its merged variant shape.
+def merged_schemas(parsed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``keys, shape, bad``: the merged shape of parsed lines, and 1 if any of them is corrupt."""
+    return parsed.groupBy(*keys).agg(merged_shape().alias("shape"), F.max(F.col("is_corrupt").cast("int")).alias("bad"))
 
-    ``shapes`` maps a set key (a tuple of group values; ``()`` for one set) to
-    ``(shape, any_corrupt)``. Only schemas -- bounded by the number of field
-    paths per set -- are handled on the driver.
-    """
-    rows = []
-    for key, (shape, bad) in shapes.items():
-        for i, line in enumerate(tree_lines(schema_from_shape(spark, shape, bad))):
-            rows.append((*key, i + 1, line))
-    ddl = ", ".join(filter(None, [group_types, "line_no int, line string"]))
-    return spark.createDataFrame(rows, ddl)
-
-
-def grouped_shapes(parsed: DataFrame, groups: Sequence[str] = ()) -> dict[tuple, tuple[str | None, bool]]:
-    """Merged variant shape and corrupt flag per set (one small row per set)."""
-    rows = parsed.groupBy(*groups).agg(
-        merged_shape().alias("shape"), F.max(F.col("is_corrupt").cast("int")).alias("bad")
-    ).collect()
-    return {tuple(r[g] for g in groups): (r["shape"], r["bad"] == 1) for r in rows}
-
-
-def all_reports(spark: SparkSession, parsed: DataFrame, records: DataFrame, n: int | None,
-                groups: Sequence[str] = (), keys: DataFrame | None = None, group_types: str = "") -> DataFrame:
-    """The six reports over ``records`` as ``*groups, report, line_no, line``.
-
-    ``parsed`` holds the parsed lines (``_parsed`` variant, ``is_corrupt``
-    and the group columns) for schema inference. With one set, ``keys`` is
-    not needed; with several it lists every set (and its ``top_n``), so that
-    empty sets still get their count and mean lines.
+
+def schema_report(spark: SparkSession, shapes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The schema tree of each row of :func:`merged_schemas`.
+
+    Each distinct schema is drawn once on the driver, however many record sets share it.
     """
-    shapes = grouped_shapes(parsed, groups)
-    if not groups and not shapes:
-        shapes = {(): (None, False)}
-    known: set = set()
-    if groups:
-        known = {tuple(r[g] for g in groups) for r in keys.select(*groups).collect()}
-        for key in known - set(shapes):
-            shapes[key] = (None, False)
-    bound = len(known) or None
-    parts = {
-        "schema": schema_report(spark, shapes, groups, group_types),
-        "count": count_report(records, groups, keys),
-        "officers": officer_report(records, groups, bound),
-        "agents": top_agents_report(records, n, groups, keys, bound),
-        "words": word_count_report(records, groups, bound),
-        "mean": mean_report(records, groups, keys),
-    }
-    frames = [
-        df.select(*groups, F.lit(name).alias("report"), F.col(LINE_NO).cast("int"), "line")
-        for name, df in parts.items()
+    shapes = shapes.checkpoint(eager=True)
+    drawn = [
+        (shape, bad, i + 1, line)
+        for shape, bad in shapes.select("shape", "bad").distinct().collect()
+        for i, line in enumerate(tree_lines(schema_from_shape(spark, shape, bad == 1)))
     ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    trees = spark.createDataFrame(drawn, f"_shape string, _bad int, {LINE_NO} int, line string")
+    same = F.col("shape").eqNullSafe(F.col("_shape")) & F.col("bad").eqNullSafe(F.col("_bad"))
+    return shapes.join(trees, same).select(*keys, LINE_NO, "line")
+
+
+def tallied(entries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add up the entries of :func:`record_entries`, or tallies of parts of the records."""
+    sums = [F.sum(c).alias(c) for c in (COUNT, "_total", "_n")]
+    return entries.groupBy(*keys, "report", "value").agg(*sums)
+
+
+def record_entries(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """What each record adds to the reports: ``keys, report, value, n, _total, _n``.
+
+    One entry for its officer, its agent and each of its words, and one under
+    ``count`` for the record itself with its consultation length.
+    """
+    def entry(report: str, value: Column) -> Column:
+        return F.struct(F.lit(report).alias("report"), value.alias("value"))
+
+    named = F.array(entry("count", F.lit("records")), entry("officers", F.col(OFFICER)), entry("agents", F.col(AGENT)))
+    words = F.transform(words_of(F.coalesce(TEXT, F.lit(""))), lambda word: entry("words", word))
+    entries = records.select(*keys, days_between(START, END).cast("long").alias(DAYS), F.inline(F.concat(named, words)))
+    days = F.when(F.col("report") == "count", F.col(DAYS))
+    return entries.where("value <> ''").select(
+        *keys, "report", "value", F.lit(1).cast("long").alias(COUNT), days.alias("_total"), days.isNotNull().cast("long").alias("_n")
+    )
+
+
+def no_records(sets: DataFrame) -> DataFrame:
+    """An entry without a record for each row of ``sets``, so that an empty set has its count and mean lines."""
+    zero, missing = F.lit(0).cast("long"), F.lit(None).cast("long")
+    return sets.select(
+        "*", F.lit("count").alias("report"), F.lit("records").alias("value"), zero.alias(COUNT), missing.alias("_total"), zero.alias("_n")
+    )
+
+
+def tally_lines(tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """All report lines but the schema's, as ``keys, report, line_no, line``, from :func:`tallied` rows.
+
+    The lines of all lists are numbered in one go. Agents are listed to the last one.
+    """
+    rank = F.when(F.col("report") == "officers", 0).otherwise(F.col(COUNT))
+    numbered = number_rows(tallies, [rank.desc(), F.col("value").asc()], [*keys, "report"])
+    line = (
+        F.when(F.col("report") == "count", F.col(COUNT).cast("string"))
+        .when(F.col("report") == "officers", F.col("value"))
+        .otherwise(F.format_string(COUNTED_LINE, F.col(COUNT), F.col("value")))
+    )
+    totals = numbered.where(F.col("report") == "count")
+    mean = mean_line(mean_of_totals(totals, keys), keys).select(*keys, F.lit("mean").alias("report"), LINE_NO, "line")
+    return numbered.select(*keys, "report", LINE_NO, line.alias("line")).unionByName(mean)
+
+
+def all_reports(spark: SparkSession, parsed: DataFrame, n: int) -> DataFrame:
+    """The six reports over the lines of ``parsed`` as ``report, line_no, line``."""
+    entries = record_entries(records_of(parsed, ())).unionByName(no_records(spark.range(1).select()))
+    lines = tally_lines(tallied(entries)).where((F.col("report") != "agents") | (F.col(LINE_NO) <= n))
+    schema = schema_report(spark, merged_schemas(parsed))
+    return schema.select(F.lit("schema").alias("report"), LINE_NO, "line").unionByName(lines)
 
 
 # ---------------------------------------------------------------- writing

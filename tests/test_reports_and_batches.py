@@ -54,7 +54,7 @@ def test_run_batch_reports_equal_full_reports_of_each_subset(spark, sf_small, tm
     runs = {r["run_id"]: r for r in spark.read.parquet(os.path.join(sf_small, "run_requests.parquet")).collect()}
     done = [rid for rid, r in status.items() if r["status"] == "done"]
     assert done and set(written.select("run_id").distinct().toPandas()["run_id"]) == set(done)
-    for rid in done[:3]:
+    for rid in done:
         pattern = runs[rid]["input_glob"].replace("*", "%")
         subset = lines.where(F.col("file_name").like(pattern))
         expected = extracts.report_set(spark, subset, str(tmp_path / f"one-{rid}"), max(status[rid]["top_n"], 0))
@@ -127,11 +127,11 @@ def test_glob_matching_equals_like_on_every_pair(spark):
     globs = ["planning_extract_2015*.json", "*.json", "a%b_*", "*", "planning_extract_*_00001.json", "nothing*",
              "x.json", ""]
     files = spark.createDataFrame([(n,) for n in names], "file_name string")
-    requests = spark.createDataFrame(list(enumerate(globs)), "run_id bigint, input_glob string")
-    got = sorted(tuple(r) for r in extracts.match_files(files, requests).collect())
+    patterns = spark.createDataFrame([(g,) for g in globs], "input_glob string")
+    got = sorted(tuple(r) for r in extracts.match_files(files, patterns).collect())
     import fnmatch
 
-    want = sorted((i, n) for i, g in enumerate(globs) for n in names if fnmatch.fnmatchcase(n, g.replace("[", "[[]")))
+    want = sorted((g, n) for g in globs for n in names if fnmatch.fnmatchcase(n, g.replace("[", "[[]")))
     assert got == want
 
 
