@@ -59,15 +59,18 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     return os.path.join(base, uuid.uuid4().hex) if fresh else base
 
 
-
-def newest_complete(spark: SparkSession, pattern: str) -> str | None:
-    """The last folder, by path, that matches ``pattern`` and was written to its end.
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match ``pattern`` and were written to their end, in order of their paths.
 
     Spark marks a folder with ``_SUCCESS`` once all of its files are in place, so
-    a write that stopped part-way is never taken. None means that nothing has been
-    written yet; any other failure of the file system is raised.
+    a write that stopped part-way is never taken. The list is empty if nothing has
+    been written yet; any other failure of the file system is raised.
     """
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_SUCCESS")
     found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
-    paths = sorted(status.getPath().getParent().toString() for status in found or [])
-    return paths[-1] if paths else None
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
+def newest_complete(spark: SparkSession, pattern: str) -> str | None:
+    """The last of :func:`complete_folders`, or None."""
+    return next(reversed(complete_folders(spark, pattern)), None)

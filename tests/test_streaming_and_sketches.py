@@ -5,9 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
-from caselens.operators import durations, profile, sketches, words
+from caselens.operators import durations, profile, sketches, versions, words
 from caselens.plans import applications, extracts
-from caselens.streaming import ingest, running
+from caselens.streaming import ingest, running, upsert
 
 
 def _rows(df):
@@ -119,10 +119,8 @@ def test_quantiles_within_rank_error(spark, sf_small):
         assert lo <= p * n + 0.01 * n and hi >= p * n - 0.01 * n
 
 
-def test_incremental_upsert_equals_batch_and_survives_replays(spark, sf_small, tmp_path):
-    from caselens.operators import versions
-    from caselens.streaming import upsert
-
+def test_incremental_upsert_equals_batch_and_survives_replays(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "MERGE_EVERY", 2)
     lines = spark.read.parquet(os.path.join(sf_small, "application_lines.parquet"))
     # The extract arrives file by file, newest files first.
     source = tmp_path / "arrivals"
@@ -132,16 +130,37 @@ def test_incremental_upsert_equals_batch_and_survives_replays(spark, sf_small, t
     stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 2).parquet(str(source / "*"))
     table, quarantine, ck = str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "ck")
     upsert.upsert_lines(stream, table, quarantine, ck)
-    from caselens.plans.tables import current_table
-
-    got = current_table(spark, table)
+    got = upsert.current_records(spark, table)
+    assert any(folder.endswith("-merged") for folder in os.listdir(table))
     want = versions.upsert_records(None, versions.extract_candidates(lines))
     assert _rows(got) == _rows(want)
     assert _rows(upsert.quarantined_lines(spark, quarantine)) == _rows(extracts.corrupt_json_lines(spark, sf_small))
     # Replaying every file again (a lost checkpoint) leaves the same table.
     stream = spark.readStream.schema(lines.schema).parquet(str(source / "*"))
     upsert.upsert_lines(stream, table, str(tmp_path / "q2"), str(tmp_path / "ck2"))
-    assert _rows(current_table(spark, table)) == _rows(want)
+    assert _rows(upsert.current_records(spark, table)) == _rows(want)
+
+
+def test_an_upsert_reads_finished_changes_only_and_rewrites_none(spark, tmp_path):
+    # Made-up extract lines: the second file holds a newer version of record 1 and a broken line.
+    def line(day, record, agent):
+        return (f"planning_extract_201501{day:02d}_00000.json", record, f'{{"RECORDID": {record}, "AGENT": "{agent}"}}')
+
+    kind = "file_name string, line_no bigint, line_text string"
+    source, table, quarantine, ck = (str(tmp_path / name) for name in ("in", "t", "q", "ck"))
+    assert upsert.current_records(spark, table).count() == upsert.quarantined_lines(spark, quarantine).count() == 0
+    spark.createDataFrame([line(1, 1, "A"), line(1, 2, "B")], kind).write.parquet(f"{source}/a")
+    upsert.upsert_lines(spark.readStream.schema(kind).parquet(f"{source}/*"), table, quarantine, ck)
+    spark.createDataFrame([line(2, 1, "C"), ("planning_extract_20150102_00000.json", 9, "{")], kind).write.parquet(f"{source}/b")
+    upsert.upsert_lines(spark.readStream.schema(kind).parquet(f"{source}/*"), table, quarantine, ck)
+    changes = upsert.current_changes(spark, table)
+    assert [spark.read.parquet(c).count() for c in changes] == [2, 1]
+    # Attempts that stopped part-way, with rows of their own.
+    for folder in (f"{table}/change=99999999999999999999-00000000", f"{quarantine}/batch={1:020d}/attempt=z"):
+        spark.read.parquet(changes[0]).write.parquet(folder)
+        os.remove(f"{folder}/_SUCCESS")
+    assert _rows(upsert.current_records(spark, table).select("RECORDID", "AGENT")) == [(1, "C"), (2, "B")]
+    assert _rows(upsert.quarantined_lines(spark, quarantine).select("line_text")) == [("{",)]
 
 
 def test_live_reports_over_several_batches_equal_the_full_report(spark, sf_small, tmp_path):
