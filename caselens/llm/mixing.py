@@ -24,6 +24,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 4096
 MOST_REPEATS = 3
+SLOTS_IN_TASK = 1 << 18
 CHUNKS = 4096  # parts of a source whose lengths are added up separately
 SEED = 20240229
 
@@ -106,11 +107,14 @@ def mix_sources(records: DataFrame, order: list[str]) -> DataFrame:
     earlier = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     quotas = quotas.withColumn("offset", F.coalesce(F.sum("quota").over(earlier), F.lit(0)))
     quotas = quotas.withColumn("slots", F.sum("quota").over(Window.partitionBy()))
+    quotas = written(quotas, "mix-quotas")
+    # A few rows become very many here, so the number of tasks follows the slots and not the bytes before.
+    tasks = (quotas.agg(F.max("slots")).first()[0] or 0) // SLOTS_IN_TASK + 1
     step = 1 << 14
     slots = (
         quotas.where("quota > 0")
         .withColumn("low", F.explode(F.sequence(F.lit(0).cast("long"), F.col("quota") - 1, F.lit(step).cast("long"))))
-        .repartition("source", "low")
+        .repartition(tasks, "source", "low")
         .withColumn("k", F.explode(F.sequence("low", F.least(F.col("low") + step, "quota") - 1)))
         .withColumn("block", permuted_index(F.col("k") % F.col("blocks"), "blocks", F.xxhash64("source", F.lit(SEED))))
         .withColumn("place", permuted_index(F.col("offset") + F.col("k"), "slots", F.lit(SEED).cast("long")))
