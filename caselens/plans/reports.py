@@ -149,15 +149,22 @@ def record_entries(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     One entry for its officer, its agent and each of its words, and one under
     ``count`` for the record itself with its consultation length.
     """
-    def entry(report: str, value: Column) -> Column:
-        return F.struct(F.lit(report).alias("report"), value.alias("value"))
-
-    named = F.array(entry("count", F.lit("records")), entry("officers", F.col(OFFICER)), entry("agents", F.col(AGENT)))
-    words = F.transform(words_of(F.coalesce(TEXT, F.lit(""))), lambda word: entry("words", word))
-    entries = records.select(*keys, days_between(START, END).cast("long").alias(DAYS), F.inline(F.concat(named, words)))
+    def entry(report: str, values: Column) -> Column:
+        return F.struct(F.lit(report).alias("report"), values.alias("values"))
+
+    found = F.array(
+        entry("count", F.array(F.lit("records"))),
+        entry("officers", F.array(OFFICER)),
+        entry("agents", F.array(AGENT)),
+        entry("words", words_of(TEXT)),
+    )
+    lists = records.select(*keys, days_between(START, END).cast("long").alias(DAYS), F.inline(found))
     days = F.when(F.col("report") == "count", F.col(DAYS))
+    entries = lists.select(*keys, "report", days.alias(DAYS), F.explode("values").alias("value"))
     return entries.where("value <> ''").select(
-        *keys, "report", "value", F.lit(1).cast("long").alias(COUNT), days.alias("_total"), days.isNotNull().cast("long").alias("_n")
+        *keys, "report", "value",
+        F.lit(1).cast("long").alias(COUNT),
+        F.col(DAYS).alias("_total"), F.col(DAYS).isNotNull().cast("long").alias("_n"),
     )
 
 
