@@ -28,7 +28,7 @@ SEED_SHARE = 0.5  # the rarer half of an item's n-grams are its seeds
 LEAST_SCORE = 0.6
 BLOCK_ITEMS = 20_000  # items handled in one pass over the texts
 MATCH, MISMATCH, GAP = 1.0, -1.0, -1.0
-FINDS = "row_id long, item long, score double, first_word long, last_word long"
+FINDS = "item long, score double, first_word long, last_word long"
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +143,8 @@ def find_items(texts: DataFrame, items: DataFrame, least: float = LEAST_SCORE) -
     fewer words than a seed, null texts and null items match nothing.
     """
     spark = texts.sparkSession
-    found = spark.createDataFrame([], FINDS)
+    schema = f"row_id {texts.schema['row_id'].dataType.simpleString()}, {FINDS}"
+    found = spark.createDataFrame([], schema)
     usable = items.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
     numbered = usable.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.ceil(F.lit(max(1, usable.count()) / BLOCK_ITEMS))))
     for (part,) in numbered.select("part").distinct().sort("part").collect():
@@ -173,7 +174,7 @@ def find_items(texts: DataFrame, items: DataFrame, least: float = LEAST_SCORE) -
                 if finds:
                     yield pa.RecordBatch.from_arrays(columns, names=["row_id", "item", "score", "first_word", "last_word"])
 
-        found = found.union(texts.select("row_id", "text").mapInArrow(align, FINDS))
+        found = found.union(texts.select("row_id", "text").mapInArrow(align, schema))
     return found
 
 
@@ -185,7 +186,12 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that reproduce no item, with their columns."""
-    marked = written(docs.withColumn("row_id", F.monotonically_increasing_id()), "decontamination")
-    found = find_items(marked.select("row_id", "text"), items).select("row_id").distinct()
-    return marked.join(found, "row_id", "left_anti").drop("row_id")
+    """The rows of ``docs`` that reproduce no item, with their columns.
+
+    Texts are known by their SHA-256, so that only digests are kept and joined;
+    equal texts stay or go together, and null texts stay.
+    """
+    digest = F.sha2(F.col("text").cast("binary"), 256)
+    found = find_items(docs.select(digest.alias("row_id"), "text"), items)
+    leaked = written(found.select(F.col("row_id").alias("_leaked")).distinct(), "leaked-texts")
+    return docs.join(leaked, digest == F.col("_leaked"), "left_anti")
