@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from helpers import documents
 
-from caselens.llm.decontamination import alignment, clean_documents, contaminated_documents
+from caselens.llm.decontamination import alignment, clean_documents, contaminated_documents, find_items
 
 
 def plain_alignment(item, passage):
@@ -68,3 +68,22 @@ def test_clean_documents_keep_their_columns(spark, case, tmp_path):
     assert {r.doc_id for r in kept.collect()} == {*range(300), 1000, 1001} - {d for d, _ in expected}
     assert clean_documents(docs.limit(0), items).count() == 0
     assert clean_documents(docs, items.limit(0)).count() == docs.count()
+
+
+def test_every_passage_that_reaches_the_least_score_is_found(spark):
+    rng = random.Random(8)
+    text = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    items = {i: text(n) for i, n in enumerate([*range(3, 14), 20, 31, 40, 59])}
+    rows, expected = [], {}
+    for i, item in items.items():
+        replaced = [[("new" if (k + 1) % step == 0 else w) for k, w in enumerate(item)] for step in (5, 6, 7)]
+        inserted = [[x for k, w in enumerate(item) for x in ([w, "new"] if (k + 1) % step == 0 else [w])] for step in (3, 4)]
+        for copy in [item, *replaced, *inserted, item[len(item) // 3 :]]:
+            body = text(30) + copy + text(30)
+            score = plain_alignment(item, body) / len(item)
+            if score >= 0.6:
+                expected[len(rows), i] = score
+            rows.append((len(rows), " ".join(body)))
+    texts = spark.createDataFrame(rows, "row_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    assert {(r.row_id, r.item): r.score for r in find_items(texts, table).collect()} == expected
