@@ -2,10 +2,12 @@
 
 Equal vectors are taken together first. A neighbour graph starts from vectors that
 fall close together in several random orders, and improves by comparing the
-neighbours of each vector with one another, until a round finds no new link. Lists
-of a fixed length are saturated inside dense groups, so in the end each group that
-the links connect is compared as a whole, in blocks. An audit compares a random
-sample with all vectors; if links are missing, the search goes on from new orders.
+neighbours of each vector with one another, until a round finds no new link. Every
+link that a comparison finds joins two groups, whether or not the lists of
+neighbours have room for it. Further searches start from new orders and keep apart
+lists for neighbours inside and outside of a vector's group, so that a dense group
+does not fill them, until a search joins no more groups. In the end each group is compared as a whole,
+in blocks.
 """
 
 from __future__ import annotations
@@ -28,10 +30,8 @@ USEFUL_COSINE = 0.7  # neighbours farther away than this lead to no near duplica
 ORDERS = 4
 ORDER_BLOCK = 256
 GROUP_BLOCK = 1024
-AUDITED = 256
-LEAST_RECALL = 0.99
-MOST_SEARCHES = 5
-EDGES = "a long, b long, cosine double"
+OUTSIDE, INSIDE, JOIN = 0, 1, 2  # a neighbour in another group or the same one; two groups that a link joins
+EDGES = "a long, b long, cosine double, kind long"
 
 
 def usable(vector: Column) -> Column:
@@ -52,31 +52,48 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def edges(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(cosine)], names=["a", "b", "cosine"])
+def edges(a: np.ndarray, b: np.ndarray, cosine: np.ndarray, kind: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (a, b, cosine, kind.astype(np.int64))], names=["a", "b", "cosine", "kind"])
+
+
+def joins(groups: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    """Each group with the smallest one that the links between places ``a`` and ``b`` lead to."""
+    low, before = groups.copy(), None
+    while before is None or (low != before).any():
+        before = low.copy()
+        np.minimum.at(low, a, low[b])
+        np.minimum.at(low, b, low[a])
+    moved = low < groups
+    pairs = np.unique(np.stack([groups[moved], low[moved]]), axis=1)
+    return edges(*pairs, np.ones(pairs.shape[1]), np.full(pairs.shape[1], JOIN))
 
 
 def nearest_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each vector, its nearest ones among those sorted close to it."""
+    """For each vector, its nearest ones among those sorted close to it, and the groups that they join."""
     for batch in batches:
         for start in range(0, batch.num_rows, ORDER_BLOCK):
             block = batch.slice(start, ORDER_BLOCK)
-            ids, rows = block.column("node").to_numpy(), unit_rows(block.column("vector"))
+            ids, groups, rows = block.column("node").to_numpy(), block.column("component").to_numpy(), unit_rows(block.column("vector"))
             cosine = rows @ rows.T
             np.fill_diagonal(cosine, -2)
-            k = min(NEIGHBOURS, len(ids) - 1)
-            if k > 0:
-                near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-                value = np.take_along_axis(cosine, near, axis=1)
-                row, place = np.nonzero(value >= USEFUL_COSINE)
-                yield edges(ids[row], ids[near[row, place]], value[row, place])
+            inside = groups[:, None] == groups
+            yield joins(groups, *np.nonzero(np.triu(cosine >= LEAST_COSINE) & ~inside))
+            for kind, own in ((OUTSIDE, ~inside), (INSIDE, inside)):
+                k = min(NEIGHBOURS, len(ids) - 1)
+                if k > 0 and own.any():
+                    value = np.where(own, cosine, -2)
+                    near = np.argpartition(-value, k - 1, axis=1)[:, :k]
+                    value = np.take_along_axis(value, near, axis=1)
+                    row, place = np.nonzero(value >= USEFUL_COSINE)
+                    yield edges(ids[row], ids[near[row, place]], value[row, place], np.full(len(row), kind))
 
 
 def neighbours_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the neighbours of each vector with one another."""
     for table in whole_runs(batches, ["centre"]):
-        centre, ids, rows = table.column("centre").to_numpy(), table.column("node").to_numpy(), unit_rows(table.column("vector"))
-        first, step = np.arange(len(ids)), 0
+        centre, ids, groups = (table.column(c).to_numpy() for c in ("centre", "node", "component"))
+        rows = unit_rows(table.column("vector"))
+        first, step, linked = np.arange(len(ids)), 0, [np.empty((2, 0), dtype=np.int64)]
         while len(first):
             step += 1
             first = first[first + step < len(ids)]
@@ -84,20 +101,27 @@ def neighbours_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             for part in np.array_split(first, len(first) // 20_000 + 1):
                 cosine = np.einsum("ij,ij->i", rows[part], rows[part + step])
                 near = (cosine >= USEFUL_COSINE) & (ids[part] != ids[part + step])
-                a, b, cosine = ids[part[near]], ids[part[near] + step], cosine[near]
-                yield edges(np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([cosine, cosine]))
+                left, right, cosine = part[near], part[near] + step, cosine[near]
+                inside = groups[left] == groups[right]
+                kind = np.where(inside, INSIDE, OUTSIDE)
+                a, b = ids[left], ids[right]
+                yield edges(np.concatenate([a, b]), np.concatenate([b, a]), np.tile(cosine, 2), np.tile(kind, 2))
+                new = (cosine >= LEAST_COSINE) & ~inside
+                linked.append(np.stack([left[new], right[new]]))
+        yield joins(groups, *np.concatenate(linked, axis=1))
 
 
 def nearest(found: DataFrame) -> DataFrame:
-    """The best ``NEIGHBOURS`` of each vector."""
-    best = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    once = found.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    return once.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= NEIGHBOURS).drop("_rank")
+    """The best ``NEIGHBOURS`` of each vector inside and outside of its group, and all joins of groups."""
+    best = Window.partitionBy("a", "kind").orderBy(F.desc("cosine"), "b")
+    once = found.groupBy("a", "b", "kind").agg(F.max("cosine").alias("cosine")).select("a", "b", "cosine", "kind")
+    return once.withColumn("_rank", F.row_number().over(best)).where((F.col("_rank") <= NEIGHBOURS) | (F.col("kind") == JOIN)).drop("_rank")
 
 
-def searched(nodes: DataFrame, known: DataFrame | None, first_order: int) -> DataFrame:
-    """A neighbour graph (a, b, cosine), grown from ``ORDERS`` random orders and ``known`` links."""
-    found = known
+def searched(nodes: DataFrame, first_order: int) -> DataFrame:
+    """Pairs of groups (a, b) joined by links that a search from ``ORDERS`` random orders finds."""
+    found = None
+    columns = ["node", "vector", "component"]
     for order in range(first_order, first_order + ORDERS):
 
         def marked(batches: Iterator[pa.RecordBatch], order=order) -> Iterator[pa.RecordBatch]:
@@ -107,19 +131,21 @@ def searched(nodes: DataFrame, known: DataFrame | None, first_order: int) -> Dat
                 code = ((rows[:, : len(planes)] @ planes) > 0) @ (1 << np.arange(24))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(code)], names=[*batch.schema.names, "code"])
 
-        coded = nodes.select("node", "vector").mapInArrow(marked, f"node long, vector {nodes.schema['vector'].dataType.simpleString()}, code long")
+        schema = f"node long, vector {nodes.schema['vector'].dataType.simpleString()}, component long, code long"
+        coded = nodes.select(*columns).mapInArrow(marked, schema)
         near = coded.repartitionByRange("code", "node").sortWithinPartitions("code", "node").mapInArrow(nearest_in_order, EDGES)
         found = near if found is None else found.union(near)
     graph = written(nearest(found), "neighbours")
     links = -1
-    while (now := graph.where(F.col("cosine") >= LEAST_COSINE).count()) > links:
+    while (now := graph.where((F.col("cosine") >= LEAST_COSINE) & (F.col("kind") != JOIN)).count()) > links:
         links = now
-        # Around each vector stand its neighbours, those that count it as one, and itself.
-        reverse = graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")
-        around = nearest(reverse).union(graph).select(F.col("a").alias("centre"), F.col("b").alias("node")).distinct()
-        around = around.join(nodes.select("node", "vector"), "node").repartition("centre").sortWithinPartitions("centre")
+        # Around each vector stand its neighbours and those that count it as one.
+        lists = graph.where(F.col("kind") != JOIN)
+        reverse = lists.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine", "kind")
+        around = nearest(reverse).union(lists).select(F.col("a").alias("centre"), F.col("b").alias("node")).distinct()
+        around = around.join(nodes.select(*columns), "node").repartition("centre").sortWithinPartitions("centre")
         graph = written(nearest(graph.union(around.mapInArrow(neighbours_joined, EDGES))), "neighbours")
-    return graph
+    return graph.where(F.col("kind") == JOIN).select("a", "b")
 
 
 def links_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,26 +178,6 @@ def counted_links(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     return dealt.mapInArrow(links_in_groups, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
 
 
-def recall(nodes: DataFrame, links: DataFrame) -> float:
-    """Share of the links of ``AUDITED`` random vectors that were found, against a comparison with all vectors."""
-    sample = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "vector").toArrow()
-    if not sample.num_rows:
-        return 1.0
-    ids, rows = sample.column("node").to_numpy(), unit_rows(sample.column("vector"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            other, copies = unit_rows(batch.column("vector")), batch.column("copies").to_numpy()
-            width = min(rows.shape[1], other.shape[1])
-            linked = rows[:, :width] @ other[:, :width].T >= LEAST_COSINE
-            linked &= ids[:, None] != batch.column("node").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked @ copies)], names=["node", "n"])
-
-    true = nodes.mapInArrow(compare, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
-    both = true.join(links, "node", "left").agg(F.sum("n"), F.sum(F.coalesce("links", F.lit(0)))).first()
-    return both[1] / both[0] if both[0] else 1.0
-
-
 def near_vectors(vectors: DataFrame) -> DataFrame:
     """Every row of ``vectors`` (with ``embedding``), its ``n_links`` and its group's ``root``.
 
@@ -183,13 +189,19 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     rows = written(rows, "vectors")
     same = rows.where(usable(F.col("embedding"))).groupBy(F.col("embedding").alias("vector"))
     nodes = written(same.agg(F.count("*").alias("copies")).withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
-    graph, links, groups = None, None, None
-    for search in range(MOST_SEARCHES):
-        graph = searched(nodes, graph, search * ORDERS)
-        groups = connected_components(graph.where(F.col("cosine") >= LEAST_COSINE).select("a", "b"))
-        links = written(counted_links(nodes, groups), "links")
-        if recall(nodes, links) >= LEAST_RECALL:
+    groups = nodes.select("node", F.col("node").alias("component"))
+    search = 0
+    while True:
+        grouped = written(nodes.join(groups, "node"), "grouped-vectors")
+        new = searched(grouped, search * ORDERS)
+        if new.isEmpty():
             break
+        # Every turn but the last joins groups, so the search comes to an end.
+        stars = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(new))
+        groups = nodes.select("node").join(stars, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+        groups = written(groups, "groups")
+        search += 1
+    links = counted_links(nodes, groups)
     summary = nodes.join(links, "node", "left").join(groups, "node", "left").select(
         "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("root")
     )

@@ -36,3 +36,16 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, tmp_path, monkeypatch,
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "vec_id long, embedding array<float>, label int").write.parquet(f"{tmp_path}/embeddings.parquet")
     assert embedding_dedup.embedding_groups(spark, str(tmp_path)).count() == 0
+
+
+def test_groups_linked_less_closely_than_inside_are_one(spark):
+    rng = np.random.default_rng(3)
+    rows, pairs = [], 12
+    for _ in range(pairs):
+        centre, aside = np.linalg.qr(rng.normal(size=(64, 2)))[0].T
+        for turn in (0, 0.26):  # cosine of about 0.967 between the halves
+            rows += [np.cos(turn) * centre + np.sin(turn) * aside + rng.normal(size=64) * 0.003 for _ in range(15)]
+    table = [(i, [float(x) for x in v]) for i, v in enumerate(rows)]
+    found = embedding_dedup.near_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>")).collect()
+    assert {r.n_links for r in found} == {29}
+    assert len({(r.vec_id // 30, r.root) for r in found}) == len({r.root for r in found}) == pairs
