@@ -6,8 +6,9 @@ neighbours of each vector with one another, until a round finds no new link. Eve
 link that a comparison finds joins two groups, whether or not the lists of
 neighbours have room for it. Further searches start from new orders and keep apart
 lists for neighbours inside and outside of a vector's group, so that a dense group
-does not fill them, until a search joins no more groups. In the end each group is compared as a whole,
-in blocks.
+does not fill them, until a search joins no more groups. Then an audit compares
+random vectors with all others; if links are missing, the search goes on. In the
+end each group is compared as a whole, in blocks.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ USEFUL_COSINE = 0.7  # neighbours farther away than this lead to no near duplica
 ORDERS = 4
 ORDER_BLOCK = 256
 GROUP_BLOCK = 1024
+AUDIT_BLOCK = 1024  # vectors compared with all others at a time
+AUDITED = 100  # vectors with links, outside of large groups, that an audit needs
+LARGE_GROUP = 100  # links of a vector in a large group
+LEAST_RECALL = 0.99
 OUTSIDE, INSIDE, JOIN = 0, 1, 2  # a neighbour in another group or the same one; two groups that a link joins
 EDGES = "a long, b long, cosine double, kind long"
 
@@ -178,6 +183,49 @@ def counted_links(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     return dealt.mapInArrow(links_in_groups, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
 
 
+def audited(nodes: DataFrame, seed: int) -> tuple[float, set[tuple[int, int]]]:
+    """Mean share of a random vector's links that lie in its group, and the pairs of groups that the others join.
+
+    Random vectors are compared with all others until ``AUDITED`` of them have
+    links and lie outside of large groups, or none is left. Vectors in large
+    groups have a mean of their own; the lower one counts.
+    """
+    parts = max(1, -(-nodes.count() // AUDIT_BLOCK))
+    shares: dict[bool, list[float]] = {False: [], True: []}
+    missing = set()
+    for part in range(parts):
+        drawn = nodes.where(F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(parts)) == part)
+        sample = drawn.select("node", "component", "vector").toArrow()
+        if not sample.num_rows:
+            continue
+        ids, groups, rows = sample.column("node").to_numpy(), sample.column("component").to_numpy(), unit_rows(sample.column("vector"))
+
+        def compare(batches: Iterator[pa.RecordBatch], ids=ids, groups=groups, rows=rows) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, GROUP_BLOCK):
+                    block = batch.slice(start, GROUP_BLOCK)
+                    other = unit_rows(block.column("vector"))
+                    width = min(rows.shape[1], other.shape[1])
+                    linked = rows[:, :width] @ other[:, :width].T >= LEAST_COSINE
+                    one, two = np.nonzero(linked & (ids[:, None] != block.column("node").to_numpy()))
+                    pairs, n = np.unique(np.stack([one, block.column("component").to_numpy()[two]]), axis=1, return_counts=True)
+                    columns = [ids[pairs[0]], groups[pairs[0]], pairs[1], n]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "a", "b", "n"])
+
+        found = nodes.select("node", "component", "vector").mapInArrow(compare, "node long, a long, b long, n long")
+        links: dict[int, list[int]] = {}
+        for row in found.groupBy("node", "a", "b").agg(F.sum("n").alias("n")).collect():
+            counts = links.setdefault(row.node, [0, 0])
+            counts[row.a == row.b] += row.n
+            if row.a != row.b:
+                missing.add((row.a, row.b))
+        for outside, inside in links.values():
+            shares[outside + inside > LARGE_GROUP].append(inside / (outside + inside))
+        if len(shares[False]) >= AUDITED:
+            break
+    return min((sum(s) / len(s) for s in shares.values() if s), default=1.0), missing
+
+
 def near_vectors(vectors: DataFrame) -> DataFrame:
     """Every row of ``vectors`` (with ``embedding``), its ``n_links`` and its group's ``root``.
 
@@ -185,17 +233,21 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     link with nothing and have no root. Other columns are kept; columns named
     n_links, root or row_id are replaced.
     """
+    spark = vectors.sparkSession
     rows = vectors.drop("n_links", "root").withColumn("row_id", F.monotonically_increasing_id())
     rows = written(rows, "vectors")
     same = rows.where(usable(F.col("embedding"))).groupBy(F.col("embedding").alias("vector"))
     nodes = written(same.agg(F.count("*").alias("copies")).withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     groups = nodes.select("node", F.col("node").alias("component"))
-    search = 0
-    while True:
+    search, recall = 0, 0.0
+    while recall < LEAST_RECALL:
         grouped = written(nodes.join(groups, "node"), "grouped-vectors")
         new = searched(grouped, search * ORDERS)
         if new.isEmpty():
-            break
+            recall, missing = audited(grouped, search)
+            new = spark.createDataFrame(list(missing), "a long, b long")
+            if not missing:
+                break
         # Every turn but the last joins groups, so the search comes to an end.
         stars = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(new))
         groups = nodes.select("node").join(stars, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

@@ -49,3 +49,17 @@ def test_groups_linked_less_closely_than_inside_are_one(spark):
     found = embedding_dedup.near_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>")).collect()
     assert {r.n_links for r in found} == {29}
     assert len({(r.vec_id // 30, r.root) for r in found}) == len({r.root for r in found}) == pairs
+
+
+def test_audit_sees_missing_pairs_beside_a_large_group(spark):
+    rng = np.random.default_rng(6)
+    hot = rng.normal(size=64)
+    rows = [(hot + rng.normal(size=64) * 0.01, 0) for _ in range(600)]
+    for i in range(100):
+        pair = rng.normal(size=64)
+        rows += [(pair, 600 + 2 * i), (pair + rng.normal(size=64) * 0.1, 601 + 2 * i)]
+    table = [(i, [float(x) for x in v], group) for i, (v, group) in enumerate(rows)]
+    nodes = spark.createDataFrame(table, "node long, vector array<double>, component long")
+    recall, missing = embedding_dedup.audited(nodes, 0)
+    assert recall == 0
+    assert {tuple(sorted(m)) for m in missing} == {(600 + 2 * i, 601 + 2 * i) for i in range(100)}
