@@ -6,12 +6,9 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 import tempfile
-from datetime import date, datetime
-from decimal import Decimal
 
 import duckdb
 import pytest
@@ -65,40 +62,3 @@ def tables(request):
     """A tables folder and DuckDB views over it: the regular and the odd tables."""
     folder = data_dir(request.param)
     return folder, duck_views(folder)
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 9) if not math.isnan(v) else "nan"
-    if isinstance(v, Decimal):
-        return float(v)
-    if isinstance(v, datetime):
-        return v.replace(tzinfo=None).isoformat()
-    if isinstance(v, date):
-        return v.isoformat()
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def spark_rows(df) -> list[tuple]:
-    return [tuple(_norm(x.asDict(recursive=True) if hasattr(x, "asDict") else x) for x in r) for r in df.collect()]
-
-
-def duck_rows(con, sql: str) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False) -> None:
-    if not ordered:
-        actual = sorted(actual, key=_key)
-        expected = sorted(expected, key=_key)
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    for i, (a, e) in enumerate(zip(actual, expected)):
-        assert a == e, f"row {i}: {a!r} != {e!r}"

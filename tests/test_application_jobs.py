@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from caselens.plans import applications as jobs
-from conftest import assert_same_rows, duck_rows, spark_rows
+from row_comparison import assert_same_rows, duck_rows, spark_rows
 
 # (job, reference SQL, whether the row order is part of the result)
 CASES = [

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caselens.plans import casework as jobs
-from conftest import assert_same_rows, duck_rows, spark_rows
+from row_comparison import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
     (jobs.agent_trend_by_year, jobs.AGENT_TREND_BY_YEAR_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from caselens.plans import extracts as jobs
-from conftest import assert_same_rows, duck_rows, spark_rows
+from row_comparison import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
     (jobs.json_scan, jobs.JSON_SCAN_SQL, False),

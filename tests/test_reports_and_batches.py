@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caselens.operators import ordering, versions
 from caselens.plans import extracts, reports, tables
 from caselens.sources import extract
-from conftest import assert_same_rows, duck_rows, spark_rows
+from row_comparison import assert_same_rows, duck_rows, spark_rows
 
 def test_run_status_matches_reference_sql(spark, duck, sf_small):
     got = spark_rows(extracts.run_requests_status(spark, sf_small))
