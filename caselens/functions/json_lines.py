@@ -17,9 +17,12 @@ that the object ends where the text ends:
    exactly once, at the very end.
 
 Everything is a native expression; the bracket walk in step 4 runs over a few
-characters per line. Spark's variant parser rejects objects with repeated keys
-and rewrites numbers, so the few lines with either are also split into their
-top-level keys and values as written (:func:`written_values`).
+characters per line. Spark's variant parser rejects objects with repeated keys,
+at any depth. A line it rejects is read by the strict ``from_json`` parser, and if
+that accepts it, the earlier of repeated keys are taken out
+(:func:`without_repeats`). The variant also rewrites numbers, so the few lines with
+a number in a named field are split into their top-level keys and values as
+written (:func:`written_values`).
 """
 
 from __future__ import annotations
@@ -69,59 +72,103 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def written_values(line: Column | str) -> Column:
-    """The top-level keys of a JSON object with their values exactly as written.
+def _members(tokens: Column) -> Column:
+    """Every key of a valid JSON object, nested ones included, in order of place.
 
-    An array of (key, value), both as JSON text, where the last of repeated keys
-    counts. One pass over the tokens keeps the nesting depth, the current key and
-    the place where its value starts.
+    An array of (owner, key, at, value): the place of the opening brace of the
+    object that holds it, the decoded key, its place, and where its value starts.
+    One pass over the tokens keeps the stack of open brackets and the last string.
     """
-    tokens = F.regexp_extract_all(_col(line), F.lit(_TOKEN), F.lit(0))
-    pair = "array<struct<key:string,first:int,size:int>>"
+    found = "array<struct<owner:int,key:string,at:int,value:int>>"
     start = F.struct(
-        F.lit(0).alias("at"), F.lit(0).alias("depth"), F.lit(None).cast("string").alias("key"),
-        F.lit(None).cast("int").alias("first"), F.array().cast(pair).alias("pairs"),
+        F.lit(0).alias("at"), F.array().cast("array<int>").alias("open"),
+        F.lit("").alias("text"), F.lit(0).alias("text_at"), F.array().cast(found).alias("keys"),
     )
 
     def step(state: Column, token: Column) -> Column:
-        at = state["at"] + 1
-        depth = state["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
-        top = state["depth"] == 1
-        ends = top & ((token == ",") | (depth == 0))
-        before_value = top & state["first"].isNull()
-        found = F.struct(state["key"].alias("key"), state["first"].alias("first"), (at - state["first"]).alias("size"))
+        at, is_text = state["at"] + 1, token.startswith('"')
+        open_ = state["open"]
+        # Outside strings, a colon stands only between a key and its value.
+        key = F.struct(
+            F.get(open_, F.lit(0)).alias("owner"), state["text"].alias("key"),
+            state["text_at"].alias("at"), (at + 1).alias("value"),
+        )
         return F.struct(
             at.alias("at"),
-            depth.alias("depth"),
-            F.when(ends, None).when(before_value & token.startswith('"'), token).otherwise(state["key"]).alias("key"),
-            F.when(ends, None).when(before_value & (token == ":"), at + 1).otherwise(state["first"]).alias("first"),
-            F.when(ends & state["first"].isNotNull(), F.concat(state["pairs"], F.array(found).cast(pair)))
-            .otherwise(state["pairs"]).alias("pairs"),
+            F.when(token.isin("{", "["), F.concat(F.array(at), open_))
+            .when(token.isin("}", "]"), F.slice(open_, 2, F.greatest(F.size(open_) - 1, F.lit(0)))).otherwise(open_).alias("open"),
+            F.when(is_text, token).otherwise(state["text"]).alias("text"),
+            F.when(is_text, at).otherwise(state["text_at"]).alias("text_at"),
+            F.when(token == ":", F.concat(state["keys"], F.array(key).cast(found))).otherwise(state["keys"]).alias("keys"),
         )
 
-    pairs = F.aggregate(tokens, start, step, lambda state: state["pairs"])
-    last = F.filter(pairs, lambda p: ~F.exists(pairs, lambda q: (q["key"] == p["key"]) & (q["first"] > p["first"])))
-    return F.transform(last, lambda p: F.struct(
-        p["key"].alias("key"),
-        F.trim(F.array_join(F.slice(tokens, p["first"], p["size"]), ""), F.lit(" \t\n\r")).alias("value"),
-    ))
+    keys = F.aggregate(tokens, start, step, lambda state: state["keys"])
+    return F.transform(keys, lambda k: k.withField("key", F.try_variant_get(F.try_parse_json(k["key"]), "$", "string")))
+
+
+def _tokens(line: Column | str) -> Column:
+    return F.regexp_extract_all(_col(line), F.lit(_TOKEN), F.lit(0))
+
+
+def _later(members: Column, member: Column) -> Column:
+    """The keys that follow ``member`` in its own object."""
+    return F.filter(members, lambda m: (m["owner"] == member["owner"]) & (m["at"] > member["at"]))
+
+
+def _repeated(members: Column, member: Column) -> Column:
+    return F.exists(_later(members, member), lambda m: m["key"] == member["key"])
+
+
+def written_values(line: Column | str) -> Column:
+    """The top-level keys of a JSON object with their values exactly as written.
+
+    An array of (key, value), the key decoded and the value as JSON text, where
+    the last of repeated keys counts.
+    """
+    tokens = _tokens(line)
+
+    def values(members: Column) -> Column:
+        top = F.filter(members, lambda m: m["owner"] == F.get(members, F.lit(0))["owner"])
+        last = F.filter(top, lambda m: ~_repeated(top, m))
+
+        def value(m: Column) -> Column:
+            stop = F.coalesce(F.get(_later(top, m), F.lit(0))["at"], F.size(tokens) + 1)
+            text = F.array_join(F.slice(tokens, m["value"], stop - m["value"]), "")
+            return F.trim(F.regexp_replace(text, r"[,}][ \t\n\r]*\z", ""), F.lit(" \t\n\r"))
+
+        return F.transform(last, lambda m: F.struct(m["key"].alias("key"), value(m).alias("value")))
 
+    return F.get(F.transform(F.array(_members(tokens)), values), F.lit(0))
 
-def rare_values(line: Column | str, parsed: Column) -> Column:
-    """:func:`written_values` of the lines that need them, null for all others.
 
-    Those are objects that the variant parser rejects and objects in which a
-    named field is a number, a boolean, an object or an array.
+def without_repeats(line: Column | str) -> Column:
+    """A valid JSON object without the members whose key comes again later in the same object."""
+    tokens = _tokens(line)
+
+    def kept(members: Column) -> Column:
+        repeated = F.filter(members, lambda m: _repeated(members, m))
+        # A dropped member reaches up to the next key of its object.
+        spans = F.transform(repeated, lambda m: F.struct(m["at"].alias("start"), F.get(_later(members, m), F.lit(0))["at"].alias("stop")))
+        return F.filter(tokens, lambda _, i: ~F.exists(spans, lambda s: (i + 1 >= s["start"]) & (i + 1 < s["stop"])))
+
+    return F.array_join(F.get(F.transform(F.array(_members(tokens)), kept), F.lit(0)), "")
+
+
+def rejected_object(line: Column | str, parsed: Column) -> Column:
+    """The text of an object that the variant parser rejects only for its repeated keys, made readable for it.
+
+    Null for every other line. Malformed text fails the strict parser.
     """
     text = _col(line)
-    rejected = parsed.isNull() & text.rlike(r"\A" + _JSON_WS + r"*\{")
-    return F.when(rejected | text.rlike(_OTHER_VALUE), written_values(text))
+    options = {"columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    strict = F.from_json(text, "_none string, _bad string", options)["_bad"].isNull()
+    return F.when(parsed.isNull() & text.rlike(r"\A" + _JSON_WS + r"*\{") & strict, without_repeats(text))
 
 
-def from_values(values: Column) -> Column:
-    """A variant from the output of :func:`written_values`."""
-    members = F.transform(values, lambda p: F.concat(p["key"], F.lit(":"), p["value"]))
-    return F.try_parse_json(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))
+def rare_values(line: Column | str) -> Column:
+    """:func:`written_values` of objects in which a named field is a number, a boolean, an object or an array, else null."""
+    text = _col(line)
+    return F.when(text.rlike(_OTHER_VALUE), written_values(text))
 
 
 def typed_variant(line: Column | str) -> Column:
@@ -199,7 +246,7 @@ def field_text(parsed: Column, name: str, values: Column) -> Column:
     nulls give null. Keys are case-sensitive.
     """
     text = F.try_variant_get(parsed, f"$.{name}", "string")
-    written = F.filter(values, lambda p: (p["key"] == f'"{name}"') & ~p["value"].startswith('"'))
+    written = F.filter(values, lambda p: (p["key"] == name) & ~p["value"].startswith('"'))
     return F.when(text.isNotNull(), F.coalesce(F.get(written, F.lit(0))["value"], text))
 
 

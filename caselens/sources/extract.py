@@ -22,11 +22,11 @@ from caselens.functions.json_lines import (
     RECORD_ID_FIELD,
     field_long,
     field_text,
-    from_values,
     is_json_object,
     mask_strings,
     parse_variant,
     rare_values,
+    rejected_object,
     typed_variant,
 )
 from caselens.functions.text import is_blank
@@ -45,12 +45,12 @@ HIDDEN = ("is_corrupt", _PARSED, _VALUES, _TYPED)
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the JSON Lines files under ``path``: ``file_name, line_text``."""
-    return spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias(LINE_TEXT))
+    return spark.read.text(path, lineSep="\n").select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias(LINE_TEXT))
 
 
 def stream_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The same lines as a stream that follows the files arriving in ``folder``."""
-    lines = spark.readStream.text(folder)
+    lines = spark.readStream.text(folder, lineSep="\n")
     return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias(LINE_TEXT))
 
 
@@ -70,18 +70,16 @@ def checked_lines(lines: DataFrame, text: str = LINE_TEXT) -> DataFrame:
     """
     cols = lines.columns
     first = lines.select(*cols, parse_variant(text).alias(_PARSED), mask_strings(text).alias("_masked"))
-    valued = first.select(*cols, _PARSED, "_masked", rare_values(text, F.col(_PARSED)).alias(_VALUES))
-    staged = valued.select(
-        *cols, F.coalesce(_PARSED, from_values(F.col(_VALUES))).alias(_PARSED), "_masked", _VALUES
-    )
+    mended = first.select(*cols, _PARSED, "_masked", rejected_object(text, F.col(_PARSED)).alias("_mended"))
+    staged = mended.select(*cols, F.coalesce(_PARSED, parse_variant("_mended")).alias(_PARSED), "_masked", "_mended")
     checked = staged.select(
-        *cols, _PARSED, _VALUES, is_json_object(text, F.col(_PARSED), F.col("_masked")).alias("_valid")
+        *cols, _PARSED, "_mended", is_json_object(text, F.col(_PARSED), F.col("_masked")).alias("_valid")
     )
     return checked.select(
         *cols,
         F.when(F.col("_valid"), F.col(_PARSED)).alias(_PARSED),
-        _VALUES,
-        F.when(F.col("_valid"), typed_variant(text)).alias(_TYPED),
+        F.when(F.col("_valid"), rare_values(text)).alias(_VALUES),
+        F.when(F.col("_valid"), typed_variant(F.coalesce("_mended", text))).alias(_TYPED),
         (~F.col("_valid")).alias("is_corrupt"),
     )
 

@@ -187,6 +187,32 @@ def test_json_object_check_matches_python(spark, text):
     assert got == expected
 
 
+# Made-up lines that are nearly JSON objects, and objects with repeated keys.
+NEAR_CASES = [
+    '{"RECORDID":7,"AGENT":"x",garbage}', '{"RECORDID":5,,"AGENT":"y"}', '{"AGENT":"x",}', "{foo}", "{'AGENT':'s'}",
+    '{"AGENT" "x"}', '{"AGENT":"x","AGENT":tru}', '{"AGENT":"x","AGENT":"y"', '{"AGENT":"x","AGENT":"y"} z',
+    '{"LOCATION":{"E":1,"E":2}}', '{"AGENT":"x","AGENT":"y"}', '{"AGENT":"x","AG\\u0045NT":"z"}',
+    '{"L":[{"a":1,"a":{"b":2,"b":3}}, 4],"AGENT":"{\\"AGENT\\":1","RECORDID":1,"RECORDID":2}',
+]
+
+
+def test_scan_takes_exactly_what_a_strict_parser_takes(spark):
+    lines = [t for t in JSON_CASES + NEAR_CASES if t.strip()]
+    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "file_name string, line_no bigint, line_text string")
+    for row in extract.scan_lines(df).collect():
+        try:
+            expected = json.loads(lines[row.line_no], parse_constant=lambda c: json.loads("not a number"))
+        except ValueError:
+            expected = None
+        assert row.is_corrupt == (not isinstance(expected, dict)), lines[row.line_no]
+        fields = expected if isinstance(expected, dict) else {}
+        assert (row.AGENT, row.RECORDID) == (fields.get("AGENT"), fields.get("RECORDID")), lines[row.line_no]
+    kept = schema.infer_schema(spark, spark.createDataFrame([(NEAR_CASES[-1],)], "line_text string"))
+    assert kept["L"].dataType.simpleString() == "array<string>"
+    bad = schema.infer_schema(spark, spark.createDataFrame([("{foo}",)], "line_text string"))
+    assert bad.fieldNames() == ["_corrupt_record"]
+
+
 def test_scan_fields_and_record_id(spark):
     # Made-up extract lines.
     lines = [
