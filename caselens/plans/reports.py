@@ -18,10 +18,11 @@ Full reports come from tallies: how often each officer, agent and word occurs,
 gathered in one pass. Tallies add up, so those of single files serve any number
 of record sets (say, the runs of a request batch) that share files.
 
-Writing never deletes earlier output: each write publishes a new version,
+Writing replaces earlier output without deleting it: each write publishes a new version,
 ``<out>/table/version=<stamp>`` (the lines as Parquet, numbered) and
 ``<out>/text/version=<stamp>/report=<name>/`` (UTF-8 text, every line
-newline-terminated, part files in line order). The lines are computed once,
+newline-terminated, part files in line order), and moves older versions into a
+folder ``_earlier``, which Spark's readers skip. The lines are computed once,
 by the table write, and the text is written from that table.
 """
 
@@ -42,7 +43,7 @@ from caselens.functions.dates import days_between
 from caselens.functions.text import words_of
 from caselens.sources.extract import merged_shape, records_of
 from caselens.sources.schema import schema_from_shape, tree_lines
-from caselens.sources.tables import newest_complete
+from caselens.sources.tables import newest_complete, set_aside_earlier
 
 REPORTS = ("schema", "count", "officers", "agents", "words", "mean")
 
@@ -212,10 +213,12 @@ def new_version() -> str:
 def publish_lines(lines: DataFrame, folder: str, version: str | None = None) -> str:
     """Write ``line`` in ``line_no`` order as a new version under ``folder``.
 
-    Returns the version folder. Earlier versions are left in place.
+    Returns the version folder. Earlier versions are set aside.
     """
-    target = f"{folder.rstrip('/')}/version={version or new_version()}"
+    version = version or new_version()
+    target = f"{folder.rstrip('/')}/version={version}"
     lines.orderBy(LINE_NO).select("line").write.mode("errorifexists").text(target)
+    set_aside_earlier(lines.sparkSession, folder, version)
     return target
 
 
@@ -240,6 +243,8 @@ def publish_reports(stacked: DataFrame, folder: str, by: Sequence[str] = ("repor
     text = f"{root}/text/version={version}"
     ordered.select(*by, "line").write.mode("errorifexists").partitionBy(*by).text(text)
     _add_empty_reports(table, text, by, names)
+    for kind in ("table", "text"):
+        set_aside_earlier(table.sparkSession, f"{root}/{kind}", version)
     return table
 
 

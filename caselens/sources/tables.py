@@ -74,3 +74,20 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
 def newest_complete(spark: SparkSession, pattern: str) -> str | None:
     """The last of :func:`complete_folders`, or None."""
     return next(reversed(complete_folders(spark, pattern)), None)
+
+
+def set_aside_earlier(spark: SparkSession, folder: str, version: str) -> None:
+    """Leave ``version=<version>`` as the one version that a plain read of ``folder`` gives.
+
+    Older versions written to their end move to ``<folder>/_earlier``, since Spark
+    skips names that start with an underscore. A stop part-way leaves some of
+    them in place until the next write; nothing is deleted.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = folder.rstrip("/")
+    older = [f for f in complete_folders(spark, f"{root}/version=*") if f.rsplit("version=", 1)[1] < version]
+    if older:
+        files = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files.mkdirs(path(f"{root}/_earlier"))
+        for found in older:
+            files.rename(path(found), path(f"{root}/_earlier/{found.rsplit('/', 1)[1]}"))

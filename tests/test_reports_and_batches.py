@@ -104,12 +104,24 @@ def test_upsert_is_independent_of_file_order_and_batching(spark, sf_small):
     assert sorted(map(tuple, current.collect())) == sorted(map(tuple, all_at_once.collect()))
 
 
-def test_published_tables_keep_old_versions(spark, tmp_path):
+def test_a_new_version_replaces_the_old_one_which_is_kept_aside(spark, tmp_path):
     folder = str(tmp_path / "t")
     tables.publish_table(spark.range(3), folder)
     tables.publish_table(spark.range(5), folder)
     assert tables.current_table(spark, folder).count() == 5
-    assert len([d for d in os.listdir(folder) if d.startswith("version=")]) == 2
+    assert spark.read.parquet(folder).count() == 5
+    assert len([d for d in os.listdir(f"{folder}/_earlier") if d.startswith("version=")]) == 1
+
+
+def test_a_plain_read_after_two_runs_gives_each_report_once(spark, sf_small, tmp_path):
+    for _ in range(2):
+        lines = extracts.officer_report(spark, sf_small, out_dir=str(tmp_path / "officers"))
+        stacked = lines.withColumn("report", F.lit("officers"))
+        reports.publish_reports(stacked, str(tmp_path / "set"), names=["officers", "agents"])
+    expected = sorted(r.line for r in lines.collect())
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "officers")).collect()) == expected
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "set" / "text")).collect()) == expected
+    assert spark.read.parquet(str(tmp_path / "set" / "table")).count() == len(expected)
 
 
 def test_json_scan_keeps_one_row_per_non_blank_line(spark, sf_small):

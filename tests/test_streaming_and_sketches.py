@@ -174,8 +174,8 @@ def test_live_reports_over_several_batches_equal_the_full_report(spark, sf_small
     ingest.keep_reports_current(stream, out, str(tmp_path / "ck"))
     got = ingest.current_report_lines(spark, out)
     assert _rows(got) == _rows(extracts.full_report(spark, sf_small, out_dir=str(tmp_path / "batch")))
-    versions = [d for d in os.listdir(os.path.join(out, "words", "table")) if d.startswith("version=")]
-    assert len(versions) == 3
+    earlier = [d for d in os.listdir(os.path.join(out, "words", "table", "_earlier")) if d.startswith("version=")]
+    assert len(earlier) == 2
 
 
 def test_tables_stored_as_folders_stream_too(spark, sf_small, tmp_path):
