@@ -44,9 +44,9 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             start = stop
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and row of every word; words end at spaces and at the end of their text."""
-    inside = ~SPACES[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every word; words end at the bytes that ``breaks`` marks and at the end of their text."""
+    inside = ~breaks[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
