@@ -21,8 +21,8 @@ from caselens.sources.tables import shared_dir
 LINE_NO = "line_no"
 
 
-def number_rows(df: DataFrame, order: list[Column], groups: Sequence[str] = ()) -> DataFrame:
-    """``df`` plus ``line_no`` (int, from 1 within each group) following ``order``.
+def number_rows(df: DataFrame, order: list[Column], groups: Sequence[str] = (), kind: str = "int") -> DataFrame:
+    """``df`` plus ``line_no`` (from 1 within each group, of type ``kind``) following ``order``.
 
     Rows with equal ``order`` keep an arbitrary but fixed order.
     """
@@ -46,4 +46,4 @@ def number_rows(df: DataFrame, order: list[Column], groups: Sequence[str] = ())
     )
     numbered = sorted_df.join(offsets, ["_pid", *groups])
     line_no = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
-    return numbered.select(*[F.col(c) for c in df.columns], line_no.cast("int").alias(LINE_NO))
+    return numbered.select(*[F.col(c) for c in df.columns], line_no.cast(kind).alias(LINE_NO))
