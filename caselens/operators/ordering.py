@@ -21,9 +21,11 @@ from caselens.sources.tables import shared_dir
 LINE_NO = "line_no"
 
 
-def number_rows(df: DataFrame, order: list[Column], groups: Sequence[str] = (), kind: str = "int") -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column], groups: Sequence[str] = (), kind: str = "int",
+                total: str | None = None) -> DataFrame:
     """``df`` plus ``line_no`` (from 1 within each group, of type ``kind``) following ``order``.
 
+    ``total`` names a further column, the number of rows in the group.
     Rows with equal ``order`` keep an arbitrary but fixed order.
     """
     shared_dir(df.sparkSession)
@@ -41,9 +43,10 @@ def number_rows(df: DataFrame, order: list[Column], groups: Sequence[str] = (),
         F.count(F.lit(1)).alias("_size"), F.min("_mid").alias("_first")
     )
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    all_sizes = [F.sum("_size").over(Window.partitionBy(*group_cols)).alias(total)] if total else []
     offsets = bounds.select(
-        "_pid", *groups, "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
+        "_pid", *groups, "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"), *all_sizes
     )
     numbered = sorted_df.join(offsets, ["_pid", *groups])
     line_no = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
-    return numbered.select(*[F.col(c) for c in df.columns], line_no.cast(kind).alias(LINE_NO))
+    return numbered.select(*[F.col(c) for c in df.columns], *([total] if total else []), line_no.cast(kind).alias(LINE_NO))
