@@ -57,14 +57,6 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE
     return starts, np.flatnonzero(last) + 1, np.searchsorted(offsets, starts, side="right") - 1
 
 
-@cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    up = np.full(1 << bits, BASE, dtype=np.uint64)
-    down = np.full(1 << bits, pow(BASE, -1, 1 << 64), dtype=np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
-
-
 @cache
 def _byte_values() -> np.ndarray:
     return np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -73,8 +65,16 @@ def _byte_values() -> np.ndarray:
 class RangeHashes:
     """64-bit polynomial hashes of any byte ranges of one buffer, each in constant time."""
 
+    # Powers of the base and of its inverse, for the longest buffer so far.
+    powers = np.ones((2, 1), dtype=np.uint64)
+
     def __init__(self, data: np.ndarray):
-        up, self.down = _powers(max(BLOCK_BYTES, len(data) + 1).bit_length())
+        if self.powers.shape[1] <= len(data):
+            table = np.empty((2, 1 << len(data).bit_length()), dtype=np.uint64)
+            table[:] = [[BASE], [pow(BASE, -1, 1 << 64)]]
+            table[:, 0] = 1
+            RangeHashes.powers = np.multiply.accumulate(table, axis=1, out=table)
+        up, self.down = self.powers
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_byte_values()[data] * up[: len(data)], out=self.sums[1:])
 
