@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from caselens.functions.dates import dmy_date, duckdb_dmy_date
+from caselens.functions.dates import dmy_date, duckdb_dmy_date, is_present
 from caselens.functions.json_lines import APPLICATION_FIELDS
 from caselens.functions.text import words_of
 from caselens.operators.profile import non_empty
@@ -102,6 +102,31 @@ def decision_outcomes_by_type_and_year(spark: SparkSession, tables_dir: str) ->
     return outcomes.withColumn("approval_rate", F.col("n_approved") / F.col("n_decided"))
 
 
+def caseload_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications received, decided and still open per application type and quarter, without gaps.
+
+    Withdrawn and invalid applications are left out, as are those whose dates do
+    not tell when they were received or decided.
+    """
+    apps = _current(spark, tables_dir, KIND, "STATUS", "DECISION", "RECEIVEDDATE").where("STATUS NOT IN ('Withdrawn', 'Invalid')")
+    dates = read_table(spark, tables_dir, DECISION_DATES).select("record_id", dmy_date("DECISIONDATE").alias("decided"))
+    known = apps.join(dates, "record_id", "left").withColumn("received", dmy_date("RECEIVEDDATE"))
+    known = known.select(KIND, "received", F.when(is_present("DECISION"), F.struct("decided")).alias("decision"))
+    known = known.where("received IS NOT NULL AND (decision IS NULL OR decision.decided >= received)")
+
+    def mark(day: Column, received: int, decided: int) -> Column:
+        return F.struct(F.trunc(day, "quarter").alias("quarter_start"), F.lit(received).alias("in"), F.lit(decided).alias("out"))
+
+    marks = F.array(mark(F.col("received"), 1, 0), mark(F.col("decision.decided"), 0, 1))
+    steps = known.select(KIND, F.inline(marks)).where("quarter_start IS NOT NULL").groupBy(KIND, "quarter_start").agg(F.sum("in").alias("in"), F.sum("out").alias("out"))
+    first, last = steps.agg(F.min("quarter_start"), F.max("quarter_start")).first()
+    quarters = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 3 MONTHS"))
+    every = steps.select(KIND).distinct().select(KIND, F.explode(quarters), F.lit(0), F.lit(0))
+    counts = steps.union(every).groupBy(KIND, "quarter_start").agg(F.sum("in").alias("n_received"), F.sum("out").alias("n_decided"))
+    so_far = Window.partitionBy(KIND).orderBy("quarter_start")
+    return counts.withColumn("n_open", F.sum(F.col("n_received") - F.col("n_decided")).over(so_far))
+
+
 def rows_with_loads(apps: DataFrame, loads: DataFrame) -> DataFrame:
     """``apps`` with the ``load_id`` that each row came with, null before the first load.
 
@@ -315,6 +340,22 @@ WHERE DECISION <> ''
 GROUP BY ALL
 """
 
+CASELOAD_BY_QUARTER_SQL = f"""
+WITH known AS (
+  SELECT APPLICATIONTYPE, {_RECEIVED} AS received, CASE WHEN DECISION <> '' THEN {_DECIDED} END AS decided
+  FROM {_CURRENT} LEFT JOIN decision_dates USING (record_id)
+  WHERE STATUS NOT IN ('Withdrawn', 'Invalid') AND received IS NOT NULL
+    AND (coalesce(DECISION, '') = '' OR coalesce(decided >= received, false))),
+quarters AS (
+  SELECT CAST(unnest(generate_series(date_trunc('quarter', min(received)),
+         date_trunc('quarter', greatest(max(received), max(decided))), INTERVAL 3 MONTHS)) AS DATE) AS quarter_start FROM known)
+SELECT APPLICATIONTYPE, quarter_start, count(*) FILTER (date_trunc('quarter', received) = quarter_start) AS n_received,
+       count(*) FILTER (date_trunc('quarter', decided) = quarter_start) AS n_decided,
+       count(*) FILTER (received < quarter_start + INTERVAL 3 MONTHS
+                        AND coalesce(decided >= quarter_start + INTERVAL 3 MONTHS, true)) AS n_open
+FROM known, quarters GROUP BY ALL
+"""
+
 LATE_LOADS_SQL = f"""
 WITH starts AS (SELECT started_at, max(load_id) AS load_id FROM extract_loads GROUP BY started_at),
 placed AS (

@@ -17,6 +17,7 @@ CASES = [
     (jobs.consultation_overlap, jobs.CONSULTATION_OVERLAP_SQL),
     (jobs.decision_times, jobs.DECISION_TIMES_SQL),
     (jobs.decision_outcomes_by_type_and_year, jobs.DECISION_OUTCOMES_BY_TYPE_AND_YEAR_SQL),
+    (jobs.caseload_by_quarter, jobs.CASELOAD_BY_QUARTER_SQL),
     (jobs.late_loads, jobs.LATE_LOADS_SQL),
     (jobs.application_history, jobs.APPLICATION_HISTORY_SQL),
     (jobs.site_history, jobs.SITE_HISTORY_SQL),
