@@ -3,7 +3,8 @@
 A line is boilerplate if it stands on more than a given share of its host's pages.
 Since a page has a limited number of lines, few lines can pass that share: at most
 the mean number of lines on a page, divided by the share. They fit in one array
-for each host, so the pages are filtered without shuffling their lines again.
+for each host. What is known of hosts is written before pages and lines meet it in
+sorted joins, which Spark splits where a single host has very many of them.
 """
 
 from __future__ import annotations
@@ -48,12 +49,12 @@ def drop_repeated_lines(pages: DataFrame, share: float = BOILERPLATE_SHARE) -> D
     """
     pages = written(pages.drop("n_dropped", "_flagged"), "page-lines")
     hosts = pages.where("host IS NOT NULL")
-    totals = hosts.groupBy("host").agg(F.count("*").alias("pages"))
+    totals = written(hosts.groupBy("host").agg(F.count("*").alias("pages")), "page-hosts")
     hashed = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
     counts = hosts.select("host", F.explode(hashed).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
-    often = counts.where(F.col("n") >= LEAST_PAGES).join(totals, "host").where(F.col("n") > share * F.col("pages"))
-    flagged = often.groupBy(F.col("host").alias("_host")).agg(F.collect_list("line").alias("_flagged"))
-    joined = pages.join(flagged, F.col("host") == F.col("_host"), "left")
+    often = counts.where(F.col("n") >= LEAST_PAGES).join(totals.hint("merge"), "host").where(F.col("n") > share * F.col("pages"))
+    flagged = written(often.groupBy(F.col("host").alias("_host")).agg(F.collect_list("line").alias("_flagged")), "repeated-lines")
+    joined = pages.join(flagged.hint("merge"), F.col("host") == F.col("_host"), "left")
     kept = F.when(F.col("_flagged").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda line: ~F.array_contains(F.col("_flagged"), F.xxhash64(line)))
     )
