@@ -20,13 +20,23 @@ from caselens.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language that the identifier accepts."""
-    found = identify_languages(docs, learned_model(docs))
+    """Documents in a language that the identifier accepts.
+
+    Null texts and texts without letters go. Without any labelled text there is
+    nothing to judge by, and all documents stay.
+    """
+    model = learned_model(docs)
+    if not model.languages:
+        return docs
+    found = identify_languages(docs, model)
     return found.where("accepted").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id."""
+    """One document of each group of near duplicates: the one with the smallest doc_id.
+
+    A null doc_id counts as the largest. Texts without words are copies of one another.
+    """
     grouped = near_duplicate_groups(docs.withColumn("print", fingerprints("text")))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
     chosen = grouped.groupBy("root").agg(F.min_by("row_id", order).alias("row_id")).select("row_id")
@@ -34,12 +44,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that reproduce no benchmark item."""
+    """Documents that reproduce no benchmark item; null and empty texts reproduce none."""
     return clean_documents(docs, read_table(spark, tables_dir, "benchmark")).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The mix: a row for each run of words that it takes, so parts of a document may come up to three times."""
+    """The mix: a row for each run of words that it takes, so parts of a document may come up to three times.
+
+    Texts without words have nothing to take and go.
+    """
     sized = docs.withColumns({"size": word_count(), "text_hash": F.xxhash64("text")})
     mixed = mix_sources(sized, ["doc_id", "text_hash"]).where(F.size("placements") > 0)
     mixed = mixed.withColumn("text", F.explode(taken_texts("text", "placements")))
@@ -47,7 +60,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All rows with their shard and their slot in it."""
+    """All rows with their shard and their slot in it; rows with equal doc_id share a shard."""
     return assign_shards(docs, ["doc_id"])
 
 
