@@ -33,6 +33,7 @@ ORDER_BLOCK = 256
 GROUP_BLOCK = 1024
 AUDIT_BLOCK = 1024  # vectors compared with all others at a time
 AUDITED = 100  # vectors with links, outside of large groups, that an audit needs
+MOST_AUDITS = 8  # blocks that an audit compares at most, whatever the number of vectors
 LARGE_GROUP = 100  # links of a vector in a large group
 LEAST_RECALL = 0.99
 OUTSIDE, INSIDE, JOIN = 0, 1, 2  # a neighbour in another group or the same one; two groups that a link joins
@@ -187,13 +188,15 @@ def audited(nodes: DataFrame, seed: int) -> tuple[float, set[tuple[int, int]]]:
     """Mean share of a random vector's links that lie in its group, and the pairs of groups that the others join.
 
     Random vectors are compared with all others until ``AUDITED`` of them have
-    links and lie outside of large groups, or none is left. Vectors in large
-    groups have a mean of their own; the lower one counts.
+    links and lie outside of large groups, or ``MOST_AUDITS`` blocks are through.
+    If none of those 8192 lacks a link, fewer than 4 in 10,000 of all vectors do,
+    with 95% confidence (3 / 8192). Vectors in large groups have a mean of their
+    own; the lower one counts.
     """
     parts = max(1, -(-nodes.count() // AUDIT_BLOCK))
     shares: dict[bool, list[float]] = {False: [], True: []}
     missing = set()
-    for part in range(parts):
+    for part in range(min(parts, MOST_AUDITS)):
         drawn = nodes.where(F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(parts)) == part)
         sample = drawn.select("node", "component", "vector").toArrow()
         if not sample.num_rows:
