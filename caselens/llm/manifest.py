@@ -138,10 +138,10 @@ def handed_down(nodes: DataFrame, above: DataFrame, deliver=hand_down, kind: str
     return nodes.groupBy("tree", "subtree").cogroup(above.groupBy("tree", "index")).applyInArrow(deliver, kind)
 
 
-def sized(nodes: DataFrame) -> DataFrame:
-    """Numbered nodes with their index from 0 and the number of nodes in their tree."""
-    sizes = nodes.groupBy("tree").agg(F.max(LINE_NO).alias("size"))
-    return nodes.join(sizes, "tree").withColumn("index", F.col(LINE_NO) - 1).drop(LINE_NO)
+def indexed(nodes: DataFrame, order: list[Column]) -> DataFrame:
+    """Nodes with their index from 0 and the number of nodes in their tree."""
+    numbered = number_rows(nodes, order, ["tree"], "long", total="size")
+    return numbered.withColumn("index", F.col(LINE_NO) - 1).drop(LINE_NO)
 
 
 def prove_records(records: DataFrame, group: str, key: str, digest: Column, presented: Column | None = None,
@@ -160,10 +160,9 @@ def prove_records(records: DataFrame, group: str, key: str, digest: Column, pres
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     marked = records.select(tree.alias("tree"), F.col(key).alias("key"), digest.alias("digest"), (digest if presented is None else presented).alias("presented"))
-    leaves = sized(number_rows(marked, [F.col("key"), F.col("digest")], ["tree"], "long"))
-    layers = layers_above(leaves, levels)
+    layers = layers_above(indexed(marked, [F.col("key"), F.col("digest")]), levels)
     groups = layers[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
-    group_layers = layers_above(sized(number_rows(groups, [F.col("name")], ["tree"], "long")), levels)
+    group_layers = layers_above(indexed(groups, [F.col("name")]), levels)
 
     none = F.lit(None).cast("string").alias("subroot")
     above = group_layers[-1].select("tree", "index", none, F.col("digest").alias("root"), F.array().cast("array<string>").alias("suffix"))
