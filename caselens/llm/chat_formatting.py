@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -39,26 +40,28 @@ def unescape(text: str) -> str:
 
 
 def reply_steps(messages: DataFrame) -> list[DataFrame]:
-    """For steps of 1, 2, 4, ... messages, where they lead from each message.
+    """For steps of 1, 2, 4, ... messages, where they lead from each message that has so many before it.
 
-    Every table has ``id``, ``up`` (null beyond the first message), and the number
-    of messages and the total score of the way, with the last message met in
-    ``top``. In the last table all ways are complete. A message whose parent is
-    missing starts a tree; messages in or below a circle of replies never end one
-    and keep a value in ``up``.
+    Every table has ``id``, ``up`` (null beyond the first message), the number of
+    messages and the total score of the way, and the last message met in ``top``.
+    A way that is complete is not in later tables. A message whose parent is
+    missing starts a tree. Messages in or below a circle of replies are never
+    complete.
     """
-    known = messages.select(F.col("id").alias("up"), F.lit(True).alias("known"))
+    known = messages.select(F.col("id").alias("up"))
     first = messages.join(known, messages.parent == known.up, "left").select(
         "id", "up", F.lit(1).cast("long").alias("n"), F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total"), F.col("id").alias("top")
     )
     steps = [written(first, "reply-steps")]
     most = steps[0].count()
-    while 2 ** (len(steps) - 1) <= most and not steps[-1].where("up IS NOT NULL").isEmpty():
-        ways = steps[-1]
-        onward = ways.select(*(F.col(c).alias(f"_{c}") for c in ways.columns))
-        further = ways.join(onward, F.col("up") == F.col("_id"), "left").select(
-            "id", F.col("_up").alias("up"), (F.col("n") + F.coalesce("_n", F.lit(0))).alias("n"),
-            (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"), F.coalesce("_top", "top").alias("top"),
+    while 2 ** (len(steps) - 1) <= most:
+        under_way = steps[-1].where("up IS NOT NULL")
+        if under_way.isEmpty():
+            break
+        onward = reduce(DataFrame.union, [*(s.where("up IS NULL") for s in steps), under_way])
+        onward = onward.select(*(F.col(c).alias(f"_{c}") for c in onward.columns))
+        further = under_way.join(onward, F.col("up") == F.col("_id")).select(
+            "id", F.col("_up").alias("up"), (F.col("n") + F.col("_n")).alias("n"), (F.col("total") + F.col("_total")).alias("total"), F.col("_top").alias("top")
         )
         steps.append(written(further, "reply-steps"))
     return steps
@@ -72,17 +75,16 @@ def best_branches(messages: DataFrame, branches: int) -> DataFrame:
     """
     steps = reply_steps(messages)
     answered = steps[0].where("up IS NOT NULL").select(F.col("up").alias("id")).distinct()
-    ends = steps[-1].where("up IS NULL").join(answered, "id", "left_anti")
+    ends = reduce(DataFrame.union, [s.where("up IS NULL") for s in steps]).join(answered, "id", "left_anti")
     rank = F.row_number().over(Window.partitionBy("top").orderBy(F.desc(F.col("total") / F.col("n")), "id"))
-    paths = ends.withColumn("rank", rank).where(F.col("rank") <= branches)
-    paths = paths.select("id", F.col("id").alias("path"), "rank", (F.col("n") - 1).alias("place"))
-    for k, ways in enumerate(steps):
+    chosen = ends.withColumn("rank", rank).where(F.col("rank") <= branches)
+    found = written(chosen.select("id", F.col("id").alias("path"), "rank", (F.col("n") - 1).alias("place")), "reply-paths")
+    for k, ways in reversed(list(enumerate(steps))):
         # Each message found so far leads to the one 2^k before it.
-        onward = ways.where("up IS NOT NULL").select(F.col("id").alias("_id"), "up")
-        both = F.array(F.struct("id", "place"), F.when(F.col("up").isNotNull(), F.struct(F.col("up").alias("id"), (F.col("place") - 2**k).alias("place"))))
-        found = paths.join(onward, F.col("id") == F.col("_id"), "left").select("path", "rank", F.explode(both).alias("m"))
-        paths = found.where("m IS NOT NULL").select("m.id", "path", "rank", "m.place")
-    return paths
+        onward = ways.where("up IS NOT NULL").select("id", "up")
+        earlier = found.where(F.col("place") >= 2**k).join(onward, "id").select(F.col("up").alias("id"), "path", "rank", F.col("place") - 2**k)
+        found = found.union(written(earlier.toDF(*found.columns), "reply-paths"))
+    return found
 
 
 def format_conversations(messages: DataFrame, branches: int = 1, learned: str = LEARNED_ROLE) -> DataFrame:
