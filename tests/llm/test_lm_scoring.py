@@ -6,10 +6,11 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from helpers import documents
 
-from caselens.llm.lm_scoring import document_scores, symbols, terms_of
+from caselens.llm.lm_scoring import LEVELS, ByteModel, document_scores, learned_model, symbols, terms_of
 
 
 def test_scores_against_plain_counts(spark, tmp_path):
@@ -69,3 +70,27 @@ def test_texts_that_occur_elsewhere_score_apart(spark, tmp_path):
     per_token = lambda i: scores[i].score / scores[i].n_tokens
     # Texts without a copy stay apart from these, also those that were learned from themselves.
     assert min(map(per_token, copies)) > max(map(per_token, range(300))) / 2
+
+
+def test_mixer_learns_from_every_text(spark):
+    """A few texts among many, and the copies of one, change the weights."""
+    rng = random.Random(7)
+    texts = [" ".join(rng.choice(["barn", "wall", "porch", "roof", "gate"]) for _ in range(30)) for _ in range(600)]
+    weights = lambda some: learned_model(spark.createDataFrame([(i, t) for i, t in enumerate(some)], "doc_id long, text string")).weights
+    whole = weights(texts)
+    assert (whole == weights(texts[::-1])).all()
+    assert all((whole != weights(texts[:i] + [texts[i][::-1]] + texts[i + 1 :])).any() for i in (0, 300, 599))
+
+
+def test_mixer_finds_the_best_weights():
+    model = ByteModel(None, None, np.full((16, 4), 0.3))
+    rng = np.random.default_rng(1)
+    kinds = np.array([sum(int(b) << 4 * k for k, b in enumerate(bands)) for bands in rng.integers(0, 15, (3000, 4))])
+    n = rng.integers(1, 9, len(kinds))
+    values = LEVELS[np.stack([kinds >> 4 * k & 15 for k in (3, 2, 1, 0)])] / 16
+    gates = np.digitize(np.abs(values[2] * 16), [1, 16, 48]) * 4 + np.digitize(np.abs(values[3] * 16), [1, 16, 48])
+    model.fit_mixer(kinds, n)
+    loss = lambda w: (n * np.logaddexp(0, -(w[gates].T * values).sum(axis=0))).sum() + ((w - 0.3) ** 2).sum() / 2
+    for change in (0.02, -0.02):
+        for k in range(4):
+            assert loss(model.weights) < loss(model.weights + change * np.eye(4)[k])
