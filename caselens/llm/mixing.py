@@ -14,6 +14,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
@@ -26,6 +27,7 @@ SHARD_BLOCKS = 4096
 MOST_REPEATS = 3
 SLOTS_IN_TASK = 1 << 18
 CHUNKS = 4096  # parts of a source whose lengths are added up separately
+ROWS_AT_ONCE = 256
 SEED = 20240229
 
 
@@ -152,9 +154,18 @@ def mix_sources(records: DataFrame, order: list[str]) -> DataFrame:
     )
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def taken_texts(texts: pd.Series, placements: pd.Series) -> pd.Series:
-    """For each epoch, the runs of words that the mix takes from a text, with the spaces between them."""
+@F.arrow_udf(ArrayType(StringType()))
+def taken_texts(texts: pa.Array, placements: pa.Array) -> pa.Array:
+    """For each epoch, the runs of words that the mix takes from a text, with the spaces between them.
+
+    Only a few rows at a time become Python objects, which take many times the memory.
+    """
+    kind = pa.list_(pa.string())
+    few = ((texts.slice(n, ROWS_AT_ONCE), placements.slice(n, ROWS_AT_ONCE)) for n in range(0, len(texts), ROWS_AT_ONCE))
+    return pa.concat_arrays([pa.array([], kind), *(pa.array(_runs(t.to_pylist(), p.to_pylist()), kind) for t, p in few)])
+
+
+def _runs(texts: list[str | None], placements: list[list[dict]]) -> list[list[str]]:
     out = []
     for text, taken in zip(texts, placements):
         runs: list[list[int]] = []
@@ -165,7 +176,7 @@ def taken_texts(texts: pd.Series, placements: pd.Series) -> pd.Series:
                 runs.append([p["epoch"], p["first_word"], p["first_word"] + p["n_words"]])
         spans = [m.span() for m in re.finditer(WORD, text)] if runs else []
         out.append([text if b - a == len(spans) else text[spans[a][0] : spans[b - 1][1]] for _, a, b in runs])
-    return pd.Series(out)
+    return out
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,3 +67,13 @@ def test_permutation_and_empty_table(spark, tmp_path):
         assert sorted(out) == list(range(n))
     assert document_mix(spark, documents(spark, [], tmp_path)).count() == 0
     assert mix_sources(spark.createDataFrame([(1, None, 0)], "id long, source string, size long"), ["id"]).first().placements == []
+
+
+def test_taken_texts_of_many_rows(spark):
+    """More rows than become Python objects at once, and none at all."""
+    placement = "array<struct<epoch: long, shard: long, slot: long, first_word: long, n_words: long>>"
+    rows = [(i, f" a{i}  b{i} c{i} ", [(0, 0, 0, 0, 1), (0, 0, 1, 1, 1), (1, 0, 2, 2, 1)] if i % 3 else []) for i in range(1000)]
+    df = spark.createDataFrame(rows, f"i long, text string, placements {placement}").coalesce(1)
+    found = {r.i: r.taken for r in df.select("i", taken_texts("text", "placements").alias("taken")).collect()}
+    assert found == {i: [f"a{i}  b{i}", f"c{i}"] if i % 3 else [] for i in range(1000)}
+    assert df.limit(0).select(taken_texts("text", "placements")).collect() == []
